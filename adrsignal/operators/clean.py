@@ -71,7 +71,8 @@ def clean_drug(drug: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("primaryid").orderBy(
         F.asc_nulls_last("drug_seq"), "drugname", F.asc_nulls_last("prod_ai"),
-        F.asc_nulls_last("caseid"), F.desc("quarter"))
+        F.asc_nulls_last("caseid"), F.desc("quarter"), F.asc_nulls_last("dechal"),
+        F.asc_nulls_last("rechal"))
     return (named_drug_rows(drug)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)

@@ -22,9 +22,22 @@ def primary_paths(hierarchy: DataFrame) -> DataFrame:
     return hierarchy.where(F.col("primary_soc_fg") == "Y").select(*PATH_COLUMNS).distinct()
 
 
+def one_path_per_term(hierarchy: DataFrame) -> DataFrame:
+    """One primary path per preferred-term code: the smallest by codes, then names.
+
+    A term should have one primary path; when the dictionary lists two,
+    the choice is deterministic.
+    """
+    order = ["soc_code", "hlgt_code", "hlt_code", "soc_name", "hlgt_name", "hlt_name",
+             "pt_name", "soc_abbrev"]
+    best = F.min(F.struct(*order)).alias("p")
+    return (primary_paths(hierarchy).groupBy("pt_code").agg(best)
+            .select("pt_code", *[F.col(f"p.{c}").alias(c) for c in order]))
+
+
 def flat_dictionary(llt: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Each lowest-level term with its preferred term and primary path."""
-    paths = primary_paths(hierarchy).dropDuplicates(["pt_code"])
+    paths = one_path_per_term(hierarchy)
     return (llt.where(F.col("pt_code").isNotNull())
             .select("llt_code", "llt_name", "pt_code")
             .join(paths, "pt_code", "left")
@@ -34,7 +47,7 @@ def flat_dictionary(llt: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 def llt_to_soc(llt: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Organ class code of every lowest-level term code; null when unknown."""
-    paths = primary_paths(hierarchy).select("pt_code", "soc_code").dropDuplicates(["pt_code"])
+    paths = one_path_per_term(hierarchy).select("pt_code", "soc_code")
     return llt.select("llt_code", "pt_code").join(paths, "pt_code", "left") \
         .select("llt_code", "soc_code")
 

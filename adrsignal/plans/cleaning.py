@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrsignal.plans import sql_fragments as _q
 from adrsignal.functions.codes import outcome_label
 from adrsignal.functions.dates import age_to_years as _age_to_years
 from adrsignal.functions.dates import parse_date as _parse_date
@@ -165,3 +166,77 @@ def concat_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return clean.case_view(t.drug, t.demo, t.reac, t.outc, t.rpsr, t.ther)
+
+
+# --- DuckDB statements of what the cleaning queries return -----------------
+
+LATEST_CASE_SQL = f"WITH {_q.LATEST} SELECT primaryid, caseid, caseversion, fda_dt FROM latest"
+
+CLEAN_DEMO_SQL = f"WITH {_q.CLEAN_DEMO} SELECT * FROM clean_demo"
+
+CLEAN_DRUG_SQL = (f"WITH {_q.CLEAN_DRUG} SELECT primaryid, caseid, drug_seq, drugname, prod_ai, "
+                  "dechal, rechal FROM clean_drug")
+
+CLEAN_REAC_SQL = f"WITH {_q.CLEAN_REAC} SELECT * FROM clean_reac"
+
+OUTCOME_LABEL_CASE = ("CASE c WHEN 'DE' THEN 'Death' WHEN 'LT' THEN 'Life-Threatening' "
+                      "WHEN 'HO' THEN 'Hospitalization' WHEN 'DS' THEN 'Disability' "
+                      "WHEN 'CA' THEN 'Congenital Anomaly' WHEN 'RI' THEN 'Required Intervention' "
+                      "WHEN 'OT' THEN 'Other Serious' END")
+
+CLEAN_OUTC_SQL = f"""
+SELECT primaryid, caseid, codes AS outc_cod,
+       list_transform(codes, lambda c: {OUTCOME_LABEL_CASE}) AS outc_label
+FROM (SELECT primaryid, caseid, list_sort(list_distinct(list(outc_cod))) AS codes
+      FROM ae_outc GROUP BY primaryid, caseid)"""
+
+CLEAN_THER_SQL = ("SELECT primaryid, caseid, dsg_drug_seq AS drug_seq, start_dt, end_dt, dur, dur_cod "
+                  "FROM ae_ther")
+
+CLEAN_INDI_SQL = "SELECT primaryid, caseid, indi_drug_seq AS drug_seq, indi_pt FROM ae_indi"
+
+CLEAN_RPSR_SQL = """
+SELECT primaryid, caseid, rpsr_cod,
+       CASE rpsr_cod WHEN 'CSM' THEN 'Consumer' WHEN 'HP' THEN 'Health Professional'
+                     WHEN 'OT' THEN 'Other' END AS rpsr_label
+FROM ae_rpsr"""
+
+NORMALIZE_TEXT_SQL = (f"SELECT 'drug' AS kind, drugname AS raw, {_q.norm('drugname', 'drug')} AS norm "
+                      f"FROM ae_drug UNION ALL SELECT 'term', pt, {_q.norm('pt')} FROM ae_reac")
+
+AGE_TO_YEARS_SQL = f"SELECT primaryid, age, age_cod, {_q.age_years()} AS age_years FROM ae_demo"
+
+PARSE_DATE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS source_column, {c} AS raw, {_q.parse_date(c)} AS parsed FROM {t}"
+    for t, c in (("ae_demo", "fda_dt"), ("ae_demo", "event_dt"), ("ae_ther", "start_dt"),
+                 ("ae_ther", "end_dt")))
+
+LABEL_CODES_SQL = (f"SELECT primaryid, outc_cod, {OUTCOME_LABEL_CASE.replace('CASE c', 'CASE outc_cod')} "
+                   "AS outc_label FROM ae_outc")
+
+OUTCOMES_WIDE_SQL = "SELECT primaryid, caseid, " + ", ".join(
+    f"codes[{i}] AS outc_cod{i}" for i in range(1, 8)) + """
+FROM (SELECT primaryid, caseid, list_sort(list_distinct(list(outc_cod))) AS codes
+      FROM ae_outc GROUP BY primaryid, caseid)"""
+
+COLLECT_REACTIONS_SQL = (f"WITH {_q.CLEAN_REAC} SELECT primaryid, caseid, "
+                         "list_sort(list_distinct(list(pt))) AS pt FROM clean_reac GROUP BY ALL")
+
+COLLECT_OUTCOMES_SQL = ("SELECT primaryid, caseid, list_sort(list_distinct(list(outc_cod))) AS outc_cod "
+                        "FROM ae_outc GROUP BY ALL")
+
+COLLECT_SOURCES_SQL = ("SELECT primaryid, caseid, list_sort(list_distinct(list(rpsr_cod))) AS rpsr_cod "
+                       "FROM ae_rpsr GROUP BY ALL")
+
+CONCAT_DISTINCT_SQL = """
+WITH k AS (SELECT primaryid, caseid FROM ae_reac UNION SELECT primaryid, caseid FROM ae_outc
+           UNION SELECT primaryid, caseid FROM ae_rpsr),
+r AS (SELECT primaryid, caseid, array_to_string(list_sort(list_distinct(list(pt))), '; ') AS v
+      FROM ae_reac WHERE pt IS NOT NULL GROUP BY ALL),
+o AS (SELECT primaryid, caseid, array_to_string(list_sort(list_distinct(list(outc_cod))), '; ') AS v
+      FROM ae_outc WHERE outc_cod IS NOT NULL GROUP BY ALL),
+s AS (SELECT primaryid, caseid, array_to_string(list_sort(list_distinct(list(rpsr_cod))), '; ') AS v
+      FROM ae_rpsr WHERE rpsr_cod IS NOT NULL GROUP BY ALL)
+SELECT k.primaryid, k.caseid, r.v AS pt, o.v AS outc_cod, s.v AS rpsr_cod
+FROM k LEFT JOIN r USING (primaryid, caseid) LEFT JOIN o USING (primaryid, caseid)
+LEFT JOIN s USING (primaryid, caseid)"""

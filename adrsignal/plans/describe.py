@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrsignal.plans import sql_fragments as _q
 from adrsignal.functions.codes import outcome_label
 from adrsignal.functions.dates import age_to_years
 from adrsignal.operators import clean, describe
@@ -107,3 +108,67 @@ def onset_histogram(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_DR
     bins = spark.createDataFrame([(n, lab) for n, lab, _, _ in describe.ONSET_BINS],
                                  "bin_no int, label string")
     return describe.onset_histogram(_onsets(spark, tables_dir, drug, "row"), bins, include_zero)
+
+
+# --- DuckDB statements of what the descriptive queries return --------------
+
+DESCRIBE_AGE_SQL = f"""WITH {_q.LATEST}, x AS (SELECT {_q.age_years()} AS v FROM latest)
+SELECT count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max, count(*) FILTER (WHERE v IS NULL) AS missing FROM x"""
+
+DESCRIBE_SEX_SQL = f"""WITH {_q.CLEAN_DEMO}
+SELECT sex, count(*) AS rows, round_even(100.0 * count(*) / (SELECT count(*) FROM clean_demo), 2)
+  AS percent FROM clean_demo GROUP BY sex"""
+
+TOP_COUNTRIES_SQL = f"""WITH {_q.CLEAN_DEMO},
+g AS (SELECT occr_country, count(*) AS rows,
+        round_even(100.0 * count(*) / (SELECT count(*) FROM clean_demo), 2) AS percent
+      FROM clean_demo GROUP BY occr_country)
+SELECT * FROM (SELECT *, (row_number() OVER (ORDER BY rows DESC, occr_country ASC NULLS LAST))::INTEGER
+  AS rank FROM g) WHERE rank <= 10"""
+
+DESCRIBE_DELAY_SQL = f"""WITH {_q.CLEAN_DEMO},
+x AS (SELECT datediff('day', {_q.parse_date('event_dt')}, {_q.parse_date('fda_dt')})::DOUBLE AS v
+      FROM clean_demo)
+SELECT count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max FROM x WHERE v IS NOT NULL"""
+
+DESCRIBE_SEVERITY_SQL = f"""{_q.cohort()},
+lab AS (SELECT o.primaryid, CASE o.outc_cod WHEN 'DE' THEN 'Death' WHEN 'LT' THEN 'Life-Threatening'
+          WHEN 'HO' THEN 'Hospitalization' WHEN 'DS' THEN 'Disability'
+          WHEN 'CA' THEN 'Congenital Anomaly' WHEN 'RI' THEN 'Required Intervention'
+          WHEN 'OT' THEN 'Other Serious' END AS outc_label
+        FROM ae_outc o JOIN reports r USING (primaryid, caseid))
+SELECT outc_label, count(DISTINCT primaryid) AS reports FROM lab WHERE outc_label IS NOT NULL
+GROUP BY outc_label"""
+
+_ONSET = f"""{_q.cohort()},
+onset AS (
+  SELECT c.primaryid, c.indi_pt, t.start_dt,
+         datediff('day', {_q.parse_date('t.start_dt')}, {_q.parse_date('c.event_dt')})::INTEGER AS onset_days
+  FROM cohort c JOIN ae_ther t ON t.primaryid = c.primaryid AND t.caseid = c.caseid
+    AND t.dsg_drug_seq = c.drug_seq
+  WHERE {_q.parse_date('t.start_dt')} IS NOT NULL AND {_q.parse_date('c.event_dt')} IS NOT NULL
+    AND {_q.parse_date('c.event_dt')} >= {_q.parse_date('t.start_dt')})"""
+
+TIME_TO_ONSET_SQL = f"{_ONSET} SELECT * FROM onset"
+
+ONSET_QUANTILES_SQL = f"""{_ONSET}
+SELECT count(onset_days) AS n, quantile_cont(onset_days, 0.25) AS q1,
+       quantile_cont(onset_days, 0.5) AS median, quantile_cont(onset_days, 0.75) AS q3,
+       quantile_cont(onset_days, 0.75) - quantile_cont(onset_days, 0.25) AS iqr FROM onset"""
+
+ONSET_HISTOGRAM_SQL = f"""{_ONSET},
+bins AS (SELECT * FROM (VALUES (1, '0-30'), (2, '31-60'), (3, '61-90'), (4, '91-180'),
+                               (5, '181-360'), (6, '>360')) AS t(bin_no, label)),
+b AS (SELECT CASE WHEN onset_days BETWEEN 0 AND 30 THEN 1 WHEN onset_days BETWEEN 31 AND 60 THEN 2
+                  WHEN onset_days BETWEEN 61 AND 90 THEN 3 WHEN onset_days BETWEEN 91 AND 180 THEN 4
+                  WHEN onset_days BETWEEN 181 AND 360 THEN 5 WHEN onset_days > 360 THEN 6 END AS bin_no
+      FROM onset),
+c AS (SELECT bin_no, count(*) AS n FROM b WHERE bin_no IS NOT NULL GROUP BY bin_no),
+t AS (SELECT sum(n) AS total FROM c)
+SELECT bins.bin_no::INTEGER AS bin_no, label, coalesce(n, 0) AS count,
+       CASE WHEN total > 0 THEN 100.0 * coalesce(n, 0) / total END AS percent
+FROM bins LEFT JOIN c USING (bin_no), t"""

@@ -99,3 +99,28 @@ def write_signal_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
             F.lit(name).alias("table_name"), "rows")
         out = c if out is None else out.unionByName(c)
     return out
+
+
+# --- DuckDB statements of what the ingest and storage queries return --------
+
+QUARTER_COVERAGE_SQL = """
+WITH q AS (SELECT (y::VARCHAR || 'Q' || k::VARCHAR) AS quarter
+           FROM range(2019, 2025) t(y), range(1, 5) s(k)),
+n AS (SELECT * FROM (VALUES ('demo'), ('drug'), ('reac'), ('outc'), ('ther'), ('indi'), ('rpsr')) v(table_name)),
+c AS (SELECT 'demo' AS table_name, quarter, count(*) AS rows FROM ae_demo GROUP BY ALL
+      UNION ALL SELECT 'drug', quarter, count(*) FROM ae_drug GROUP BY ALL
+      UNION ALL SELECT 'reac', quarter, count(*) FROM ae_reac GROUP BY ALL
+      UNION ALL SELECT 'outc', quarter, count(*) FROM ae_outc GROUP BY ALL
+      UNION ALL SELECT 'ther', quarter, count(*) FROM ae_ther GROUP BY ALL
+      UNION ALL SELECT 'indi', quarter, count(*) FROM ae_indi GROUP BY ALL
+      UNION ALL SELECT 'rpsr', quarter, count(*) FROM ae_rpsr GROUP BY ALL)
+SELECT q.quarter, n.table_name, coalesce(c.rows, 0) AS rows, coalesce(c.rows, 0) > 0 AS present
+FROM q CROSS JOIN n LEFT JOIN c USING (quarter, table_name)"""
+
+SCAN_QUARTER_RANGE_SQL = "SELECT * FROM ae_demo WHERE quarter BETWEEN '2024Q1' AND '2024Q4'"
+
+DUPLICATE_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows, count(DISTINCT primaryid) AS reports, "
+    f"count(*) - count(DISTINCT primaryid) AS extra, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ae_{n})) AS exact_repeats FROM ae_{n}"
+    for n in ("demo", "drug", "reac", "outc", "ther", "indi", "rpsr"))

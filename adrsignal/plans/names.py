@@ -74,3 +74,9 @@ def most_complete_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = t.vocabulary.where((F.col("source") == "RXNORM") & (F.col("suppress") == "N"))
     retry = _mapping(spark, tables_dir, vocabulary=live)
     return names.most_complete([first, retry])
+
+
+# --- DuckDB statement of what the name listing returns ----------------------
+
+DISTINCT_NAMES_SQL = ("SELECT drugname, count(*) AS rows FROM ae_drug WHERE drugname IS NOT NULL "
+                      "GROUP BY drugname")

@@ -16,6 +16,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrsignal.plans import sql_fragments as _q
 from adrsignal.functions import shrinkage
 from adrsignal.functions.text import normalize_terms, normalize_text
 from adrsignal.operators import clean, cohort, contingency, signals, terms
@@ -445,3 +446,72 @@ def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
     scored = signals.with_ebgm(scored, theta, alpha=None)
     return scored.select("drugname", "pt", "a", "b", "c", "d", "ror", "prr", "ic",
                          "p_adj_bh", "ebgm")
+
+
+# --- DuckDB statements of what the cohort and signal queries return --------
+
+FILTER_DRUG_SQL = (f"{_q.cohort()} SELECT primaryid, caseid, drug_seq, drugname, prod_ai "
+                   "FROM matched")
+
+FILTER_AGE_SQL = (f"WITH {_q.CLEAN_DEMO} SELECT primaryid, caseid, age_years FROM clean_demo "
+                  "WHERE age_years BETWEEN 0 AND 100")
+
+DRUG_COHORT_SQL = (f"{_q.cohort()} SELECT primaryid, caseid, drug_seq, drugname, age_years, sex, "
+                   "indi_pt FROM cohort")
+
+TOP_INDICATIONS_SQL = f"{_q.cohort()} SELECT indi_pt, rows, rank::INTEGER AS rank FROM top_ind"
+
+COMPARATOR_ALL_SQL = f"{_q.cohort()} SELECT primaryid FROM comparator_all"
+
+COMPARATOR_INDICATION_SQL = f"{_q.cohort()} SELECT primaryid FROM comparator"
+
+COHORT_EVENTS_SQL = (f"{_q.cohort()} SELECT primaryid, caseid, pt FROM clean_reac "
+                     "WHERE primaryid IN (SELECT primaryid FROM reports)")
+
+EVENT_COUNTS_SQL = f"""{_q.cohort()}{_q.cells()}
+SELECT CASE WHEN arm = 1 THEN 'exposed' ELSE 'comparator' END AS arm, pt, count(*) AS reports
+FROM arms JOIN ev USING (primaryid) GROUP BY ALL"""
+
+CONTINGENCY_PT_SQL = f"{_q.cohort()}{_q.cells()} SELECT * FROM cells"
+
+FILTER_MIN_COUNT_SQL = f"{_q.cohort()}{_q.cells()} SELECT * FROM cells WHERE a >= 3"
+
+INCOMPLETE_TABLES_SQL = f"{_q.cohort()}{_q.cells(keep_zero=True)} SELECT * FROM cells WHERE c = 0"
+
+_FREQ = f"{_q.cohort()}{_q.cells()}, f AS (SELECT pt, a::DOUBLE a, b::DOUBLE b, c::DOUBLE c, d::DOUBLE d, a AS a0 FROM cells WHERE a >= 3)"
+
+ROR_SQL = f"""{_FREQ}
+SELECT pt, a0 AS a, a*d/(b*c) AS ror,
+       a*d/(b*c) * exp(-1.96 * sqrt(1/a + 1/b + 1/c + 1/d)) AS ci_low_ror,
+       a*d/(b*c) * exp(1.96 * sqrt(1/a + 1/b + 1/c + 1/d)) AS ci_high_ror
+FROM f WHERE a > 0 AND b > 0 AND c > 0 AND d > 0
+UNION ALL SELECT pt, a0, NULL, NULL, NULL FROM f WHERE NOT (a > 0 AND b > 0 AND c > 0 AND d > 0)"""
+
+PRR_SQL = f"""{_FREQ}, s AS (SELECT *, (a/(a+b))/(c/(c+d)) AS prr,
+  sqrt(1/a - 1/(a+b) + 1/c - 1/(c+d)) AS se FROM f WHERE a > 0 AND c > 0)
+SELECT pt, a0 AS a, prr, se AS se_prr, prr * exp(-1.96 * se) AS ci_lower_prr,
+       prr * exp(1.96 * se) AS ci_upper_prr FROM s
+UNION ALL SELECT pt, a0, NULL, NULL, NULL, NULL FROM f WHERE NOT (a > 0 AND c > 0)"""
+
+INFORMATION_COMPONENT_SQL = f"""{_FREQ},
+g AS (SELECT pt, a, a+b+c+d AS n, a+b+0.5 AS r, a+c+0.5 AS cc FROM f),
+h AS (SELECT *, 0.5*(n+2)*(n+2)/(r*cc) AS gam FROM g),
+i AS (SELECT pt, log2((a+0.5)*(n+2)*(n+2)/((n+gam)*r*cc)) AS ic,
+        (((n+gam)-(a+0.5))/((a+0.5)*(1+n+gam)) + ((n+2)-r)/(r*(1+n+2))
+          + ((n+2)-cc)/(cc*(1+n+2))) / (ln(2)*ln(2)) AS v FROM h)
+SELECT pt, ic, ic - 2*sqrt(v) AS ic_025, v AS ic_var FROM i"""
+
+EXPECTED_COUNT_SQL = f"{_FREQ} SELECT pt, a0 AS a, (a+b)*(a+c)/(a+b+c+d) AS e FROM f"
+
+_SOC_MAP = ("term_soc AS (SELECT DISTINCT lower(" + _q.strip("pt_name") + ") AS pt, soc_name "
+            "FROM meddra_hierarchy WHERE primary_soc_fg = 'Y')")
+
+ANNOTATE_SOC_SQL = (f"{_FREQ}, {_SOC_MAP} SELECT f.pt, f.a0 AS a, t.soc_name FROM f "
+                    "LEFT JOIN term_soc t USING (pt)")
+
+CONTINGENCY_SOC_SQL = f"""{_FREQ}, {_SOC_MAP},
+fs AS (SELECT f.pt, t.soc_name FROM f JOIN term_soc t USING (pt)),
+socc AS (SELECT soc_name, count(DISTINCT primaryid) FILTER (WHERE arm = 1) AS a,
+                count(DISTINCT primaryid) FILTER (WHERE arm = 0) AS c
+         FROM arms JOIN ev USING (primaryid) JOIN fs USING (pt) GROUP BY soc_name)
+SELECT soc_name, a, n1 - a AS b, c, n0 - c AS d FROM socc, sizes"""

@@ -44,6 +44,13 @@ def current_table(spark: SparkSession, updates_dir: str) -> DataFrame:
                     F.col("best.quarter").alias("quarter"), F.col("best.fda_dt").alias("fda_dt")))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def run_latest_case_stream(spark: SparkSession, source_path: str, state_dir: str,
                            max_files_per_trigger: int = 1, timeout_s: float | None = None) -> str:
     """Process every available file of ``source_path`` and return the update-log folder.
@@ -52,9 +59,14 @@ def run_latest_case_stream(spark: SparkSession, source_path: str, state_dir: str
     running it again resumes from the checkpoint.
     """
     schema = spark.read.parquet(source_path).schema
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_path).select(*DEMO_STREAM_COLUMNS))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, source_path):
+        # A table stored as one file: watch its folder for that file name.
+        folder, name = source_path.rstrip("/").rsplit("/", 1)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(source_path)
+    stream = stream.select(*DEMO_STREAM_COLUMNS)
     updates_dir = os.path.join(state_dir, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
