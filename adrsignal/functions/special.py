@@ -35,11 +35,11 @@ def lgamma(x) -> np.ndarray:
 
 
 def digamma(x) -> np.ndarray:
-    """psi(x) for x > 0: upward recurrence to x >= 6, then the asymptotic series."""
+    """psi(x) for x > 0: upward recurrence to x >= 10, then the asymptotic series."""
     x = np.asarray(x, dtype=float).copy()
     acc = np.zeros_like(x)
-    for _ in range(6):
-        low = x < 6.0
+    for _ in range(10):
+        low = x < 10.0
         acc = acc - np.where(low, 1.0 / np.where(low, x, 1.0), 0.0)
         x = np.where(low, x + 1.0, x)
     inv = 1.0 / x
