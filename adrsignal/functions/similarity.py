@@ -37,30 +37,158 @@ def name_ratio(a, b) -> Column:
     return _ratio_udf(F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b)
 
 
-class CharProfile:
-    """Character-count vectors of a name list, for exact upper bounds on ratio.
+class EncodedNames:
+    """Names as one flat array of character codes with row offsets."""
 
-    The characters two strings share as a multiset bound M from above, so
-    2 * shared / T bounds the ratio; candidates whose bound falls below the
-    current k-th best can be skipped without losing any better match.
+    def __init__(self, names: list[str], alphabet: dict[str, int] | None = None):
+        self.alphabet = {} if alphabet is None else alphabet
+        self.lengths = np.array([len(n) for n in names], dtype=np.int64)
+        self.offsets = np.concatenate([[0], np.cumsum(self.lengths)])
+        self.flat = np.array([self.alphabet.setdefault(ch, len(self.alphabet))
+                              for n in names for ch in n], dtype=np.int64)
+
+    def encode(self, text: str) -> np.ndarray:
+        """Codes of a query; characters no name contains get -1."""
+        return np.array([self.alphabet.get(ch, -1) for ch in text], dtype=np.int64)
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenated aranges start..start+count, with the index of each range."""
+    owner = np.repeat(np.arange(counts.size), counts)
+    within = np.arange(owner.size) - np.repeat(np.cumsum(counts) - counts, counts)
+    return owner, np.repeat(starts, counts) + within
+
+
+def matched_chars(query: np.ndarray, names: EncodedNames, rows: np.ndarray) -> np.ndarray:
+    """M of ``ratio`` between one query and the chosen names, all at once.
+
+    ``query`` holds the query's character codes (:meth:`EncodedNames.encode`).
+    Works on the matching cells (i, j) only, each with the diagonal run of
+    matches ending there.  Every round takes, per open task (one name and a
+    query range by name range), the longest block inside the task, keeping
+    the one that ends first in the query and then first in the name (the
+    matching-blocks rule); the block's size adds to M and each remaining
+    cell moves to the range left of the block, the range right of it, or
+    drops out.
     """
+    total = np.zeros(rows.size, dtype=np.int64)
+    if query.size == 0 or rows.size == 0:
+        return total
+    # Characters of the chosen names: (name, position j, code).
+    name_of, at = _ranges(names.offsets[rows], names.lengths[rows])
+    cj_all = at - names.offsets[rows][name_of]
+    code = names.flat[at]
+    # Join each name character to the query positions holding the same code.
+    q_order = np.argsort(query, kind="stable")
+    q_codes = query[q_order]
+    lo = np.searchsorted(q_codes, code, "left")
+    hi = np.searchsorted(q_codes, code, "right")
+    pair, q_at = _ranges(lo, hi - lo)
+    name = name_of[pair]
+    cj = cj_all[pair]
+    ci = q_order[q_at]
+    if name.size == 0:
+        return total
+    # Diagonal runs: consecutive cells along one diagonal of one name.
+    diag = cj - ci
+    order = np.lexsort((ci, diag, name))
+    name, ci, cj, diag = name[order], ci[order], cj[order], diag[order]
+    start = np.ones(name.size, dtype=bool)
+    start[1:] = (name[1:] != name[:-1]) | (diag[1:] != diag[:-1]) | (ci[1:] != ci[:-1] + 1)
+    idx = np.arange(name.size)
+    crun = idx - np.maximum.accumulate(np.where(start, idx, 0)) + 1
+    n_names = rows.size
+    # Open tasks of this round: their name and the low ends of both ranges
+    # (the high ends are implied by which cells still belong to the task).
+    task_name = np.arange(n_names)
+    task_alo = np.zeros(n_names, dtype=np.int64)
+    task_blo = np.zeros(n_names, dtype=np.int64)
+    cell_task = name
+    while cell_task.size:
+        # A run is cut where the task's ranges begin.
+        val = np.minimum(crun, np.minimum(ci - task_alo[cell_task] + 1,
+                                          cj - task_blo[cell_task] + 1))
+        order = np.lexsort((cj, ci, -val, cell_task))
+        sorted_task = cell_task[order]
+        head = np.ones(order.size, dtype=bool)
+        head[1:] = sorted_task[1:] != sorted_task[:-1]
+        best = order[head]
+        bt = cell_task[best]
+        size = val[best]
+        end_i, end_j = ci[best], cj[best]
+        np.add.at(total, task_name[bt], size)
+        start_i, end_i1 = end_i - size + 1, end_i + 1
+        start_j, end_j1 = end_j - size + 1, end_j + 1
+        slot = np.empty(task_name.size, dtype=np.int64)
+        slot[bt] = np.arange(bt.size)
+        k = slot[cell_task]
+        go_left = (ci < start_i[k]) & (cj < start_j[k])
+        go_right = (ci >= end_i1[k]) & (cj >= end_j1[k])
+        keep = go_left | go_right
+        cell_task = np.where(go_left, 2 * k, 2 * k + 1)[keep]
+        ci, cj, crun = ci[keep], cj[keep], crun[keep]
+        task_name = np.repeat(task_name[bt], 2)
+        task_alo = np.stack([task_alo[bt], end_i1], axis=1).ravel()
+        task_blo = np.stack([task_blo[bt], end_j1], axis=1).ravel()
+    return total
+
+
+class CandidateBounds:
+    """Exact upper bounds on ``ratio(query, name)`` for every name of a list at once.
+
+    The matching blocks of two strings form a common subsequence, so the
+    longest common subsequence (LCS) bounds M from above and 2 * LCS / T
+    bounds the ratio.  Candidates whose bound falls below the current k-th
+    best can be skipped without losing a better match.
+
+    Names of up to 64 characters get the LCS by the bit-parallel method
+    (one 64-bit word per name, all names advanced together per query
+    character with NumPy).  Longer names fall back to the looser bound of
+    shared characters counted as multisets.
+    """
+
+    WORD = 64
+
+    def __init__(self, names: EncodedNames):
+        self.lengths = names.lengths
+        self.index = names.alphabet
+        width = len(self.index) + 1  # last row: characters no name contains
+        n_names = self.lengths.size
+        row = np.repeat(np.arange(n_names), self.lengths)
+        pos = np.arange(names.flat.size) - names.offsets[row]
+        self.masks = np.zeros((width, n_names), dtype=np.uint64)
+        early = pos < self.WORD
+        np.bitwise_or.at(self.masks, (names.flat[early], row[early]),
+                         np.left_shift(np.uint64(1), pos[early].astype(np.uint64)))
+        self.long_rows = np.flatnonzero(self.lengths > self.WORD)
+        self.counts = np.zeros((self.long_rows.size, width), dtype=np.int32)
+        if self.long_rows.size:
+            slot = np.full(n_names, -1)
+            slot[self.long_rows] = np.arange(self.long_rows.size)
+            in_long = slot[row] >= 0
+            np.add.at(self.counts, (slot[row][in_long], names.flat[in_long]), 1)
+        short_len = np.minimum(self.lengths, self.WORD).astype(np.uint64)
+        self.full = np.where(short_len == self.WORD, np.uint64(0xFFFFFFFFFFFFFFFF),
+                             (np.uint64(1) << short_len) - np.uint64(1))
 
-    def __init__(self, names: list[str]):
-        alphabet = sorted({ch for n in names for ch in n})
-        self.index = {ch: i for i, ch in enumerate(alphabet)}
-        self.counts = np.zeros((len(names), max(len(alphabet), 1)), dtype=np.int32)
-        for row, n in enumerate(names):
-            for ch in n:
-                self.counts[row, self.index[ch]] += 1
-        self.lengths = np.array([len(n) for n in names], dtype=np.int32)
+    def matched_upper(self, query: str) -> np.ndarray:
+        """Per name, an upper bound on the matched characters M."""
+        absent = self.masks.shape[0] - 1
+        v = self.full.copy()
+        with np.errstate(over="ignore"):
+            for ch in query:
+                u = v & self.masks[self.index.get(ch, absent)]
+                v = ((v + u) | (v - u)) & self.full
+        bound = self.lengths - np.bitwise_count(v).astype(np.int64)
+        if self.long_rows.size:
+            q = np.zeros(self.counts.shape[1], dtype=np.int32)
+            for ch in query:
+                q[self.index.get(ch, absent)] += 1
+            q[absent] = 0
+            bound[self.long_rows] = np.minimum(self.counts, q).sum(axis=1)
+        return bound
 
     def upper_bounds(self, query: str) -> np.ndarray:
-        q = np.zeros(self.counts.shape[1], dtype=np.int32)
-        for ch in query:
-            i = self.index.get(ch)
-            if i is not None:
-                q[i] += 1
-        shared = np.minimum(self.counts, q).sum(axis=1)
         total = self.lengths + len(query)
         with np.errstate(divide="ignore", invalid="ignore"):
-            return np.where(total > 0, 2.0 * shared / np.maximum(total, 1), 1.0)
+            return np.where(total > 0, 2.0 * self.matched_upper(query) / np.maximum(total, 1), 1.0)

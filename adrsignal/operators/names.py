@@ -3,31 +3,37 @@
 Raw names are stripped of doses and forms, each distinct stripped name is
 resolved once, and the answer is joined back to every raw spelling.
 
-Candidate search is exact: every vocabulary row may be a candidate.  It is
-a blocked nested-loop match distributed by Spark: query names are hashed
-into M buckets and vocabulary rows into N chunks; each (bucket, chunk)
-pair is one cogrouped task of bounded size that keeps only its top k per
-query.  Inside a task a character-count upper bound on the similarity
-skips candidates that cannot enter the top k, so exact ratios are computed
-only for the few that can.  The per-chunk winners are then ranked again.
+Candidate search is exact: every vocabulary row may be a candidate.  A
+dictionary-sized vocabulary is broadcast and query names are scored in
+place; a larger one is matched block by block (query buckets by
+vocabulary chunks, one cogrouped task each).  Inside a task an exact upper
+bound on the similarity (the longest
+common subsequence, computed for all candidates at once) skips candidates
+that cannot enter the top k, so exact ratios are computed only for the few
+that can.  The per-chunk winners are then ranked again.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrsignal.functions.similarity import CharProfile, ratio
+from adrsignal.functions.similarity import CandidateBounds, EncodedNames, matched_chars
 from adrsignal.functions.text import is_known, normalize_text, strip_dose_form
 
 TOP_K = 15
-QUERY_BUCKET_ROWS = 20_000
+# Block sizes of the candidate search: a task matches at most this many
+# query names against at most this many vocabulary rows.
+QUERY_BUCKET_ROWS = 2_000
 VOCAB_CHUNK_ROWS = 50_000
+# Query names longer than this (narrative text) are spread separately.
+LONG_NAME = 64
 
+CANDIDATE_COLUMNS = ["query_name", "candidate_name", "rxcui", "source", "suppress", "ratio"]
 CANDIDATE_SCHEMA = ("query_name string, candidate_name string, rxcui string, source string, "
                     "suppress string, ratio double")
 
@@ -44,53 +50,77 @@ def query_names(names: DataFrame) -> DataFrame:
             .where(F.col("query_name") != "").distinct())
 
 
-def _top_k_in_block(k: int):
-    def block(queries: pd.DataFrame, vocab: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or vocab.empty:
-            return pd.DataFrame(columns=["query_name", "candidate_name", "rxcui", "source",
-                                         "suppress", "ratio"])
-        names = vocab["candidate_name"].fillna("").tolist()
-        profile = CharProfile(names)
-        # Tie order: candidate name, then rxcui, ascending.
-        order_key = list(zip(names, vocab["rxcui"].fillna("").tolist()))
-        rows = []
-        for q in queries["query_name"].tolist():
-            bounds = profile.upper_bounds(q)
-            idx = sorted(range(len(names)), key=lambda i: (-bounds[i], order_key[i]))
-            heap = []  # (ratio, reversed order) min-heap of the current best k
-            for i in idx:
-                if len(heap) == k and bounds[i] < heap[0][0]:
-                    break
-                r = ratio(q, names[i])
-                item = (r, _Rev(order_key[i]), i)
-                if len(heap) < k:
-                    heapq.heappush(heap, item)
-                elif item > heap[0]:
-                    heapq.heapreplace(heap, item)
-            for r, _, i in heap:
-                rows.append((q, names[i], vocab["rxcui"].iat[i], vocab["source"].iat[i],
-                             vocab["suppress"].iat[i], float(r)))
-        return pd.DataFrame(rows, columns=["query_name", "candidate_name", "rxcui", "source",
-                                           "suppress", "ratio"])
-    return block
+class _VocabularyIndex:
+    """A vocabulary block prepared for exact top-k search.
 
+    Candidates are scored in batches in order of falling upper bound; once
+    the k-th best ratio exceeds the next bound, no unscored row can enter.
+    Batches double in size, so names whose bound prunes little (long
+    narrative text) take few rounds.
+    """
 
-class _Rev:
-    """Reverses ordering so that, at equal ratio, the smaller key ranks higher."""
-
-    __slots__ = ("key",)
+    def __init__(self, vocab: pd.DataFrame):
+        # Position in (candidate name, rxcui) order is the tie-break at equal ratio.
+        self.vocab = vocab.fillna({"candidate_name": "", "rxcui": ""}).sort_values(
+            ["candidate_name", "rxcui"], kind="stable").reset_index(drop=True)
+        self.encoded = EncodedNames(self.vocab["candidate_name"].tolist())
+        self.bounds = CandidateBounds(self.encoded)
+
+    def best(self, query: str, k: int, first_batch: int = 32, max_batch: int = 2048):
+        """Positions and ratios of the k best rows for one query, best first."""
+        bounds = self.bounds.upper_bounds(query)
+        q_codes = self.encoded.encode(query)
+        order = np.lexsort((np.arange(bounds.size), -bounds))
+        best_pos = np.empty(0, dtype=np.int64)
+        best_r = np.empty(0)
+        start, batch = 0, first_batch
+        while start < order.size:
+            if best_r.size == k and bounds[order[start]] < best_r[-1]:
+                break
+            rows = order[start:start + batch]
+            start, batch = start + batch, min(2 * batch, max_batch)
+            total = self.encoded.lengths[rows] + len(query)
+            m = matched_chars(q_codes, self.encoded, rows)
+            r = np.where(total > 0, 2.0 * m / np.maximum(total, 1), 1.0)
+            best_pos = np.concatenate([best_pos, rows])
+            best_r = np.concatenate([best_r, r])
+            keep = np.lexsort((best_pos, -best_r))[:k]
+            best_pos, best_r = best_pos[keep], best_r[keep]
+        return best_pos, best_r
+
+    def top_k(self, queries: list[str], k: int) -> pd.DataFrame:
+        out_q, out_pos, out_r, out_rank = [], [], [], []
+        for q in queries:
+            pos, r = self.best(q, k)
+            out_q.extend([q] * pos.size)
+            out_pos.append(pos)
+            out_r.append(r)
+            out_rank.append(np.arange(1, pos.size + 1, dtype=np.int32))
+        if not out_pos:
+            return pd.DataFrame(columns=CANDIDATE_COLUMNS + ["rank"])
+        picked = self.vocab.iloc[np.concatenate(out_pos)].reset_index(drop=True)
+        picked.insert(0, "query_name", out_q)
+        picked["ratio"] = np.concatenate(out_r)
+        picked["rank"] = np.concatenate(out_rank)
+        return picked[CANDIDATE_COLUMNS + ["rank"]]
 
-    def __init__(self, key):
-        self.key = key
 
-    def __lt__(self, other):
-        return self.key > other.key
+def _top_k_in_block(k: int):
+    """Cogroup function: exact top k of one (query bucket, vocabulary chunk) block."""
+    def block(queries: pd.DataFrame, vocab: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or vocab.empty:
+            return pd.DataFrame(columns=CANDIDATE_COLUMNS + ["rank"])
+        return _VocabularyIndex(vocab).top_k(queries["query_name"].tolist(), k)
+    return block
 
-    def __gt__(self, other):
-        return self.key < other.key
 
-    def __eq__(self, other):
-        return self.key == other.key
+def _top_k_against(vocab_handle, k: int):
+    """mapInPandas function: exact top k against the whole broadcast vocabulary."""
+    def run(batches):
+        index = _VocabularyIndex(vocab_handle.value)
+        for batch in batches:
+            yield index.top_k(batch["query_name"].tolist(), k)
+    return run
 
 
 def name_candidates(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K,
@@ -98,26 +128,47 @@ def name_candidates(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K,
                     vocab_chunk_rows: int = VOCAB_CHUNK_ROWS) -> DataFrame:
     """Per query name, the k most similar vocabulary rows, ranked 1..k.
 
-    Ties go to candidate name, then rxcui, ascending.
+    Ties go to candidate name, then rxcui, ascending.  Every vocabulary row
+    is scored against every query name (no blocking can lose a match).
+
+    A vocabulary of at most ``vocab_chunk_rows`` rows (counted first) is
+    broadcast once and query names, spread round-robin over evenly sized
+    partitions, are scored against all of it in place.  A larger vocabulary
+    is cut into chunks by hash and query names into buckets; every (bucket,
+    chunk) block is one cogrouped task of bounded size, and the per-chunk
+    winners of a query are ranked again.
     """
+    spark = queries.sparkSession
     vocab = vocabulary.select(F.lower("name").alias("candidate_name"), "rxcui", "source",
                               "suppress")
-    n_q = queries.count()
     n_v = vocab.count()
+    n_q = queries.count()
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(1, min(max(n_q, 1), max(math.ceil(n_q / query_bucket_rows), 2 * cores)))
+    cols = ["query_name", "rank", "candidate_name", "rxcui", "source", "suppress", "ratio"]
+    if n_v <= vocab_chunk_rows:
+        handle = spark.sparkContext.broadcast(vocab.toPandas())
+        # Long names cost far more to score; spreading them on their own
+        # gives every partition an even share of both kinds.
+        is_long = F.length("query_name") > LONG_NAME
+        spread = [queries.where(cond).select("query_name").repartition(parts)
+                  for cond in (~is_long, is_long)]
+        return (spread[0].unionByName(spread[1])
+                .mapInPandas(_top_k_against(handle, k), CANDIDATE_SCHEMA + ", rank int")
+                .select(*cols))
     m = max(1, math.ceil(n_q / query_bucket_rows))
-    n = max(1, math.ceil(n_v / vocab_chunk_rows))
+    n = math.ceil(n_v / vocab_chunk_rows)
     q_blocks = (queries.withColumn("_m", F.pmod(F.xxhash64("query_name"), F.lit(m)))
                 .withColumn("_n", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))))
     v_blocks = (vocab.withColumn("_n", F.pmod(F.xxhash64("candidate_name", "rxcui"), F.lit(n)))
                 .withColumn("_m", F.explode(F.sequence(F.lit(0), F.lit(m - 1)))))
     best = (q_blocks.groupBy("_m", "_n").cogroup(v_blocks.groupBy("_m", "_n"))
-            .applyInPandas(_top_k_in_block(k), CANDIDATE_SCHEMA))
+            .applyInPandas(_top_k_in_block(k), CANDIDATE_SCHEMA + ", rank int")
+            .drop("rank"))
     w = Window.partitionBy("query_name").orderBy(F.desc("ratio"), F.asc("candidate_name"),
                                                  F.asc("rxcui"))
     return (best.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("query_name", "rank", "candidate_name", "rxcui", "source", "suppress",
-                    "ratio"))
+            .where(F.col("rank") <= k).select(*cols))
 
 
 def best_name_match(candidates: DataFrame) -> DataFrame:
