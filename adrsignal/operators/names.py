@@ -16,6 +16,8 @@ that can.  The per-chunk winners are then ranked again.
 from __future__ import annotations
 
 import math
+import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -238,3 +240,60 @@ def mapping_coverage(mapping: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+MAP_COLUMNS = ["drugname", "rxnorm_input", "best_match_name", "best_match_rxcui",
+               "rxnorm_name", "rxnorm_rxcui"]
+
+
+def vocabulary_fingerprint(vocabulary: DataFrame) -> str:
+    """Order-free fingerprint of a vocabulary's rows (row count and XOR of row hashes)."""
+    row = vocabulary.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("rxcui", "name", "source", "suppress")).alias("h")).first()
+    return f"{row['n']}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def _stored_batches(spark, base: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(os.path.join(base, "batch-*"))
+    except AnalysisException:
+        return None
+
+
+def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> DataFrame:
+    """The drug-name map of ``drug``'s raw names, kept and grown under ``store_dir``.
+
+    The map of one vocabulary lives in its own folder (keyed by the
+    vocabulary's fingerprint) as committed batches.  Only raw names not yet
+    in it are looked at; of those, stripped names already answered reuse
+    that answer and the rest go through the exact candidate search once.
+    The new rows are appended as one more batch, so newly arrived quarters
+    cost only their new names.  A batch becomes visible only when its write
+    commits, so a stopped run leaves the map as it was and a rerun resumes.
+    """
+    spark = drug.sparkSession
+    base = os.path.join(store_dir, f"vocabulary-{vocabulary_fingerprint(vocabulary)}")
+    raw = distinct_names(drug).select("drugname")
+    known = _stored_batches(spark, base)
+    new_raw = raw if known is None else raw.join(known.select("drugname"), "drugname",
+                                                 "left_anti")
+    if not new_raw.isEmpty():
+        stripped = new_raw.select("drugname", strip_dose_form("drugname").alias("rxnorm_input"))
+        to_resolve = stripped.select(F.col("rxnorm_input").alias("query_name")).where(
+            F.col("query_name") != "").distinct()
+        answers = None
+        if known is not None:
+            answers = (known.where(F.col("rxnorm_input") != "").drop("drugname")
+                       .dropDuplicates(["rxnorm_input"]))
+            to_resolve = to_resolve.join(
+                answers.select(F.col("rxnorm_input").alias("query_name")), "query_name",
+                "left_anti")
+        resolved = best_name_match(name_candidates(to_resolve, vocabulary))
+        if answers is not None:
+            resolved = resolved.unionByName(answers)
+        batch = os.path.join(base, f"batch-{uuid.uuid4().hex[:12]}")
+        name_mapping(new_raw, resolved).select(*MAP_COLUMNS).write.parquet(batch)
+    return (spark.read.parquet(os.path.join(base, "batch-*")).select(*MAP_COLUMNS)
+            .join(raw, "drugname", "left_semi"))

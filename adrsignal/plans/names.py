@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrsignal.operators import clean, names
-from adrsignal.session import scratch_path
+from adrsignal.session import scratch_path, work_dir
 from adrsignal.sources.sinks import write_csv
 from adrsignal.tables import load_tables
 
@@ -34,11 +34,14 @@ def best_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mapping(spark, tables_dir, vocabulary=None) -> DataFrame:
+    """The name map of the store's raw names, kept in the session's work folder.
+
+    Names resolved by an earlier job against the same vocabulary are not
+    resolved again; only new names are.
+    """
     t = load_tables(spark, tables_dir)
-    raw = names.distinct_names(t.drug)
-    cands = names.name_candidates(names.query_names(raw),
-                                  t.vocabulary if vocabulary is None else vocabulary)
-    return names.name_mapping(raw, names.best_name_match(cands))
+    vocab = t.vocabulary if vocabulary is None else vocabulary
+    return names.stored_name_map(t.drug, vocab, os.path.join(work_dir(spark), "name_maps"))
 
 
 def name_mapping(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -84,3 +84,24 @@ def test_matched_chars_equals_matching_blocks(query, candidates):
                                                     autojunk=False).get_matching_blocks())
                 for c in candidates]
     assert list(got) == expected
+
+
+def test_stored_map_grows_without_changing_answers(spark, tmp_dir):
+    from builders import DRUG, drug
+    vocab = spark.createDataFrame(_vocab_rows(), VOCAB)
+    # Made-up drug rows: spellings that strip to one name, a null and a long narrative.
+    spellings = ["Zorvelinib 50 MG Tablet", "zorvelinib", "ZORVELINIB (ACME)", "Nikoran.",
+                 None, "efavirenz 600 mg", "unknown", QUERIES[-1], "tambrexa", "  nikoran  "]
+    rows = [drug(i, i, 1, name, q="2024Q1" if i < 5 else "2024Q2")
+            for i, name in enumerate(spellings)]
+    drugs = spark.createDataFrame(rows, DRUG)
+    direct_names = names.distinct_names(drugs)
+    direct = names.name_mapping(direct_names, names.best_name_match(
+        names.name_candidates(names.query_names(direct_names), vocab)))
+    names.stored_name_map(drugs.where("quarter = '2024Q1'"), vocab, tmp_dir).count()
+    grown = names.stored_name_map(drugs, vocab, tmp_dir)
+    key = lambda r: repr(tuple(r))
+    assert sorted(grown.collect(), key=key) == sorted(direct.collect(), key=key)
+    again = names.stored_name_map(drugs, vocab, tmp_dir)
+    assert again.count() == direct.count()
+    assert {r.drugname: r.rxnorm_name for r in grown.collect()}["zorvelinib"] == "zorvelinib"
