@@ -91,13 +91,16 @@ def matched_chars(query: np.ndarray, names: EncodedNames, rows: np.ndarray) -> n
         return total
     # Diagonal runs: consecutive cells along one diagonal of one name.
     diag = cj - ci
-    order = np.lexsort((ci, diag, name))
+    n_diag = query.size + int(names.lengths[rows].max()) + 1
+    order = np.argsort((name * n_diag + (diag + query.size)) * (query.size + 1) + ci)
     name, ci, cj, diag = name[order], ci[order], cj[order], diag[order]
     start = np.ones(name.size, dtype=bool)
     start[1:] = (name[1:] != name[:-1]) | (diag[1:] != diag[:-1]) | (ci[1:] != ci[:-1] + 1)
     idx = np.arange(name.size)
     crun = idx - np.maximum.accumulate(np.where(start, idx, 0)) + 1
     n_names = rows.size
+    span_j = int(names.lengths[rows].max()) + 1
+    cells_span = (query.size + 1) * span_j
     # Open tasks of this round: their name and the low ends of both ranges
     # (the high ends are implied by which cells still belong to the task).
     task_name = np.arange(n_names)
@@ -108,11 +111,12 @@ def matched_chars(query: np.ndarray, names: EncodedNames, rows: np.ndarray) -> n
         # A run is cut where the task's ranges begin.
         val = np.minimum(crun, np.minimum(ci - task_alo[cell_task] + 1,
                                           cj - task_blo[cell_task] + 1))
-        order = np.lexsort((cj, ci, -val, cell_task))
-        sorted_task = cell_task[order]
-        head = np.ones(order.size, dtype=bool)
-        head[1:] = sorted_task[1:] != sorted_task[:-1]
-        best = order[head]
+        # Longest block per task, then first in the query, then first in the
+        # name: one packed score per cell, maximised per task.
+        score = val * cells_span + (cells_span - 1 - (ci * span_j + cj))
+        best_score = np.full(task_name.size, -1, dtype=np.int64)
+        np.maximum.at(best_score, cell_task, score)
+        best = np.flatnonzero(score == best_score[cell_task])
         bt = cell_task[best]
         size = val[best]
         end_i, end_j = ci[best], cj[best]

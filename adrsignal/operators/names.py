@@ -150,12 +150,12 @@ def name_candidates(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K,
     cols = ["query_name", "rank", "candidate_name", "rxcui", "source", "suppress", "ratio"]
     if n_v <= vocab_chunk_rows:
         handle = spark.sparkContext.broadcast(vocab.toPandas())
-        # Long names cost far more to score; spreading them on their own
-        # gives every partition an even share of both kinds.
+        # Long names cost far more to score: they are spread on their own,
+        # in finer pieces, and come first so their tasks start first.
         is_long = F.length("query_name") > LONG_NAME
-        spread = [queries.where(cond).select("query_name").repartition(parts)
-                  for cond in (~is_long, is_long)]
-        return (spread[0].unionByName(spread[1])
+        long_names = queries.where(is_long).select("query_name").repartition(2 * parts)
+        short_names = queries.where(~is_long).select("query_name").repartition(parts)
+        return (long_names.unionByName(short_names)
                 .mapInPandas(_top_k_against(handle, k), CANDIDATE_SCHEMA + ", rank int")
                 .select(*cols))
     m = max(1, math.ceil(n_q / query_bucket_rows))
