@@ -272,6 +272,7 @@ def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> D
     The new rows are appended as one more batch, so newly arrived quarters
     cost only their new names.  A batch becomes visible only when its write
     commits, so a stopped run leaves the map as it was and a rerun resumes.
+    Two jobs growing the map at once may both add a name; reading keeps one.
     """
     spark = drug.sparkSession
     base = os.path.join(store_dir, f"vocabulary-{vocabulary_fingerprint(vocabulary)}")
@@ -295,5 +296,7 @@ def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> D
             resolved = resolved.unionByName(answers)
         batch = os.path.join(base, f"batch-{uuid.uuid4().hex[:12]}")
         name_mapping(new_raw, resolved).select(*MAP_COLUMNS).write.parquet(batch)
+    # Jobs appending at the same time may both add a name; the answer for a
+    # name under one vocabulary is deterministic, so repeats are identical.
     return (spark.read.parquet(os.path.join(base, "batch-*")).select(*MAP_COLUMNS)
-            .join(raw, "drugname", "left_semi"))
+            .join(raw, "drugname", "left_semi").dropDuplicates(["drugname"]))

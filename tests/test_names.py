@@ -105,3 +105,18 @@ def test_stored_map_grows_without_changing_answers(spark, tmp_dir):
     again = names.stored_name_map(drugs, vocab, tmp_dir)
     assert again.count() == direct.count()
     assert {r.drugname: r.rxnorm_name for r in grown.collect()}["zorvelinib"] == "zorvelinib"
+
+
+def test_stored_map_collapses_batches_added_twice(spark, tmp_dir):
+    from builders import DRUG, drug
+    vocab = spark.createDataFrame(_vocab_rows(), VOCAB)
+    drugs = spark.createDataFrame([drug(1, 1, 1, "zorvelinib"), drug(2, 2, 1, "nikoran")], DRUG)
+    first = names.stored_name_map(drugs, vocab, tmp_dir).collect()
+    # Simulate a second job that resolved the same names at the same time.
+    import glob
+    import os
+    import shutil
+    batch = glob.glob(os.path.join(tmp_dir, "vocabulary-*", "batch-*"))[0]
+    shutil.copytree(batch, batch + "-again")
+    again = names.stored_name_map(drugs, vocab, tmp_dir).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, first))
