@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from adrsignal.llm.common import small_text_batches, staged
 from adrsignal.llm.components import connected_components
 
-BUCKETS = 256
+BUCKET_BITS = 9
+BUCKETS = 2 ** BUCKET_BITS
 BANDS, BAND_ROWS = 32, 4
 MANTISSA_BITS = 10
 # Two unrelated registers agree in their leading zeros once in three times, and then in the mantissa by chance.
@@ -69,15 +70,15 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     A bucket without any hash takes the smallest of all hashes under a hash
     function of its own, so that small sets fill their sketches too.
     """
-    bucket = (hashes >> np.uint64(56)).astype(np.int64)
+    bucket = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     first = np.append(True, bucket[1:] != bucket[:-1])
     smallest = np.zeros(BUCKETS, np.uint64)
-    smallest[bucket[first]] = hashes[first] << np.uint64(8)
+    smallest[bucket[first]] = hashes[first] << np.uint64(BUCKET_BITS)
     empty = np.ones(BUCKETS, bool)
     empty[bucket[first]] = False
     if empty.any():
         smallest[empty] = (hashes[:, None] * MULTIPLIERS[empty]).min(axis=0)
-    zeros = np.clip(63 - np.floor(np.log2(np.maximum(smallest, np.uint64(1)).astype(np.float64))), 0, 55).astype(np.uint64)
+    zeros = np.clip(63 - np.floor(np.log2(np.maximum(smallest, np.uint64(1)).astype(np.float64))), 0, 54).astype(np.uint64)
     mantissa = (smallest << (zeros + np.uint64(1))) >> np.uint64(64 - MANTISSA_BITS)
     return (zeros << np.uint64(MANTISSA_BITS) | mantissa).astype("<u2")
 
