@@ -84,8 +84,8 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of registers."""
-    packed = registers[:BANDS * BAND_ROWS].view("<u8")
+    """One 64-bit key for each band of registers, for one sketch or for rows of them."""
+    packed = np.ascontiguousarray(registers[..., :BANDS * BAND_ROWS]).view("<u8")
     return mixed(packed + MULTIPLIERS[:BANDS]).view(np.int64)
 
 
@@ -167,12 +167,15 @@ def pairs_across_components(members: DataFrame, limit: float) -> DataFrame:
         ids, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
         registers = np.frombuffer(b"".join(group["registers"]), "<u2").reshape(-1, BUCKETS)
         same_block = group["low"].iat[0] == group["high"].iat[0]
+        keys, own_key = band_keys(registers), group["band"].iat[0]
         left, right = [], []
         for i in range(len(ids) - 1):
             rest = slice(i + 1, None)
             other = (component[rest] != component[i]) & (same_block | (block[rest] != block[i]))
             at = i + 1 + np.flatnonzero(other)
-            at = at[(registers[at] == registers[i]).mean(axis=1) >= least] if len(at) else at
+            # A pair that shares several bands counts in the first one only.
+            at = at[keys[i][(keys[at] == keys[i]).argmax(axis=1)] == own_key]
+            at = at[(registers[at] == registers[i]).mean(axis=1) >= least]
             left.append(np.full(len(at), ids[i]))
             right.append(ids[at])
         return (np.concatenate(left), np.concatenate(right)) if left else (ids[:0], ids[:0])
@@ -202,7 +205,7 @@ def pairs_across_components(members: DataFrame, limit: float) -> DataFrame:
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
             .select(*keys, "block", "doc_id", "component", "registers")
             .repartition(*keys).sortWithinPartitions(*keys)
-            .mapInPandas(run, "a long, b long").distinct())
+            .mapInPandas(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -40,11 +40,12 @@ def test_near_duplicates_match_all_pairs(spark):
 
 def test_blocks_of_a_large_group_still_meet(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
-    registers = bytes(near_dedup.sketch(near_dedup.shingles(PROSE, 4)))
-    rows = [(1, 20, i, i // 10, registers) for i in range(20)]
+    registers = near_dedup.sketch(near_dedup.shingles(PROSE, 4))
+    # Equal sketches share all bands, and each pair comes from the first one only.
+    rows = [(int(band), 20, i, i // 10, registers.tobytes()) for band in near_dedup.band_keys(registers)[:2] for i in range(20)]
     members = spark.createDataFrame(rows, "band long, n long, doc_id long, component long, registers binary")
-    pairs = {tuple(r) for r in near_dedup.pairs_across_components(members, 0.8).collect()}
-    assert pairs == {(a, b) for a in range(10) for b in range(10, 20)}
+    pairs = [tuple(r) for r in near_dedup.pairs_across_components(members, 0.8).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(10) for b in range(10, 20)]
 
 
 def test_estimates_follow_the_true_similarity():
