@@ -2,22 +2,23 @@
 
 A text is cut at word ends into leaves of about LEAF_CHARS characters.  A
 segment tree over the leaves keeps characters and tokens of every subtree.  An
-edit finds its leaves by character sums, encodes only these, together with the
-leaf that holds the character before it and the one after it, and updates the
-sums above them.
+edit finds its leaves by character sums, together with the leaves that hold the
+character before it and the one after it.  Only these are encoded anew, once all
+edits are in and for many documents together, and the sums above them follow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, islice, zip_longest
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrsignal.llm.bpe import SPACE, PieceEncoder, Vocabulary
-from adrsignal.llm.common import small_text_batches
+from adrsignal.llm.bpe import CHARS_AT_ONCE, SPACE, PieceEncoder, Vocabulary
+from adrsignal.llm.common import chunks_by_size, small_text_batches
 
 LEAF_CHARS = 128
 
@@ -27,13 +28,14 @@ class TokenTree:
 
     def __init__(self, nodes: np.ndarray):
         self.nodes, self.width = nodes, nodes.shape[1] // 2
+        self.changed: set[int] = set()
 
     @classmethod
-    def over(cls, leaves: list[str], encoder: PieceEncoder) -> TokenTree:
+    def over(cls, leaves: list[str], tokens: list[int]) -> TokenTree:
         width = 1 << max(0, len(leaves) - 1).bit_length()
         nodes = np.zeros((2, 2 * width), np.int64)
         nodes[0, width:width + len(leaves)] = [len(leaf) for leaf in leaves]
-        nodes[1, width:width + len(leaves)] = [len(ids) // 4 for ids in encoder.encode(leaves)] if leaves else 0
+        nodes[1, width:width + len(leaves)] = tokens
         level = width
         while level > 1:
             nodes[:, level // 2:level] = nodes[:, level:2 * level:2] + nodes[:, level + 1:2 * level:2]
@@ -50,50 +52,66 @@ class TokenTree:
                 node += 1
         return node - self.width, start
 
-    def set_leaf(self, leaf: int, chars: int, tokens: int) -> None:
+    def set_leaf(self, leaf: int, row: int, value: int) -> None:
         node = leaf + self.width
-        change = np.array([chars, tokens]) - self.nodes[:, node]
-        while node:
-            self.nodes[:, node] += change
+        change = value - self.nodes[row, node]
+        while change and node:
+            self.nodes[row, node] += change
             node //= 2
 
 
-def leaves_of(text: str, find_words) -> list[str]:
+def leaves_of(text: str, find_end) -> list[str]:
     """Cuts only between a word and the white space after it: no token crosses these, whatever lies beyond."""
-    ends, last = [0], 0
-    for word in find_words(text):
-        if word.end() - last >= LEAF_CHARS:
-            ends.append(last := word.end())
-    if ends[-1] < len(text):
-        ends.append(len(text))
-    return [text[a:b] for a, b in zip(ends, ends[1:])]
+    leaves, last = [], 0
+    while end := find_end(text, last + LEAF_CHARS - 1):
+        leaves.append(text[last:end.end()])
+        last = end.end()
+    return leaves + [text[last:]] if last < len(text) else leaves
 
 
 class EditCounter:
     def __init__(self, vocabulary: Vocabulary):
         import re
         self.encoder = PieceEncoder(vocabulary)
-        self.find_words = re.compile(f"[^{SPACE}]+").finditer
+        self.find_end = re.compile(f"[^{SPACE}](?=[{SPACE}])").search
 
-    def tree(self, text: str) -> TokenTree:
-        return TokenTree.over(leaves_of(text, self.find_words), self.encoder)
+    def count(self, leaves: list[str]) -> list[int]:
+        return [len(ids) // 4 for some in chunks_by_size(leaves, len, CHARS_AT_ONCE) for ids in self.encoder.encode(some)]
 
-    def edit(self, text: str, tree: TokenTree, start: int, length: int, new: str) -> tuple[str, int]:
-        """Replace ``length`` characters from ``start``; returns the new text and how many characters were encoded."""
+    def trees(self, texts: list[str]) -> list[TokenTree]:
+        leaves = [leaves_of(text, self.find_end) for text in texts]
+        tokens = iter(self.count(list(chain.from_iterable(leaves))))
+        return [TokenTree.over(own, list(islice(tokens, len(own)))) for own in leaves]
+
+    def edit(self, text: str, tree: TokenTree, start: int, length: int, new: str) -> str:
+        """The text with ``length`` characters from ``start`` replaced.  The tree's tokens wait for ``settle``."""
         start = min(max(start, 0), len(text))
         end = min(start + max(length, 0), len(text))
         first, region_start = tree.leaf_at(max(start - 1, 0)) if text else (0, 0)
         last, last_start = tree.leaf_at(min(end, len(text) - 1)) if text else (0, 0)
         region_end = last_start + int(tree.nodes[0, tree.width + last])
         region = text[region_start:start] + new + text[end:region_end]
-        parts, slots = leaves_of(region, self.find_words), last - first + 1
+        parts, slots = leaves_of(region, self.find_end), last - first + 1
         # The region keeps its leaves; what no longer fits goes to the last one.
-        parts = parts[:slots - 1] + ["".join(parts[slots - 1:])]
-        for place, part in enumerate(parts):
-            tree.set_leaf(first + place, len(part), len(self.encoder.encode([part])[0]) // 4)
-        for leaf in range(first + len(parts), last + 1):
-            tree.set_leaf(leaf, 0, 0)
-        return text[:region_start] + region + text[region_end:], len(region)
+        lengths = [len(part) for part in parts[:slots - 1]] + [sum(map(len, parts[slots - 1:]))]
+        for leaf, chars in zip_longest(range(first, last + 1), lengths, fillvalue=0):
+            tree.set_leaf(leaf, 0, chars)
+            tree.changed.add(leaf)
+        return text[:region_start] + region + text[region_end:]
+
+    def settle(self, edited: list[tuple[str, TokenTree]]) -> list[int]:
+        """Encode the changed leaves of many documents; returns how many characters each one had in them."""
+        leaves, places = [], []
+        for text, tree in edited:
+            ends = np.cumsum(tree.nodes[0, tree.width:])
+            places.append(sorted(tree.changed))
+            leaves.append([text[ends[leaf] - tree.nodes[0, tree.width + leaf]:ends[leaf]] for leaf in places[-1]])
+        tokens = iter(self.count(list(chain.from_iterable(leaves))))
+        for (_, tree), own in zip(edited, places):
+            for leaf in own:
+                tree.set_leaf(leaf, 1, next(tokens))
+            tree.changed.clear()
+        return [sum(map(len, own)) for own in leaves]
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -102,7 +120,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counter = EditCounter(vocabulary)
         for batch in batches:
             texts = [text or "" for text in batch["text"]]
-            trees = [counter.tree(text).nodes for text in texts]
+            trees = [tree.nodes for tree in counter.trees(texts)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "n_tokens": [int(t[1, 1]) for t in trees],
                                 "tree": [t.astype("<i4").tobytes() for t in trees]})
     small_text_batches(docs.sparkSession)
@@ -122,24 +140,24 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter, doc = EditCounter(vocabulary), None
 
-        def finished() -> tuple:
-            doc_id, text, tree, before, encoded = doc
-            return doc_id, text, int(tree.nodes[1, 1]), tree.nodes.astype("<i4").tobytes(), before, encoded
+        def settled(docs: list) -> pd.DataFrame:
+            encoded = counter.settle([(text, tree) for _, text, tree, _ in docs])
+            return pd.DataFrame([(doc_id, text, int(tree.nodes[1, 1]), tree.nodes.astype("<i4").tobytes(), before, chars)
+                                 for (doc_id, text, tree, before), chars in zip(docs, encoded)], columns=columns)
 
         for batch in batches:
             done = []
             for doc_id, text, tree, start, length in zip(*(batch[c] for c in ("doc_id", "text", "tree", "start", "length"))):
                 if tree is not None:
                     if doc:
-                        done.append(finished())
+                        done.append(doc)
                     nodes = np.frombuffer(tree, "<i4").reshape(2, -1).astype(np.int64)
-                    doc = [doc_id, text, TokenTree(nodes), int(nodes[1, 1]), 0]
+                    doc = [doc_id, text, TokenTree(nodes), int(nodes[1, 1])]
                 elif doc and doc[0] == doc_id:
-                    doc[1], encoded = counter.edit(doc[1], doc[2], int(start), int(length), text or "")
-                    doc[4] += encoded
-            yield pd.DataFrame(done, columns=columns)
+                    doc[1] = counter.edit(doc[1], doc[2], int(start), int(length), text or "")
+            yield settled(done)
         if doc:
-            yield pd.DataFrame([finished()], columns=columns)
+            yield settled([doc])
 
     number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
     none = F.lit(0).cast("long")
