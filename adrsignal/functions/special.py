@@ -49,10 +49,25 @@ def digamma(x) -> np.ndarray:
     return acc + np.log(x) - 0.5 * inv - series
 
 
+# From this shape on, the expansion around the normal distribution is exact to about 1e-9.
+LARGE_SHAPE = 1e4
+
+
+def _large_gamma_cdf(s, z) -> np.ndarray:
+    """P(s, z) for large s by the first term of Temme's uniform expansion."""
+    mu = z / s - 1.0
+    eta = np.sign(mu) * np.sqrt(2.0 * np.maximum(mu - np.log1p(mu), 0.0))
+    near = np.abs(eta) < 1e-3
+    safe = np.where(near, 1.0, eta)
+    first = np.where(near, -1.0 / 3.0 + eta / 12.0, 1.0 / np.where(near, 1.0, mu) - 1.0 / safe)
+    return 0.5 * erfc(-eta * np.sqrt(s / 2.0)) - np.exp(-0.5 * s * eta * eta) / np.sqrt(2.0 * np.pi * s) * first
+
+
 def gamma_cdf(x, shape, rate, max_iter: int = 5000, tol: float = 1e-15) -> np.ndarray:
     """Regularised lower incomplete gamma P(shape, rate * x), vectorised.
 
-    Series expansion below ``shape + 1``, Lentz continued fraction above.
+    Series expansion below ``shape + 1``, Lentz continued fraction above, and
+    the expansion around the normal distribution for large shapes.
     """
     s = np.asarray(shape, dtype=float)
     z = np.asarray(x, dtype=float) * np.asarray(rate, dtype=float)
@@ -62,8 +77,11 @@ def gamma_cdf(x, shape, rate, max_iter: int = 5000, tol: float = 1e-15) -> np.nd
     if not pos.any():
         return out
     log_front = np.where(pos, s * np.log(np.where(pos, z, 1.0)) - z - lgamma(s), -np.inf)
-    use_series = pos & (z < s + 1.0)
-    use_cf = pos & ~use_series
+    large = pos & (s >= LARGE_SHAPE)
+    if large.any():
+        out[large] = _large_gamma_cdf(s[large], z[large])
+    use_series = pos & ~large & (z < s + 1.0)
+    use_cf = pos & ~large & ~use_series
     if use_series.any():
         ss, zz = s[use_series], z[use_series]
         term = 1.0 / ss
@@ -77,6 +95,8 @@ def gamma_cdf(x, shape, rate, max_iter: int = 5000, tol: float = 1e-15) -> np.nd
             active = active & (np.abs(term) > np.abs(total) * tol)
             if not active.any():
                 break
+        else:
+            raise ArithmeticError("the series of the gamma distribution did not converge")
         out[use_series] = np.exp(log_front[use_series] + np.log(total))
     if use_cf.any():
         ss, zz = s[use_cf], z[use_cf]
@@ -101,6 +121,8 @@ def gamma_cdf(x, shape, rate, max_iter: int = 5000, tol: float = 1e-15) -> np.nd
             active = active & (np.abs(delta - 1.0) > tol)
             if not active.any():
                 break
+        else:
+            raise ArithmeticError("the continued fraction of the gamma distribution did not converge")
         out[use_cf] = 1.0 - np.exp(log_front[use_cf] + np.log(h))
     return np.clip(out, 0.0, 1.0)
 
@@ -111,11 +133,12 @@ def erfc(x) -> np.ndarray:
                     ).reshape(x.shape)
 
 
-def negbin_logpmf(a, size, prob) -> np.ndarray:
-    """log of the negative binomial pmf with ``size`` and success ``prob``."""
-    a = np.asarray(a, dtype=float)
+def negbin_logpmf(a, size, rate, exposure) -> np.ndarray:
+    """log of the pmf of a Poisson count whose rate per exposure is gamma(size, rate)."""
+    a, exposure = np.asarray(a, dtype=float), np.asarray(exposure, dtype=float)
+    share = np.log(np.where(a > 0, exposure, 1.0)) - np.log(np.where(a > 0, rate + exposure, 1.0))
     return (lgamma(a + size) - lgamma(size) - lgamma(a + 1.0)
-            + size * np.log(prob) + a * np.log1p(-prob))
+            - size * np.log1p(exposure / rate) + a * share)
 
 
 def fisher_exact_two_sided(a: int, b: int, c: int, d: int, rel_tol: float = 1e-7) -> float:

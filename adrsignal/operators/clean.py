@@ -53,14 +53,17 @@ def clean_demo(demo: DataFrame, require_age: bool = True, scope: str = "all",
                       "event_dt", "occr_country", "quarter")
 
 
+def normalised_drug_rows(drug: DataFrame) -> DataFrame:
+    """All drug rows with normalised names, unknown ones included."""
+    return (drug.withColumn("drugname", normalize_text("drugname", "drug"))
+            .withColumn("prod_ai", F.lower(ustrip("prod_ai"))))
+
+
 def named_drug_rows(drug: DataFrame, roles=("PS",)) -> DataFrame:
     """Drug rows of the given roles with a normalised, known drug name."""
-    out = drug
     if roles is not None:
-        out = out.where(F.col("role_cod").isin(*roles))
-    return (out.withColumn("drugname", normalize_text("drugname", "drug"))
-            .where(is_known("drugname"))
-            .withColumn("prod_ai", F.lower(ustrip("prod_ai"))))
+        drug = drug.where(F.col("role_cod").isin(*roles))
+    return normalised_drug_rows(drug).where(is_known("drugname"))
 
 
 def clean_drug(drug: DataFrame) -> DataFrame:

@@ -61,6 +61,28 @@ def filter_terms_all(collected: DataFrame, terms) -> DataFrame:
     return collected.where(F.size(F.array_except(normalize_terms(wanted), pt)) == 0)
 
 
+def filter_by(clean_demo: DataFrame, clean_drug: DataFrame, clean_reac: DataFrame,
+              drug: str | None = None, min_age: float | None = None,
+              max_age: float | None = None, terms=None) -> DataFrame:
+    """Cleaned cases that meet every condition given; one left out restricts nothing."""
+    out = clean_demo
+    if min_age is not None:
+        out = out.where(F.col("age_years") >= float(min_age))
+    if max_age is not None:
+        out = out.where(F.col("age_years") <= float(max_age))
+    if drug is not None:
+        out = out.join(filter_drug(clean_drug, drug).select(*REPORT_KEY), REPORT_KEY, "left_semi")
+    for term in terms or []:
+        has_term = clean_reac.where(F.array_contains(normalize_terms([term]), F.col("pt")))
+        out = out.join(has_term.select(*REPORT_KEY), REPORT_KEY, "left_semi")
+    return out
+
+
+def with_outcomes(reports: DataFrame, clean_outc: DataFrame) -> DataFrame:
+    """Attach each report's outcome codes and labels; null where it has none."""
+    return reports.join(clean_outc.select(*REPORT_KEY, "outc_cod", "outc_label"), REPORT_KEY, "left")
+
+
 def eligible_reports(drug_rows: DataFrame, clean_demo: DataFrame,
                      min_age: float = 0, max_age: float = 100) -> DataFrame:
     """Drug rows of current case versions within the age bounds.

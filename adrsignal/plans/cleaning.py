@@ -82,12 +82,13 @@ def preprocess_all(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Clean all seven report tables, write them, and report rows in and out per table."""
     out_dir = out_dir or scratch_path(spark, "clean")
     t = load_tables(spark, tables_dir)
-    paths = write_bundle(cleaned_bundle(spark, tables_dir), out_dir)
+    bundle = cleaned_bundle(spark, tables_dir)
+    paths = write_bundle(bundle, out_dir)
     rows = []
     for name in REPORT_TABLES:
         rows_in = t.table(name).agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("table_name"), F.col("n").alias("rows_in"))
-        rows_out = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows_out")) \
+        rows_out = spark.read.schema(bundle[name].schema).parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows_out")) \
             .withColumn("table_name", F.lit(name))
         rows.append(rows_in.join(rows_out, "table_name"))
     out = rows[0]

@@ -32,6 +32,9 @@ SIGNAL_COLUMNS = ["pt", "a", "b", "c", "d", "ror", "ci_low_ror", "ci_high_ror",
                   "ebgm", "ci_low", "ci_high"]
 CELL_SCHEMA = "pt string, a bigint, b bigint, c bigint, d bigint"
 
+# Reaction terms used when a term filter is run without a list.
+DEFAULT_TERMS = ("Hepatic flarosis", "Acute prataopathy disorder")
+
 
 def _study(spark, tables_dir, **kw) -> Study:
     return Study(load_tables(spark, tables_dir), **kw)
@@ -53,6 +56,26 @@ def filter_age(spark: SparkSession, tables_dir: str, min_age: float = 0,
         "primaryid", "caseid", "age_years")
 
 
+def filter_by(spark: SparkSession, tables_dir: str, drug: str | None = DEFAULT_DRUG,
+              min_age: float | None = 18, max_age: float | None = 85,
+              terms=DEFAULT_TERMS[:1]) -> DataFrame:
+    """Current reports that meet every given condition: drug, age range, all terms."""
+    s = _study(spark, tables_dir)
+    return cohort.filter_by(s.clean_demo, s.clean_drug, s.clean_reac, drug=drug,
+                            min_age=min_age, max_age=max_age, terms=terms).select(
+        "primaryid", "caseid", "age_years", "sex")
+
+
+def filter_top_indications(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_DRUG,
+                           top_n: int = 10) -> DataFrame:
+    """The cohort's rows for its top indications, with the reports' outcomes."""
+    s = _study(spark, tables_dir, drug=drug, top_n=top_n)
+    kept = s.cohort.join(s.top_indications.select("indi_pt"), "indi_pt", "left_semi")
+    return cohort.with_outcomes(kept, clean.clean_outc(s.t.outc)).select(
+        "primaryid", "caseid", "drug_seq", "drugname", "age_years", "sex", "indi_pt",
+        "outc_cod", "outc_label")
+
+
 def filter_terms_any(spark: SparkSession, tables_dir: str, terms_list=None) -> DataFrame:
     t = load_tables(spark, tables_dir)
     wanted = terms_list if terms_list is not None else default_terms(spark, tables_dir)
@@ -65,10 +88,6 @@ def filter_terms_all(spark: SparkSession, tables_dir: str, terms_list=None) -> D
     return cohort.filter_terms_all(clean.collect_reactions(t.reac), wanted)
 
 
-# Reaction terms used when a term filter is run without a list.
-DEFAULT_TERMS = ("Hepatic flarosis", "Acute prataopathy disorder")
-
-
 def default_terms(spark, tables_dir):
     return list(DEFAULT_TERMS)
 
@@ -368,15 +387,15 @@ def role_sensitivity(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_D
 
     primary_suspect: the cleaned primary-suspect cohort against every other
     cleaned primary-suspect report.  any_role: reports naming the drug in
-    any role (current, age-eligible) against every other report with a
-    known drug name in any role.
+    any role (current, age-eligible), also by ingredient where the name is
+    unknown, against every other report with a known drug name in any role.
     """
     t = load_tables(spark, tables_dir)
     s = Study(t, drug=drug, min_age=min_age, max_age=max_age, comparator="all")
     ps_exposed = s.reports.select(F.lit("primary_suspect").alias("definition"), "primaryid")
     ps_comp = s.comparator.select(F.lit("primary_suspect").alias("definition"), "primaryid")
     any_rows = clean.named_drug_rows(t.drug, roles=None)
-    any_match = (any_rows.where(cohort.drug_match(drug)).select("primaryid", "caseid")
+    any_match = (clean.normalised_drug_rows(t.drug).where(cohort.drug_match(drug)).select("primaryid", "caseid")
                  .distinct())
     any_exposed = (cohort.eligible_reports(any_match, s.clean_demo, min_age, max_age)
                    .select(F.lit("any_role").alias("definition"), "primaryid").distinct())
