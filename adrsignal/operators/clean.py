@@ -66,21 +66,22 @@ def named_drug_rows(drug: DataFrame, roles=("PS",)) -> DataFrame:
     return normalised_drug_rows(drug).where(is_known("drugname"))
 
 
-def clean_drug(drug: DataFrame) -> DataFrame:
+def clean_drug(drug: DataFrame, extra=()) -> DataFrame:
     """One primary-suspect drug per report with a normalised, known name.
 
     Per report the surviving row with the lowest ``drug_seq`` is kept;
-    superseded versions are not removed here.
+    superseded versions are not removed here.  ``extra`` names further
+    columns of the kept row.
     """
     w = Window.partitionBy("primaryid").orderBy(
         F.asc_nulls_last("drug_seq"), "drugname", F.asc_nulls_last("prod_ai"),
         F.asc_nulls_last("caseid"), F.desc("quarter"), F.asc_nulls_last("dechal"),
-        F.asc_nulls_last("rechal"))
+        F.asc_nulls_last("rechal"), *extra)
     return (named_drug_rows(drug)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .select("primaryid", "caseid", "drug_seq", "drugname", "prod_ai",
-                    "dechal", "rechal", "quarter"))
+                    "dechal", "rechal", "quarter", *extra))
 
 
 def clean_reac(reac: DataFrame) -> DataFrame:
@@ -179,14 +180,21 @@ def case_view(drug: DataFrame, demo: DataFrame, reac: DataFrame, outc: DataFrame
     Children are collapsed to one row per report before the left joins, so
     the row count equals the cleaned drug table's.
     """
-    base = clean_drug(drug).select(*REPORT_KEY, "drugname")
-    dem = clean_demo(demo).select(*REPORT_KEY, "age_years", "sex")
-    out_ = clean_outc(outc).select(*REPORT_KEY, "outc_cod", "outc_label")
+    return case_view_of({"drug": clean_drug(drug), "demo": clean_demo(demo),
+                         "reac": clean_reac(reac), "outc": clean_outc(outc), "rpsr": rpsr,
+                         "ther": ther})
+
+
+def case_view_of(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The case view from tables that are clean already."""
+    base = cleaned["drug"].select(*REPORT_KEY, "drugname")
+    dem = cleaned["demo"].select(*REPORT_KEY, "age_years", "sex")
+    out_ = cleaned["outc"].select(*REPORT_KEY, "outc_cod", "outc_label")
     return (base.join(dem, REPORT_KEY, "left")
-            .join(collect_reactions(reac), REPORT_KEY, "left")
+            .join(collect_sorted(cleaned["reac"], "pt"), REPORT_KEY, "left")
             .join(out_, REPORT_KEY, "left")
-            .join(collect_sources(rpsr), REPORT_KEY, "left")
-            .join(collect_therapy(ther), REPORT_KEY, "left")
+            .join(collect_sources(cleaned["rpsr"]), REPORT_KEY, "left")
+            .join(collect_therapy(cleaned["ther"]), REPORT_KEY, "left")
             .select(*REPORT_KEY, "drugname", "age_years", "sex", "pt", "outc_cod",
                     "outc_label", "rpsr_cod", "therapy"))
 

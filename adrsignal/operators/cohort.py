@@ -7,7 +7,7 @@ cohort's top indications, at most ``top_n`` rows by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrsignal.functions.text import normalize_terms
@@ -127,7 +127,6 @@ def top_indications(cohort: DataFrame, top_n: int = 10,
               .groupBy("indi_pt").agg(F.count(F.lit(1)).alias("rows")))
     top = counts.orderBy(F.desc("rows"), F.asc("indi_pt")).limit(int(top_n))
     # ``top`` holds at most top_n rows, so ranking them in one task is bounded.
-    from pyspark.sql import Window
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("indi_pt"))))
     if placeholder is not None:
@@ -171,3 +170,33 @@ def cohort_events(clean_reac: DataFrame, cohort: DataFrame) -> DataFrame:
     """Cleaned reaction rows of the cohort's reports; repeats within a report stay."""
     return (clean_reac.join(cohort.select("primaryid").distinct(), "primaryid", "left_semi")
             .select("primaryid", "caseid", "pt"))
+
+
+def arms_by_drug(clean_drug: DataFrame, clean_demo: DataFrame, clean_indi: DataFrame, drugs,
+                 min_age: float = 0, max_age: float = 100,
+                 top_n: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Exposed and indication-matched comparator reports (drug, primaryid) of several drugs.
+
+    Each drug's arms are those of ``drug_cohort`` and ``comparator_indication``,
+    with the drug as one more key, so any number of drugs needs one plan.
+    """
+    named = F.array_compact(F.array(*[F.when(drug_match(d), F.lit(d)) for d in drugs]))
+    matched = clean_drug.select("*", F.explode(named).alias("drug"))
+    indi = clean_indi.select(*REPORT_KEY, "drug_seq", "indi_pt")
+    exposed = eligible_reports(matched, clean_demo, min_age, max_age).select(
+        "drug", *REPORT_KEY, "drug_seq")
+    counts = (exposed.join(indi, REPORT_KEY + ["drug_seq"])
+              .where(F.col("indi_pt").isNotNull())
+              .select("drug", *REPORT_KEY, "indi_pt").distinct()
+              .groupBy("drug", "indi_pt").agg(F.count(F.lit(1)).alias("rows")))
+    best_first = Window.partitionBy("drug").orderBy(F.desc("rows"), F.asc("indi_pt"))
+    top = (counts.withColumn("rank", F.row_number().over(best_first))
+           .where((F.col("rank") <= top_n) & (F.col("indi_pt") != UNKNOWN_INDICATION))
+           .select("drug", "indi_pt"))
+    exposed = exposed.select("drug", "primaryid").distinct()
+    # ``top`` has at most top_n rows for each drug asked for.
+    comparator = (clean_drug.select(*REPORT_KEY, "drug_seq")
+                  .join(indi.join(F.broadcast(top), "indi_pt"), REPORT_KEY + ["drug_seq"])
+                  .select("drug", "primaryid").distinct()
+                  .join(exposed, ["drug", "primaryid"], "left_anti"))
+    return exposed, comparator

@@ -3,11 +3,9 @@
 Raw names are stripped of doses and forms, each distinct stripped name is
 resolved once, and the answer is joined back to every raw spelling.
 
-Candidate search is exact: every vocabulary row may be a candidate.  A
-dictionary-sized vocabulary is broadcast and query names are scored in
-place; a larger one is matched block by block (query buckets by
-vocabulary chunks, one cogrouped task each).  Inside a task an exact upper
-bound on the similarity (the longest
+Candidate search is exact: every vocabulary row may be a candidate.  Names are
+matched block by block (query buckets by vocabulary chunks, one cogrouped
+task each).  Inside a task an exact upper bound on the similarity (the longest
 common subsequence, computed for all candidates at once) skips candidates
 that cannot enter the top k, so exact ratios are computed only for the few
 that can.  The per-chunk winners are then ranked again.
@@ -32,8 +30,12 @@ TOP_K = 15
 # query names against at most this many vocabulary rows.
 QUERY_BUCKET_ROWS = 2_000
 VOCAB_CHUNK_ROWS = 50_000
-# Query names longer than this (narrative text) are spread separately.
+# Query names longer than this (narrative text) are spread separately; one
+# costs about as much as so many short ones.
 LONG_NAME = 64
+LONG_NAME_COST = 100
+# Part of a stored map's key: raise it when the stripping or matching rules change.
+RULES_VERSION = 2
 
 CANDIDATE_COLUMNS = ["query_name", "candidate_name", "rxcui", "source", "suppress", "ratio"]
 CANDIDATE_SCHEMA = ("query_name string, candidate_name string, rxcui string, source string, "
@@ -116,15 +118,6 @@ def _top_k_in_block(k: int):
     return block
 
 
-def _top_k_against(vocab_handle, k: int):
-    """mapInPandas function: exact top k against the whole broadcast vocabulary."""
-    def run(batches):
-        index = _VocabularyIndex(vocab_handle.value)
-        for batch in batches:
-            yield index.top_k(batch["query_name"].tolist(), k)
-    return run
-
-
 def name_candidates(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K,
                     query_bucket_rows: int = QUERY_BUCKET_ROWS,
                     vocab_chunk_rows: int = VOCAB_CHUNK_ROWS) -> DataFrame:
@@ -133,44 +126,52 @@ def name_candidates(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K,
     Ties go to candidate name, then rxcui, ascending.  Every vocabulary row
     is scored against every query name (no blocking can lose a match).
 
-    A vocabulary of at most ``vocab_chunk_rows`` rows (counted first) is
-    broadcast once and query names, spread round-robin over evenly sized
-    partitions, are scored against all of it in place.  A larger vocabulary
-    is cut into chunks by hash and query names into buckets; every (bucket,
-    chunk) block is one cogrouped task of bounded size, and the per-chunk
-    winners of a query are ranked again.
+    The vocabulary is cut into chunks by hash and query names into buckets;
+    every (bucket, chunk) block is one cogrouped group of bounded size, and the
+    per-chunk winners of a query are ranked again.  Long names cost far more to
+    score, so they have buckets of their own with fewer names.
     """
     spark = queries.sparkSession
     vocab = vocabulary.select(F.lower("name").alias("candidate_name"), "rxcui", "source",
                               "suppress")
-    n_v = vocab.count()
-    n_q = queries.count()
+    is_long = F.length("query_name") > LONG_NAME
+    sizes = queries.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_long).alias("long")).first()
     cores = spark.sparkContext.defaultParallelism
-    parts = max(1, min(max(n_q, 1), max(math.ceil(n_q / query_bucket_rows), 2 * cores)))
-    cols = ["query_name", "rank", "candidate_name", "rxcui", "source", "suppress", "ratio"]
-    if n_v <= vocab_chunk_rows:
-        handle = spark.sparkContext.broadcast(vocab.toPandas())
-        # Long names cost far more to score: they are spread on their own,
-        # in finer pieces, and come first so their tasks start first.
-        is_long = F.length("query_name") > LONG_NAME
-        long_names = queries.where(is_long).select("query_name").repartition(2 * parts)
-        short_names = queries.where(~is_long).select("query_name").repartition(parts)
-        return (long_names.unionByName(short_names)
-                .mapInPandas(_top_k_against(handle, k), CANDIDATE_SCHEMA + ", rank int")
-                .select(*cols))
-    m = max(1, math.ceil(n_q / query_bucket_rows))
-    n = math.ceil(n_v / vocab_chunk_rows)
-    q_blocks = (queries.withColumn("_m", F.pmod(F.xxhash64("query_name"), F.lit(m)))
-                .withColumn("_n", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))))
-    v_blocks = (vocab.withColumn("_n", F.pmod(F.xxhash64("candidate_name", "rxcui"), F.lit(n)))
-                .withColumn("_m", F.explode(F.sequence(F.lit(0), F.lit(m - 1)))))
-    best = (q_blocks.groupBy("_m", "_n").cogroup(v_blocks.groupBy("_m", "_n"))
+    chunks = max(1, math.ceil(vocab.count() / vocab_chunk_rows))
+    short_buckets = max(2 * cores, math.ceil(sizes["n"] / query_bucket_rows))
+    long_buckets = max(4 * cores, math.ceil(sizes["long"] * LONG_NAME_COST / query_bucket_rows))
+    buckets = short_buckets + long_buckets
+    name_hash = F.xxhash64("query_name")
+    bucket = F.when(is_long, short_buckets + F.pmod(name_hash, F.lit(long_buckets))).otherwise(
+        F.pmod(name_hash, F.lit(short_buckets)))
+    q_blocks = (queries.select("query_name", bucket.alias("_m"))
+                .withColumn("_n", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
+    v_blocks = (vocab.withColumn("_n", F.pmod(F.xxhash64("candidate_name", "rxcui"), F.lit(chunks)).cast("int"))
+                .withColumn("_m", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))))
+    # A stated number of partitions keeps the small but costly blocks apart.
+    parts = 2 * buckets * chunks
+    best = (q_blocks.repartition(parts, "_m", "_n").groupBy("_m", "_n")
+            .cogroup(v_blocks.repartition(parts, "_m", "_n").groupBy("_m", "_n"))
             .applyInPandas(_top_k_in_block(k), CANDIDATE_SCHEMA + ", rank int")
             .drop("rank"))
     w = Window.partitionBy("query_name").orderBy(F.desc("ratio"), F.asc("candidate_name"),
                                                  F.asc("rxcui"))
-    return (best.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k).select(*cols))
+    return (best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("query_name", "rank", "candidate_name", "rxcui", "source", "suppress", "ratio"))
+
+
+def verbatim_matches(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Answers of ``best_name_match`` for names that stand in the vocabulary as live entries.
+
+    Equal names are the most similar ones, so no search can find better.
+    """
+    vocab = vocabulary.select(F.lower("name").alias("candidate_name"), "rxcui", "source",
+                              "suppress")
+    w = Window.partitionBy("candidate_name").orderBy(F.asc_nulls_first("rxcui"))
+    ranked = (vocab.withColumn("rank", F.row_number().over(w).cast("int"))
+              .where(F.col("rank") <= k))
+    found = queries.join(ranked, F.col("query_name") == F.col("candidate_name"))
+    return best_name_match(found).where(F.col("rxnorm_name").isNotNull())
 
 
 def best_name_match(candidates: DataFrame) -> DataFrame:
@@ -266,7 +267,7 @@ def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> D
     """The drug-name map of ``drug``'s raw names, kept and grown under ``store_dir``.
 
     The map of one vocabulary lives in its own folder (keyed by the
-    vocabulary's fingerprint) as committed batches.  Only raw names not yet
+    vocabulary's fingerprint and the version of the rules) as committed batches.  Only raw names not yet
     in it are looked at; of those, stripped names already answered reuse
     that answer and the rest go through the exact candidate search once.
     The new rows are appended as one more batch, so newly arrived quarters
@@ -275,7 +276,7 @@ def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> D
     Two jobs growing the map at once may both add a name; reading keeps one.
     """
     spark = drug.sparkSession
-    base = os.path.join(store_dir, f"vocabulary-{vocabulary_fingerprint(vocabulary)}")
+    base = os.path.join(store_dir, f"vocabulary-{vocabulary_fingerprint(vocabulary)}-rules-{RULES_VERSION}")
     raw = distinct_names(drug).select("drugname")
     known = _stored_batches(spark, base)
     new_raw = raw if known is None else raw.join(known.select("drugname"), "drugname",
@@ -291,7 +292,9 @@ def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> D
             to_resolve = to_resolve.join(
                 answers.select(F.col("rxnorm_input").alias("query_name")), "query_name",
                 "left_anti")
-        resolved = best_name_match(name_candidates(to_resolve, vocabulary))
+        verbatim = verbatim_matches(to_resolve, vocabulary)
+        to_search = to_resolve.join(verbatim, F.col("query_name") == F.col("rxnorm_input"), "left_anti")
+        resolved = verbatim.unionByName(best_name_match(name_candidates(to_search, vocabulary)))
         if answers is not None:
             resolved = resolved.unionByName(answers)
         batch = os.path.join(base, f"batch-{uuid.uuid4().hex[:12]}")

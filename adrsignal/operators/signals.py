@@ -2,10 +2,10 @@
 
 Closed-form measures stay in the JVM.  Fisher's test and the shrinker's
 posterior run as Arrow-batched pandas UDFs.  The prior fit works on the
-table of distinct ``(a, e)`` pairs with their multiplicities; the driver
-holds only the five parameters and, when that table is small enough
-(checked by counting it first), the table itself.  Larger tables are
-evaluated on executors, one pass per gradient and per line search.
+table of distinct ``(a, e)`` pairs with their multiplicities.  The terms of
+one drug are bounded by the term dictionary and fitted on the driver.  The
+pairs of all drugs are not, so executors evaluate them, one pass per
+gradient and per line search.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from adrsignal.functions.stat_udfs import (chi_squared_p, ebgm_columns,
 
 log = logging.getLogger(__name__)
 
-# Distinct (a, e) pairs above which the likelihood is evaluated on executors.
-LOCAL_FIT_MAX_ROWS = 200_000
-
 
 def with_ror(df: DataFrame, prefix_cells=("a", "b", "c", "d")) -> DataFrame:
     return df.withColumns(measures.ror(*prefix_cells))
@@ -69,17 +66,14 @@ def bh_adjust(df: DataFrame, p: str = "p_val_fisher", keys=(), order: str = "pt"
     minimum is a window from the largest rank down.  Each group is one
     drug's terms, so a window partition is bounded by the term vocabulary.
     """
-    keys = list(keys)
-    has_p = df.where(F.col(p).isNotNull())
-    no_p = df.where(F.col(p).isNull()).withColumn(out, F.lit(None).cast("double"))
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    ranked = (has_p.withColumn("_j", F.row_number().over(part.orderBy(F.col(p), F.col(order))))
-              .withColumn("_m", F.count(F.lit(1)).over(part)))
+    part = Window.partitionBy(*keys)
+    ranked = (df.withColumn("_j", F.row_number().over(part.orderBy(F.asc_nulls_last(p), order)))
+              .withColumn("_m", F.count(p).over(part)))
+    # Rows without p rank last, and the running minimum skips their nulls.
     running = part.orderBy(F.desc("_j")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    adjusted = (ranked.withColumn(out, F.least(
-        F.lit(1.0), F.min(F.col("_m") * F.col(p) / F.col("_j")).over(running)))
-        .drop("_j", "_m"))
-    return adjusted.unionByName(no_p)
+    least = F.min(F.col("_m") * F.col(p) / F.col("_j")).over(running)
+    return (ranked.withColumn(out, F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), least)))
+            .drop("_j", "_m"))
 
 
 def with_ebgm(df: DataFrame, theta, alpha: float | None = 0.05) -> DataFrame:
@@ -140,10 +134,11 @@ def _distributed_evaluator(pairs: DataFrame, min_count: int):
 
 
 def fit_prior(cells: DataFrame, theta0=shrinkage.DEFAULT_THETA, min_count: int = 0,
-              local_max_rows: int = LOCAL_FIT_MAX_ROWS):
+              all_drugs: bool = False):
     """Maximum-likelihood prior for the rows' (a, e); None when there are no rows.
 
-    Returns (theta, nll, n_terms).
+    ``all_drugs`` tells that the rows are not those of a single drug, so that
+    they stay on executors.  Returns (theta, nll, n_terms).
     """
     pairs = _weighted_pairs(cells).persist()
     try:
@@ -151,7 +146,7 @@ def fit_prior(cells: DataFrame, theta0=shrinkage.DEFAULT_THETA, min_count: int =
         if not stats["k"]:
             return None
         n_terms = int(stats["n"])
-        if stats["k"] <= local_max_rows:
+        if not all_drugs:
             pdf = pairs.toPandas()
             a, e, w = pdf["a"].to_numpy(), pdf["e"].to_numpy(), pdf["w"].to_numpy()
 

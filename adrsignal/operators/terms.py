@@ -86,3 +86,27 @@ def term_set_cohort(clean_reac: DataFrame, term_sets: DataFrame) -> DataFrame:
             .where(F.col("pt").isNotNull()).distinct())
     return (clean_reac.select("primaryid", "caseid", "pt").join(sets, "pt")
             .select("set_name", "primaryid", "caseid").distinct())
+
+
+def changed_classes(old: DataFrame, new: DataFrame, latest: DataFrame,
+                    clean_reac: DataFrame) -> DataFrame:
+    """Organ classes that terms lose or gain between two hierarchies, with the cases affected.
+
+    One row per (term, class) that only one side has; a moved term thus has
+    two.  ``latest`` holds the current report of each case.
+    """
+    def pairs(hierarchy: DataFrame, change: str) -> DataFrame:
+        return (hierarchy.where(F.col("primary_soc_fg") == "Y")
+                .select(normalize_text("pt_name", "term").alias("pt"), "soc_name")
+                .dropna().distinct().withColumn("change", F.lit(change)))
+
+    both = pairs(old, "removed").unionByName(pairs(new, "added"))
+    changed = both.groupBy("pt", "soc_name").agg(
+        F.count(F.lit(1)).alias("sides"), F.min("change").alias("change")).where("sides = 1")
+    # Cases are counted for changed terms alone, which the dictionary bounds.
+    cases = (clean_reac.join(F.broadcast(changed.select("pt").distinct()), "pt", "left_semi")
+             .select("primaryid", "caseid", "pt").distinct()
+             .join(latest.select("primaryid", "caseid"), ["primaryid", "caseid"])
+             .groupBy("pt").agg(F.count(F.lit(1)).alias("cases")))
+    return changed.join(cases, "pt", "left").select(
+        "pt", "soc_name", "change", F.coalesce("cases", F.lit(0)).alias("cases"))

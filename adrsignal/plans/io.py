@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adrsignal.operators import clean
 from adrsignal.plans import cleaning, signals
-from adrsignal.session import scratch_path
+from adrsignal.session import scratch_path, work_dir
 from adrsignal.sources import extracts, quarters, store
 from adrsignal.sources.sinks import write_csv
 from adrsignal.tables import REPORT_TABLES, load_tables
@@ -25,6 +25,12 @@ def ingest_quarter_extracts(spark: SparkSession, tables_dir: str,
     return extracts.ingest(lines, out_dir)
 
 
+def ingest_all_kinds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the new outcome, therapy, indication and source lines as typed tables; return their rows."""
+    lines = load_tables(spark, tables_dir).table("detail_lines")
+    return extracts.ingest_details(lines, out_dir or scratch_path(spark, "ingest_details"))
+
+
 def _parsed(spark, tables_dir, kind):
     lines = load_tables(spark, tables_dir).extract_lines
     return extracts.parse_kind(extracts.classified_lines(lines), kind)
@@ -80,6 +86,17 @@ def materialize_clean(spark: SparkSession, tables_dir: str, store_root: str | No
     return store.materialize_clean(spark, bundle, store_root, wanted)
 
 
+def load_clean(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+               first: str = "2024Q1", last: str = "2024Q4") -> DataFrame:
+    """Case view of a quarter range from its stored clean tables, stored first if need be."""
+    wanted = quarters.resolve_quarters(first, last)
+    t = load_tables(spark, tables_dir)
+    sources = {n: t.table(n).where(F.col("quarter").isin(*wanted)) for n in REPORT_TABLES}
+    bundle = cleaning.cleaned_bundle(spark, tables_dir, wanted)
+    root = store_root or os.path.join(work_dir(spark), "clean_bundles")
+    return clean.case_view_of(store.stored_bundle(spark, root, wanted, sources, bundle))
+
+
 def write_signal_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the case view and both signal tables as header-bearing text; count rows written."""
     out_dir = out_dir or scratch_path(spark, "handoff")

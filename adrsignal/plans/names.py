@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrsignal.operators import clean, names
+from adrsignal.operators import clean, cohort, names
+from adrsignal.plans.study import DEFAULT_DRUG
 from adrsignal.session import scratch_path, work_dir
 from adrsignal.sources.sinks import write_csv
 from adrsignal.tables import load_tables
@@ -61,6 +62,18 @@ def map_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         "primaryid", "drugname", "best_match_name", "rxnorm_name")
 
 
+def resolved_drug_search(spark: SparkSession, tables_dir: str,
+                         drug: str = DEFAULT_DRUG) -> DataFrame:
+    """Reports that name the drug as written, as ingredient or under a resolved name."""
+    rows = clean.clean_drug(load_tables(spark, tables_dir).drug.withColumn("raw_name", F.col("drugname")),
+                            extra=["raw_name"])
+    resolved = _mapping(spark, tables_dir).select(
+        F.col("drugname").alias("raw_name"), "best_match_name", "rxnorm_name")
+    columns = ["drugname", "prod_ai", "best_match_name", "rxnorm_name"]
+    return (rows.join(resolved, "raw_name", "left").where(cohort.drug_match(drug, columns))
+            .select("primaryid", "caseid", "drug_seq", *columns))
+
+
 def mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.mapping_coverage(_mapping(spark, tables_dir))
 

@@ -23,7 +23,7 @@ from adrsignal.operators import clean, cohort, contingency, signals, terms
 from adrsignal.plans.study import DEFAULT_DRUG, Study
 from adrsignal.session import scratch_path
 from adrsignal.sources.sinks import write_csv
-from adrsignal.tables import load_tables
+from adrsignal.tables import ReportTables, load_tables
 
 log = logging.getLogger(__name__)
 
@@ -334,8 +334,9 @@ def _soc_cells(s: Study, hierarchy: DataFrame, rollup: str = "recount") -> DataF
                                      ["drug"]).drop("drug")
     if rollup != "recount":
         raise ValueError("rollup must be 'recount' or 'sum_cells'")
-    events = s.clean_reac.select("primaryid", "pt").join(freq_terms, "pt") \
-        .select("primaryid", "soc_name")
+    # At most the dictionary's terms with their classes, however many reports there are.
+    events = (s.clean_reac.select("primaryid", "pt").join(F.broadcast(freq_terms), "pt")
+              .select("primaryid", "soc_name"))
     cells = contingency.contingency(s.keyed(s.reports), s.keyed(s.comparator), events,
                                     keys=["drug"], term="soc_name", zero_cells="keep")
     return cells.drop("drug")
@@ -413,18 +414,31 @@ def role_sensitivity(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_D
 def compare_drugs(spark: SparkSession, tables_dir: str, drugs=("zorvelin", "tambrexa"),
                   min_a: int = 3) -> DataFrame:
     """Each drug's frequent-term profile side by side (each equals a single-drug run)."""
-    t = load_tables(spark, tables_dir)
-    parts = []
-    for d in drugs:
-        s = Study(t, drug=d, min_a=min_a)
-        parts.append(s.frequent.withColumn("drug", F.lit(d)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = signals.with_ic(signals.with_ror(out))
+    s = _study(spark, tables_dir)
+    exposed, comparator = cohort.arms_by_drug(s.clean_drug, s.clean_demo, s.clean_indi, drugs)
+    cells = contingency.contingency(exposed, comparator, s.clean_reac, keys=["drug"])
+    out = signals.with_ic(signals.with_ror(cells.where(F.col("a") >= min_a)))
     return out.select("drug", "pt", "a", "c", "ror", "ic")
 
 
+def signal_update(tables: ReportTables, arrived: DataFrame, drug: str = DEFAULT_DRUG) -> DataFrame:
+    """Each frequent term's cells and ROR before and after the rows of new quarterly files.
+
+    ``arrived`` has the rows of the new files as ``scan_quarter`` gives them.
+    Cohort and comparator are drawn anew from the extended tables.
+    """
+    extended = {}
+    for name in ("demo", "drug", "reac", "indi"):
+        old = tables.table(name)
+        extended[name] = old.unionByName(arrived.where(F.col("table_name") == name).select(*old.columns))
+    sides = []
+    for side, source in (("before", tables), ("after", tables.with_tables(**extended))):
+        scored = signals.with_ror(Study(source, drug=drug).frequent)
+        sides.append(scored.select("pt", *[F.col(c).alias(f"{c}_{side}")
+                                           for c in ("a", "b", "c", "d", "ror", "ci_low_ror")]))
+    return sides[0].join(sides[1], "pt", "full")
+
+
 def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
                      fit: bool = True) -> DataFrame:
     """Every observed (drug, term) pair scored against all other reports.
@@ -459,7 +473,7 @@ def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
     scored = signals.bh_adjust(signals.with_fisher(scored), keys=["drugname"])
     theta = shrinkage.DEFAULT_THETA
     if fit:
-        fitted = signals.fit_prior(cells, min_count=min_a)
+        fitted = signals.fit_prior(cells, min_count=min_a, all_drugs=True)
         if fitted is not None:
             theta = fitted[0]
     scored = signals.with_ebgm(scored, theta, alpha=None)

@@ -1,13 +1,12 @@
 """Latest report version per case, maintained from a stream of arriving versions.
 
-The stream is a file source over the demographics table.  A streaming
-aggregation keeps, per case, the maximum of the ordering struct
-``(has_date, parsed date, primaryid, ...)`` in the state store, so a late
-version with an older date never replaces the stored one.  Each
-micro-batch's updated rows go to their own batch folder (overwritten on
-replay), which makes a restart from the checkpoint neither lose nor
-double any update; the current table is the maximum per case over the
-update log.
+The stream is a file source over the demographics table.  Each micro-batch
+is reduced to one row per case, the maximum of the ordering struct
+``(has_date, parsed date, primaryid, ...)``, and written to its own batch
+folder (overwritten on replay), so a restart from the checkpoint neither
+loses nor doubles any update.  The current table is the maximum per case
+over these updates: a late version with an older date never wins, and no
+case has to stay in streaming state.
 """
 
 from __future__ import annotations
@@ -30,9 +29,9 @@ def _order_struct() -> "F.Column":
                     F.col("fda_dt"))
 
 
-def latest_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the best version per case so far."""
-    return stream.groupBy("caseid").agg(F.max(_order_struct()).alias("best"))
+def latest_updates(batch: DataFrame) -> DataFrame:
+    """The best version per case among the versions that arrived together."""
+    return batch.groupBy("caseid").agg(F.max(_order_struct()).alias("best"))
 
 
 def current_table(spark: SparkSession, updates_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def run_latest_case_stream(spark: SparkSession, source_path: str, state_dir: str,
-                           max_files_per_trigger: int = 1, timeout_s: float | None = None) -> str:
+                           max_files_per_trigger: int = 1000, timeout_s: float | None = None) -> str:
     """Process every available file of ``source_path`` and return the update-log folder.
 
     Uses ``availableNow`` so the query stops when the source is drained;
@@ -70,10 +69,10 @@ def run_latest_case_stream(spark: SparkSession, source_path: str, state_dir: str
     updates_dir = os.path.join(state_dir, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
+        (latest_updates(batch).write.mode("overwrite")
          .parquet(os.path.join(updates_dir, f"batch={batch_id}")))
 
-    query = (latest_updates(stream).writeStream.outputMode("update")
+    query = (stream.writeStream
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)

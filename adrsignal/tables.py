@@ -25,6 +25,7 @@ TABLE_FILES = {
     "indi": "ae_indi",
     "rpsr": "ae_rpsr",
     "extract_lines": "quarter_extract_lines",
+    "detail_lines": "quarter_detail_lines",
     "hierarchy": "meddra_hierarchy",
     "llt": "meddra_llt",
     "vocabulary": "drug_vocabulary",
@@ -32,17 +33,21 @@ TABLE_FILES = {
 }
 
 
-def table_path(base: str, name: str) -> str:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark resolves it to."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def table_path(spark: SparkSession, base: str, name: str) -> str:
     """Path of a stored table: ``<base>/<name>.parquet`` or ``<base>/<name>``."""
     stored = TABLE_FILES.get(name, name)
     candidate = os.path.join(base, stored + ".parquet")
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return os.path.join(base, stored)
+    return candidate if exists(spark, candidate) else os.path.join(base, stored)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.parquet(table_path(spark, base, name))
 
 
 @dataclass(frozen=True)
@@ -109,6 +114,10 @@ class ReportTables:
     def table(self, name: str) -> DataFrame:
         return self._get(name)
 
+    def with_tables(self, **replaced: DataFrame) -> ReportTables:
+        """The same tables with the named ones replaced."""
+        return ReportTables(self.spark, self.base, self._cache | replaced)
+
 
 def load_tables(spark: SparkSession, base: str) -> ReportTables:
     """Handles on every table stored under ``base``; nothing is read yet."""
