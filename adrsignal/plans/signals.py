@@ -427,6 +427,8 @@ def signal_update(tables: ReportTables, arrived: DataFrame, drug: str = DEFAULT_
     ``arrived`` has the rows of the new files as ``scan_quarter`` gives them.
     Cohort and comparator are drawn anew from the extended tables.
     """
+    spark = arrived.sparkSession
+    arrived = _persist_table(spark, arrived, scratch_path(spark, "arrived"))  # read many times below
     extended = {}
     for name in ("demo", "drug", "reac", "indi"):
         old = tables.table(name)
