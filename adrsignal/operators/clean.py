@@ -7,7 +7,7 @@ or report id, which are never hot: a case has a handful of versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrsignal.functions.codes import outcome_labels, source_label
@@ -17,6 +17,18 @@ from adrsignal.functions.text import is_known, normalize_text, ustrip
 REPORT_KEY = ["primaryid", "caseid"]
 
 
+def version_order() -> list[Column]:
+    """Best version of a case first."""
+    return [parse_date("fda_dt").desc_nulls_last(), F.desc("primaryid"), F.desc("quarter")]
+
+
+def drug_order(extra=()) -> list:
+    """Best drug row of a report first."""
+    return [F.asc_nulls_last("drug_seq"), "drugname", F.asc_nulls_last("prod_ai"),
+            F.asc_nulls_last("caseid"), F.desc("quarter"), F.asc_nulls_last("dechal"),
+            F.asc_nulls_last("rechal"), *extra]
+
+
 def latest_case(demo: DataFrame, scope: str = "all") -> DataFrame:
     """One row per case: the greatest parsed FDA date, then the greatest report id.
 
@@ -30,12 +42,8 @@ def latest_case(demo: DataFrame, scope: str = "all") -> DataFrame:
         part = ["quarter", "caseid"]
     else:
         raise ValueError("scope must be 'all' or 'quarter'")
-    w = Window.partitionBy(*part).orderBy(
-        F.desc_nulls_last("_fda_date"), F.desc("primaryid"), F.desc("quarter"))
-    return (demo.withColumn("_fda_date", parse_date("fda_dt"))
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .drop("_rn", "_fda_date"))
+    w = Window.partitionBy(*part).orderBy(*version_order())
+    return demo.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def clean_demo(demo: DataFrame, require_age: bool = True, scope: str = "all",
@@ -73,10 +81,7 @@ def clean_drug(drug: DataFrame, extra=()) -> DataFrame:
     superseded versions are not removed here.  ``extra`` names further
     columns of the kept row.
     """
-    w = Window.partitionBy("primaryid").orderBy(
-        F.asc_nulls_last("drug_seq"), "drugname", F.asc_nulls_last("prod_ai"),
-        F.asc_nulls_last("caseid"), F.desc("quarter"), F.asc_nulls_last("dechal"),
-        F.asc_nulls_last("rechal"), *extra)
+    w = Window.partitionBy("primaryid").orderBy(*drug_order(extra))
     return (named_drug_rows(drug)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adrsignal.plans import sql_fragments as _q
 from adrsignal.functions import shrinkage
 from adrsignal.functions.text import normalize_terms, normalize_text
-from adrsignal.operators import clean, cohort, contingency, signals, terms
+from adrsignal.operators import clean, cohort, contingency, signals, terms, timeline
 from adrsignal.plans.study import DEFAULT_DRUG, Study
 from adrsignal.session import scratch_path
 from adrsignal.sources.sinks import write_csv
@@ -441,6 +441,17 @@ def signal_update(tables: ReportTables, arrived: DataFrame, drug: str = DEFAULT_
     return sides[0].join(sides[1], "pt", "full")
 
 
+def signal_timeline(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_DRUG,
+                    min_a: int = 3) -> DataFrame:
+    """Each frequent term's cells and ROR as they stood at the end of every quarter."""
+    t = load_tables(spark, tables_dir)
+    # One value per quarter of the calendar.
+    quarters = sorted(r["quarter"] for r in t.demo.select("quarter").distinct().collect())
+    cells = timeline.cells_by_quarter(t.demo, t.drug, t.reac, t.indi, quarters, drug)
+    return signals.with_ror(cells.where((F.col("a") >= min_a) & (F.col("c") > 0))).select(
+        "quarter", "pt", "a", "b", "c", "d", "ror", "ci_low_ror", "ci_high_ror")
+
+
 def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
                      fit: bool = True) -> DataFrame:
     """Every observed (drug, term) pair scored against all other reports.
