@@ -99,7 +99,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
     small_text_batches(docs.sparkSession)
     labels = labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     texts = docs.select("doc_id", "text")
-    bad, good = feature_counts(texts.join(labels, "doc_id").select("text", "label"))
+    # Labels grow with the corpus, so they are not sent to every task; hashing them spares sorting the texts.
+    bad, good = feature_counts(texts.join(labels.hint("shuffle_hash"), "doc_id").select("text", "label"))
     share = lambda counts: (counts + 1) / (counts.sum() + FEATURES)
     ratio = np.log(share(good) / share(bad))
     # Features that no labelled text has say nothing.
@@ -109,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "features": [features(t).tobytes() for t in batch["text"]]})
     picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = (texts.join(picked, "doc_id").orderBy("doc_id").select("label", "text")
+    rows = (texts.join(F.broadcast(picked), "doc_id").orderBy("doc_id").select("label", "text")
             .mapInPandas(numbered, "label int, features binary").toPandas())
     classes = set(rows["label"])
     if len(classes) < 2:
