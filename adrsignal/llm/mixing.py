@@ -110,7 +110,7 @@ def whole_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     order = Window.partitionBy("source").orderBy("slot")
     slots = (slots.withColumn("before", F.sum("words").over(order) - F.col("words"))
              .join(plan, same("source", "of")).select("of", F.col("slot").alias("of_slot"), "before", "least", "missing"))
-    within = Window.partitionBy("source", "slot").orderBy("spot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "slot").orderBy("spot", "doc_id")  # rows of one doc_id share a total
     chosen = (sizes.withColumn("upto", F.sum("size").over(within))
               .join(slots, same("source", "of") & (F.col("slot") == F.col("of_slot")))
               .withColumn("more", (F.col("before") + F.col("upto") <= F.col("missing") + 0.5) & (F.col("size") > 0))
@@ -120,7 +120,7 @@ def whole_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
         gaps = chosen.groupBy(F.col("source").alias("of")).agg(
             (F.first("missing") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("gap"))
         fits = (chosen.where("not more and size > 0").join(gaps, same("source", "of")).where("size <= gap + 0.5")
-                .groupBy("source").agg(F.max(F.struct("size", "doc_id")).alias("best")).select(F.col("best.doc_id").alias("extra")))
+                .groupBy("source").agg(F.max(F.struct("size", "doc_id")).alias("best")).select(F.col("best.doc_id").alias("extra")).distinct())
         chosen = (chosen.join(fits, F.col("doc_id") == F.col("extra"), "left")
                   .withColumn("more", F.col("more") | F.col("extra").isNotNull()).drop("extra"))
     return chosen.select("doc_id", "source", "size", (F.col("least") + F.col("more").cast("int")).alias("copies"))
@@ -143,7 +143,10 @@ def mixed_sizes(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPI
 
 
 def mix(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """The documents of the mix, each repeated as often as it is taken, columns unchanged."""
-    copies = mixed_sizes(docs, weights, most).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    """The documents of the mix, each repeated as often as it is taken, columns unchanged.
+
+    Rows that share a doc_id are taken alike; rows without one are left out.
+    """
+    copies = mixed_sizes(docs, weights, most).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
     repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(docs.columns)

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from adrsignal.llm import licenses, line_dedup, mixing, near_dedup, quality_rules
 
@@ -106,6 +107,16 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix(docs).count() == sum(r.copies for r in rows)
 
 
+def test_repeated_rows_are_taken_alike(spark):
+    docs = frame(spark, ["w " * (i % 9 + 1) for i in range(60)])
+    docs = docs.union(docs).union(docs.where("doc_id < 9").withColumn("source", F.lit("s1")))
+    rows = mixing.mixed_sizes(docs).collect()
+    assert len(rows) == docs.count()
+    own = docs.groupBy("doc_id", "source").count().collect()
+    mixed = Counter((r.doc_id, r.source) for r in mixing.mix(docs).collect())
+    assert all(mixed[r.doc_id, r.source] % r["count"] == 0 and mixed[r.doc_id, r.source] <= 3 * r["count"] for r in own)
+
+
 def test_full_sources_pass_their_excess_on(spark):
     docs = frame(spark, ["w"] * 10 + ["w " * 100], lambda i: "a" if i < 10 else "b")
     assert {r.source_size: r.target for r in mixing.mixed_sizes(docs).collect()} == {10: 30.0, 100: 80.0}
