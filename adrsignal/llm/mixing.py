@@ -10,6 +10,8 @@ near its target.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 PRECISION = 1e-9
 MOST_STEPS = 500
-# Rounds in which the largest document that still fits fills the gap below a target.
-FILLS = 4
 
 
 def same(left: str, right: str) -> Column:
@@ -93,37 +93,55 @@ def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame
     raise ValueError("the targets contradict each other: no document rates meet them all")
 
 
+def rounded_up(units: DataFrame, gaps: DataFrame) -> DataFrame:
+    """(source, doc_id) of the documents that get one copy more, so many that no other one fits its source's gap.
+
+    ``units`` has source, doc_id and words, ``gaps`` has ``of`` (a source) and
+    ``gap``, its missing words.  Each pass leaves out documents larger than the
+    gap and takes the others in the order of a hash of doc_id until it is full.
+    Once the largest that fits fills more than half of what is left, that one
+    is taken instead.  So every pass after the first at least halves the gap.
+    Running totals are taken in two levels, so a source's documents never meet
+    in one task.
+    """
+    spot = F.xxhash64("doc_id", F.lit("mix"))
+    left = units.where("words > 0").select("source", "doc_id", "words", spot.alias("spot"), F.shiftrightunsigned(spot, 52).alias("slot"))
+    source, order = Window.partitionBy("source"), Window.partitionBy("source").orderBy("slot")
+    within = Window.partitionBy("source", "slot").orderBy("spot", "doc_id")
+    taken, by_hash = [], F.lit(True)
+    while True:
+        fitting = left.join(gaps, same("source", "of")).where("words <= gap + 0.5").drop("of")
+        slots = fitting.groupBy("source", "slot").agg(F.sum("words").alias("slot_words"), F.max(F.struct("words", "doc_id")).alias("largest"))
+        slots = slots.select(F.col("source").alias("of"), F.col("slot").alias("of_slot"), F.max("largest").over(source).alias("largest"),
+                             (F.sum("slot_words").over(order) - F.col("slot_words")).alias("before"))
+        in_order = F.col("before") + F.col("upto") <= F.col("gap") + 0.5
+        more = F.when(by_hash | (2 * F.col("largest.words") <= F.col("gap")), in_order).otherwise(same("doc_id", "largest.doc_id"))
+        tried = staged(fitting.withColumn("upto", F.sum("words").over(within))
+                       .join(slots, same("source", "of") & (F.col("slot") == F.col("of_slot")))
+                       .select("source", "doc_id", "words", "spot", "slot", more.alias("more")), "rounded-up")
+        taken.append(tried.where("more").select("source", "doc_id"))
+        if tried.isEmpty():
+            return reduce(DataFrame.union, taken)
+        filled = tried.where("more").groupBy("source").agg(F.sum("words").alias("filled"))
+        gaps = staged(gaps.join(filled, same("of", "source"), "left")
+                      .select("of", (F.col("gap") - F.coalesce("filled", F.lit(0))).alias("gap")), "source-gaps")
+        left, by_hash = tried.where("not more").drop("more"), F.lit(False)
+
+
 def whole_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     """(doc_id, source, size, copies): each document's rate rounded down or up.
 
-    ``rates`` has source, target and rate.  Which documents are rounded up
-    follows a hash of doc_id: the first ones, until the source's missing words are
-    reached, then a few that fit the rest.  Running totals are taken in two
-    levels, so a source's documents never meet in one task.
+    ``rates`` has source, source_size, target and rate.  Rows that share a
+    doc_id and a source are rounded alike.
     """
-    spot = F.xxhash64("doc_id", F.lit("mix"))
-    sizes = sizes.select("doc_id", "source", "size", spot.alias("spot"), F.shiftrightunsigned(spot, 52).alias("slot"))
     floor = F.floor(F.col("rate") + PRECISION)
-    plan = rates.select(F.col("source").alias("of"), floor.alias("least"),
-                        (F.col("target") - floor * F.col("source_size")).alias("missing"))
-    slots = sizes.groupBy("source", "slot").agg(F.sum("size").alias("words"))
-    order = Window.partitionBy("source").orderBy("slot")
-    slots = (slots.withColumn("before", F.sum("words").over(order) - F.col("words"))
-             .join(plan, same("source", "of")).select("of", F.col("slot").alias("of_slot"), "before", "least", "missing"))
-    within = Window.partitionBy("source", "slot").orderBy("spot", "doc_id")  # rows of one doc_id share a total
-    chosen = (sizes.withColumn("upto", F.sum("size").over(within))
-              .join(slots, same("source", "of") & (F.col("slot") == F.col("of_slot")))
-              .withColumn("more", (F.col("before") + F.col("upto") <= F.col("missing") + 0.5) & (F.col("size") > 0))
-              .select("doc_id", "source", "size", "least", "missing", "more"))
-    for _ in range(FILLS):
-        chosen = staged(chosen, "copies")
-        gaps = chosen.groupBy(F.col("source").alias("of")).agg(
-            (F.first("missing") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("gap"))
-        fits = (chosen.where("not more and size > 0").join(gaps, same("source", "of")).where("size <= gap + 0.5")
-                .groupBy("source").agg(F.max(F.struct("size", "doc_id")).alias("best")).select(F.col("best.doc_id").alias("extra")).distinct())
-        chosen = (chosen.join(fits, F.col("doc_id") == F.col("extra"), "left")
-                  .withColumn("more", F.col("more") | F.col("extra").isNotNull()).drop("extra"))
-    return chosen.select("doc_id", "source", "size", (F.col("least") + F.col("more").cast("int")).alias("copies"))
+    plan = staged(rates.select(F.col("source").alias("of"), floor.alias("least"),
+                               (F.col("target") - floor * F.col("source_size")).alias("gap")), "source-gaps")
+    units = sizes.groupBy("source", "doc_id").agg(F.sum("size").alias("words"))
+    extra = rounded_up(units, plan.select("of", "gap")).toDF("extra_source", "extra_doc").withColumn("extra", F.lit(1))
+    return (sizes.join(plan, same("source", "of"))
+            .join(extra, same("source", "extra_source") & same("doc_id", "extra_doc") & (F.col("size") > 0), "left")
+            .select("doc_id", "source", "size", (F.col("least") + F.coalesce("extra", F.lit(0))).alias("copies")))
 
 
 def mixed_sizes(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:

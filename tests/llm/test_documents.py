@@ -107,6 +107,19 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix(docs).count() == sum(r.copies for r in rows)
 
 
+def test_one_long_document_does_not_shut_others_out(spark):
+    # Twenty sources of short documents, each with one as long as 60 % of the target.
+    rows = [(1000 * s + i, f"s{s}", 5 + i * 7 % 56 if i else 2000) for s in range(20) for i in range(150)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    rates = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).selectExpr("*", "3300D as target", "3300 / source_size as rate")
+    taken, left_out = Counter(), {}
+    for r in mixing.whole_copies(sizes, rates).collect():
+        taken[r.source] += r.size * r.copies
+        if not r.copies:
+            left_out[r.source] = min(r.size, left_out.get(r.source, r.size))
+    assert len(taken) == 20 and all(0 <= 3300 - taken[s] < left_out[s] for s in taken)
+
+
 def test_repeated_rows_are_taken_alike(spark):
     docs = frame(spark, ["w " * (i % 9 + 1) for i in range(60)])
     docs = docs.union(docs).union(docs.where("doc_id < 9").withColumn("source", F.lit("s1")))
