@@ -7,8 +7,6 @@ the licence of the nearest folder above it that holds a licence file.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,27 +50,24 @@ def own_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
     """(doc_id, license, similarity) of the files with a notice: the most similar one, ties by name.
 
     Term weights rest on the number of files that have the term in any line.
-    Terms of no notice weigh as much as terms that one file has.
+    Notice terms that no file has weigh as much as those of one file.
     """
-    spark = files.sparkSession
-    notice = F.broadcast(notice_table(spark, notices))  # its size is that of NOTICES
-    vocabulary = sorted({word for _, text in notices for word in
-                         re.findall(TERM, text.lower())})
-    found = staged(files.select(
-        "doc_id", F.array_intersect(terms(F.col("text")), F.array(*map(F.lit, vocabulary))).alias("known"),
-        F.array_distinct(F.filter(F.split("text", "\n"), lambda line: line.rlike(STEMS))).alias("lines")), "licence-lines")
-    n = found.agg(F.count("*").alias("files"))
-    frequency = found.select(F.explode("known").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    inverse = lambda df: F.log((F.col("files") + 1) / df) + 1
-    # One row per notice term; the file count is one row.
-    weights = F.broadcast(frequency.crossJoin(F.broadcast(n)).select("term", inverse(F.col("df")).alias("idf")))
-
+    notice = notice_table(files.sparkSession, notices)
+    found = staged(files.where(F.col("text").rlike(STEMS)).select(
+        "doc_id", F.array_distinct(F.filter(F.split("text", "\n"), lambda line: line.rlike(STEMS))).alias("lines")), "licence-lines")
     line_terms = (found.select("doc_id", F.posexplode("lines").alias("line", "text"))
                   .select("doc_id", "line", F.explode(terms(F.col("text"))).alias("term"))
-                  .groupBy("doc_id", "line", "term").agg(F.count("*").alias("tf"))
-                  .join(weights, "term", "left").crossJoin(F.broadcast(n))
-                  .withColumn("weight", F.col("tf") * F.coalesce("idf", inverse(F.lit(1)))))
+                  .groupBy("doc_id", "line", "term").agg(F.count("*").alias("tf")))
+    needed = line_terms.select("term").union(notice.select("term")).distinct()
+    frequency = files.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    idf = F.log((F.col("files") + 1) / F.coalesce("df", F.lit(1))) + 1
+    # The file count is one row.
+    weights = staged(needed.join(frequency, "term", "left").crossJoin(F.broadcast(files.agg(F.count("*").alias("files"))))
+                     .select("term", idf.alias("idf")), "term-weights")
+
+    line_terms = line_terms.join(weights, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = line_terms.groupBy("doc_id", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    # Its size is that of the notices.
     weighted = notice.join(weights, "term").select("notice", "license", "term", (F.col("tf") * F.col("idf")).alias("notice_weight"))
     notice_norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("notice_weight") ** 2)).alias("notice_norm"))
     dots = (line_terms.join(F.broadcast(weighted), "term").groupBy("doc_id", "line", "notice", "license")

@@ -154,6 +154,14 @@ def test_licences_come_from_headers_and_folders_above(spark):
                      4: ("Apache-2.0", "header", None), 5: (None, None, None), 6: (None, None, None), 7: (None, None, None)}
 
 
+def test_common_words_weigh_little_in_large_corpora(spark):
+    notice = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
+    prose = F.when(F.col("id") % 100 == 0, notice).when(F.col("id") % 5 < 2, "you may not use the file this way").otherwise("other words")
+    files = spark.range(50000).select(F.col("id").alias("doc_id"), prose.alias("text"))
+    found = licenses.own_licences(files)
+    assert found.groupBy("license").count().collect() == [("Apache-2.0", 500)]
+
+
 @pytest.mark.parametrize("operator", [near_dedup.near_duplicates, quality_rules.verdicts, line_dedup.remove_shared_lines, mixing.mixed_sizes,
                                       near_dedup.keep_one_of_each, quality_rules.keep_good, line_dedup.clean_lines, mixing.mix])
 def test_no_documents_give_no_rows(spark, operator):
