@@ -1,6 +1,7 @@
 """Document operators on small made-up rows, against plain Python versions."""
 
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -154,10 +155,24 @@ def test_licences_come_from_headers_and_folders_above(spark):
                      4: ("Apache-2.0", "header", None), 5: (None, None, None), 6: (None, None, None), 7: (None, None, None)}
 
 
+def test_licence_texts_and_wrapped_headers_are_found(spark):
+    full = dict(licenses.TEXTS)
+    wrapped = lambda text, mark: "".join(f"{mark} {line}\n" for line in textwrap.wrap(text, 70)) + "\ncode = 1\n" * 50
+    headers = [(f"h{i}/x", wrapped(text, "#*;"[i % 3] if i % 3 != 1 else "//"), name) for i, (name, text) in enumerate(licenses.HEADERS)]
+    files = [(f"{name}/LICENSE", "Copyright 2020 Some Body\n\n" + text, name) for name, text in full.items()]
+    below = [(f"{name}/src/x", "code", name) for name in full]
+    other = [("d/x", "// SPDX-License-Identifier: MIT\ncode", "MIT"), ("d/y", "/* SPDX-License-Identifier: GPL-2.0-or-later OR ISC */", "GPL-2.0 OR ISC"),
+             ("d/z", "# a comment\n" * 100000, None), ("d/LICENSE-notes", "the a of to and in it is or that this for as be by " * 200 + "license", None)]
+    rows = headers + files + below + other
+    frame = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(rows)], "doc_id long, path string, text string")
+    found = {r.path: r.license for r in licenses.file_licences(frame).collect()}
+    assert found == {path: name for path, _, name in rows}
+
+
 def test_common_words_weigh_little_in_large_corpora(spark):
     notice = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
     prose = F.when(F.col("id") % 100 == 0, notice).when(F.col("id") % 5 < 2, "you may not use the file this way").otherwise("other words")
-    files = spark.range(50000).select(F.col("id").alias("doc_id"), prose.alias("text"))
+    files = spark.range(50000).select(F.col("id").alias("doc_id"), F.lit("src/x").alias("path"), prose.alias("text"))
     found = licenses.own_licences(files)
     assert found.groupBy("license").count().collect() == [("Apache-2.0", 500)]
 
