@@ -32,7 +32,8 @@ MANTISSA_BITS = 10
 # Two unrelated registers agree in their leading zeros once in three times, and then in the mantissa by chance.
 COLLISION = 2.0 ** -MANTISSA_BITS / 3
 # A pair is verified if its estimate lies at most so many standard errors below the limit.
-SLACK = 3.2
+# So far down, the estimate loses fewer pairs at a limit of 80 % than the bands do.
+SLACK = 5.6
 # Members of one band's group that are compared at once.
 BLOCK = 512
 CACHED_SETS = 256

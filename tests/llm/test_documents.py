@@ -1,5 +1,6 @@
 """Document operators on small made-up rows, against plain Python versions."""
 
+import math
 import re
 import textwrap
 from collections import Counter
@@ -56,6 +57,14 @@ def test_estimates_follow_the_true_similarity():
     assert abs((a == b).mean() - 700 / 900) < 0.08
 
 
+def test_estimates_lose_no_more_pairs_than_bands():
+    limit, n = 0.8, near_dedup.BUCKETS
+    equal = near_dedup.COLLISION + (1 - near_dedup.COLLISION) * limit
+    least = math.ceil(near_dedup.similar_share(limit) * n)
+    dropped = sum(math.comb(n, k) * equal ** k * (1 - equal) ** (n - k) for k in range(least))
+    assert dropped <= (1 - limit ** near_dedup.BAND_ROWS) ** near_dedup.BANDS
+
+
 def test_quality_measures_match_plain_counts(spark):
     for row in quality_rules.verdicts(frame(spark, ODD)).collect():
         text = ODD[row.doc_id] or ""
