@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from adrsignal.llm.common import WORD, staged
 
-MOST_SITES = 10
+# Boilerplate is on half of all sites, but at least 3; 10 are enough however many there are.
+LEAST_SITES, MOST_SITES = 3, 10
 # 2^8 registers: a standard error of 6.5 %; estimates within four of them are checked.
 SKETCH_BITS = 8
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -28,7 +29,13 @@ def document_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "site", "place", F.xxhash64("line").alias(KEY[0]), F.xxhash64(F.lit(1), "line").alias(KEY[1]))
 
 
-def shared_lines(lines: DataFrame, sites: int = MOST_SITES) -> DataFrame:
+def sites_of_boilerplate(docs: DataFrame) -> int:
+    """The number of distinct sites from which a line counts as boilerplate in these documents."""
+    found = docs.agg(F.countDistinct(F.coalesce("source", F.lit("")))).first()[0]
+    return min(MOST_SITES, max(LEAST_SITES, (found + 1) // 2))
+
+
+def shared_lines(lines: DataFrame, sites: int) -> DataFrame:
     """Hashes of the lines found on at least ``sites`` distinct sites, with the first document that has each."""
     spread = lines.groupBy(*KEY).agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"),
                                      F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
@@ -44,17 +51,19 @@ def without_places(text: Column, places: Column) -> Column:
     return F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(places, i)), "\n")
 
 
-def remove_shared_lines(docs: DataFrame, sites: int = MOST_SITES) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, sites: int | None = None) -> DataFrame:
     """The documents without boilerplate lines, and two more columns: ``n_removed`` and ``emptied``.
 
     A line on at least ``sites`` distinct sites stays only in the document
     with the smallest doc_id that has it, so no text is lost altogether.
+    Unless given, ``sites`` is half the number of distinct sites, but at least
+    3 and at most 10; documents of one or two sites then keep all lines.
     ``emptied`` marks documents that had words and lost all of them.  Lines
     without words stay, null texts stay null, and documents without a source
     count as one site.
     """
     lines = document_lines(docs)
-    shared = staged(shared_lines(lines, sites), "shared-lines")
+    shared = staged(shared_lines(lines, sites or sites_of_boilerplate(docs)), "shared-lines")
     removed = (lines.join(shared, KEY).where("doc_id != first_doc").groupBy("doc_id")
                .agg(F.collect_set("place").alias("_places")))
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(without_places(F.col("text"), F.col("_places")))
@@ -64,7 +73,7 @@ def remove_shared_lines(docs: DataFrame, sites: int = MOST_SITES) -> DataFrame:
                           (lost & ~F.col("text").rlike(WORD)).alias("emptied"))
 
 
-def clean_lines(docs: DataFrame, sites: int = MOST_SITES) -> DataFrame:
+def clean_lines(docs: DataFrame, sites: int | None = None) -> DataFrame:
     """The documents without boilerplate lines; those with nothing else go.  A stored ``n_chars`` follows the text."""
     cleaned = remove_shared_lines(docs, sites).where("not emptied").select(docs.columns)
     if "n_chars" in docs.columns:

@@ -98,6 +98,12 @@ def test_lines_of_many_sites_stay_once(spark):
     assert 12 not in {r.doc_id for r in kept.collect()} and kept.where("n_chars != length(text)").count() == 0
 
 
+def test_lines_shared_by_few_sites_go_if_there_are_few(spark):
+    docs = frame(spark, [f"menu\nown {i}" for i in range(12)], lambda i: f"s{i % 4}")
+    assert [r.text for r in line_dedup.remove_shared_lines(docs).orderBy("doc_id").collect()] == [
+        "menu\nown 0"] + [f"own {i}" for i in range(1, 12)]
+
+
 def test_sources_meet_their_targets(spark):
     texts = ["w " * (i % 17) for i in range(600)] + [None, ""]
     docs = frame(spark, texts, lambda i: [None, "a", "é", "b"][i % 4])
