@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrsignal.llm import bpe, line_dedup, mixing, near_dedup, quality_model, quality_rules, topk_search, warc
+from adrsignal.llm import bpe, divergence, line_dedup, mixing, near_dedup, quality_model, quality_rules, topk_search, warc
 from adrsignal.llm.common import table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -63,3 +63,8 @@ def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with weighted sources takes."""
     return mixing.mixed_sizes(table(spark, tables_dir, "documents"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms typical of each source."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
