@@ -9,7 +9,8 @@ similarity, and the full shingle sets confirm it.
 Groups of copies may be very large, so the pairs of a band's group are never
 all listed.  Equal sets count as one document.  First every member is tried
 against its group's smallest member.  Then only members that are still in
-different components are compared, in blocks of bounded size.
+different components are compared, in blocks of bounded size, and only the
+links that join components are kept.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrsignal.llm.common import small_text_batches, staged
@@ -36,6 +37,8 @@ COLLISION = 2.0 ** -MANTISSA_BITS / 3
 SLACK = 5.6
 # Members of one band's group that are compared at once.
 BLOCK = 512
+# Bytes of a full set that weigh as much as one more member.
+SET_BYTES = 16_384
 CACHED_SETS = 256
 
 
@@ -131,6 +134,12 @@ def likely_similar(pairs: DataFrame, sketches: DataFrame, limit: float) -> DataF
             .where(near("left_registers", "right_registers")).select("a", "b"))
 
 
+def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` of their union."""
+    common = np.intersect1d(one, other, assume_unique=True).size
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share at least ``percent`` of their union."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,67 +155,114 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         for batch in batches:
             linked = []
             for a, b, left, right in zip(batch["a"], batch["b"], batch["left_text"], batch["right_text"]):
-                one, other = shingles_of(a, left), shingles_of(b, right)
-                common = np.intersect1d(one, other, assume_unique=True).size
-                linked.append(100 * common >= percent * (len(one) + len(other) - common))
+                linked.append(similar(shingles_of(a, left), shingles_of(b, right), percent))
             yield batch.loc[linked, ["a", "b"]]
     texts = docs.select("doc_id", "text")
     return (pairs.join(texts.toDF("a", "left_text"), "a").join(texts.toDF("b", "right_text"), "b")
             .select("a", "b", "left_text", "right_text").mapInPandas(run, "a long, b long"))
 
 
-def pairs_across_components(members: DataFrame, limit: float) -> DataFrame:
-    """Likely similar pairs (a, b) of the same band's group and of different components.
+def likely_partners(group: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For members of one band's group, places of later members of other components that may be similar.
 
-    ``members`` has band, n (the group's size), doc_id, component and
-    registers.  Groups of more than BLOCK members are cut into blocks, and
-    every two blocks of a group meet, so each task holds two blocks at most.
+    A pair that shares several bands counts in the first one only.
     """
-    least = similar_share(limit)
-
-    def compare(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        ids, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-        registers = np.frombuffer(b"".join(group["registers"]), "<u2").reshape(-1, BUCKETS)
-        same_block = group["low"].iat[0] == group["high"].iat[0]
-        keys, own_key = band_keys(registers), group["band"].iat[0]
-        left, right = [], []
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            other = (component[rest] != component[i]) & (same_block | (block[rest] != block[i]))
-            at = i + 1 + np.flatnonzero(other)
-            # A pair that shares several bands counts in the first one only.
-            at = at[keys[i][(keys[at] == keys[i]).argmax(axis=1)] == own_key]
-            at = at[(registers[at] == registers[i]).mean(axis=1) >= least]
-            left.append(np.full(len(at), ids[i]))
-            right.append(ids[at])
-        return (np.concatenate(left), np.concatenate(right)) if left else (ids[:0], ids[:0])
+    component, block = group["component"].to_numpy(), group["block"].to_numpy()
+    registers = np.frombuffer(b"".join(group["registers"]), "<u2").reshape(-1, BUCKETS)
+    same_block = group["low"].iat[0] == group["high"].iat[0]
+    keys, own_key, least = band_keys(registers), group["band"].iat[0], similar_share(percent / 100)
+    for i in range(len(component) - 1):
+        rest = slice(i + 1, None)
+        other = (component[rest] != component[i]) & (same_block | (block[rest] != block[i]))
+        at = i + 1 + np.flatnonzero(other)
+        at = at[keys[i][(keys[at] == keys[i]).argmax(axis=1)] == own_key]
+        yield i, at[(registers[at] == registers[i]).mean(axis=1) >= least]
+
+
+def members_with_partners(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """(band, doc_id) of the members that may be similar to one of another component."""
+    found = np.zeros(len(group), bool)
+    for i, at in likely_partners(group, percent):
+        found[at] = True
+        found[i] |= len(at) > 0
+    return group.loc[found, ["band", "doc_id"]]
+
+
+def links_across_components(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) between similar members, as many as it takes to join their components.
+
+    Members whose components have been joined on the way are not compared any more.
+    """
+    ids, joined = group["doc_id"].to_numpy(), {}
+    sets = [np.frombuffer(hashes, "<u8") for hashes in group["hashes"]]
+
+    def root(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+    component, links = group["component"].tolist(), []
+    for i, at in likely_partners(group, percent):
+        for k in at:
+            one, other = root(component[i]), root(component[k])
+            if one != other and similar(sets[i], sets[k], percent):
+                joined[max(one, other)] = min(one, other)
+                links.append((ids[i], ids[k]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def in_blocks(members: DataFrame, compare, percent: int, schema: str) -> DataFrame:
+    """Apply ``compare`` to every band's group of members.
+
+    ``members`` has band, n (the group's size), doc_id, component, registers
+    and what else is compared.  Groups larger than BLOCK are cut into blocks,
+    and every two blocks of a group meet, so each task holds two blocks at most.
+    """
+    keys = ["band", "low", "high"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Groups arrive sorted; the last of a batch may go on in the next one."""
         rest = None
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            key = rows[["band", "low", "high"]].to_numpy()
+            key = rows[keys].to_numpy()
             starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(axis=1)))
             rest = rows.iloc[starts[-1]:]
-            yield from found(rows.iloc[a:b] for a, b in zip(starts, starts[1:]))
+            if len(starts) > 1:
+                yield pd.concat([compare(rows.iloc[a:b], percent) for a, b in zip(starts, starts[1:])])
         if rest is not None:
-            yield from found([rest])
-
-    def found(groups) -> Iterator[pd.DataFrame]:
-        pairs = [compare(group) for group in groups]
-        if pairs:
-            a, b = (np.concatenate(side) for side in zip(*pairs))
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            yield compare(rest, percent)
 
     blocks = F.ceil(F.col("n") / BLOCK)
-    keys = ["band", "low", "high"]
     return (members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-            .select(*keys, "block", "doc_id", "component", "registers")
-            .repartition(*keys).sortWithinPartitions(*keys)
-            .mapInPandas(run, "a long, b long"))
+            .drop("n", "other").repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema))
+
+
+def hashed_sets(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, hashes): the full shingle set of each text."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "hashes": [shingles(text, size).tobytes() for text in batch["text"]]})
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, hashes binary")
+
+
+def remaining_links(members: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar documents of different components, confirmed on full sets.
+
+    Sketches first tell which members have a likely partner in their band's
+    group.  Only these get their full sets and are compared in the same groups
+    once more, so no list of likely pairs is ever written out.
+    """
+    registers = sketches.select("doc_id", "registers")
+    likely = staged(in_blocks(members.select("band", "n", "doc_id", "component").join(registers, "doc_id"), members_with_partners, percent,
+                              "band long, doc_id long").distinct(), "likely-members")
+    sets = hashed_sets(docs.join(likely.select("doc_id").distinct(), "doc_id", "left_semi"), size)
+    # Long texts weigh more, so that two blocks of full sets fit a task.
+    weight = F.sum(1 + F.octet_length("hashes") / SET_BYTES).over(Window.partitionBy("band"))
+    chosen = (likely.join(members.select("band", "doc_id", "component"), ["band", "doc_id"]).join(registers, "doc_id").join(sets, "doc_id")
+              .withColumn("n", weight))
+    return in_blocks(chosen, links_across_components, percent, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -235,9 +291,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = (members.where("n > 2").join(components.toDF("doc_id", "component"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed_groups = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_members = (placed.join(mixed_groups.select("band"), "band", "left_semi")
-                    .join(sketches.select("doc_id", "registers"), "doc_id"))
-    more = confirmed(pairs_across_components(open_members, limit), docs, size, percent)
+    open_members = staged(placed.join(mixed_groups.select("band"), "band", "left_semi"), "open-members")
+    more = remaining_links(open_members, sketches, docs, size, percent)
     components = connected_components(links.union(more))
 
     of_set = (sets.join(components.toDF("doc_id", "component"), "doc_id", "left")

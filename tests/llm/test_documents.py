@@ -1,6 +1,7 @@
 """Document operators on small made-up rows, against plain Python versions."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -43,12 +44,19 @@ def test_near_duplicates_match_all_pairs(spark):
 
 def test_blocks_of_a_large_group_still_meet(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
-    registers = near_dedup.sketch(near_dedup.shingles(PROSE, 4))
-    # Equal sketches share all bands, and each pair comes from the first one only.
-    rows = [(int(band), 20, i, i // 10, registers.tobytes()) for band in near_dedup.band_keys(registers)[:2] for i in range(20)]
-    members = spark.createDataFrame(rows, "band long, n long, doc_id long, component long, registers binary")
-    pairs = [tuple(r) for r in near_dedup.pairs_across_components(members, 0.8).collect()]
-    assert sorted(pairs) == [(a, b) for a in range(10) for b in range(10, 20)]
+    choose, rows, expected = random.Random(7), [], []
+    for group in range(40):
+        # Equal sketches share all bands.  Only one member of the first component has the same set as the other component's only one.
+        registers, (x, y) = near_dedup.sketch(near_dedup.shingles(f"group {group}", 1)), choose.sample(range(20), 2)
+        own_set = lambda i: near_dedup.shingles(f"set {x if i == y else i}", 2).tobytes()
+        rows += [(int(near_dedup.band_keys(registers)[0]), 20, group * 20 + i, group * 20 + (i == x), registers.tobytes(), own_set(i))
+                 for i in range(20)]
+        expected.append(tuple(sorted((group * 20 + x, group * 20 + y))))
+    members = spark.createDataFrame(rows, "band long, n long, doc_id long, component long, registers binary, hashes binary")
+    likely = near_dedup.in_blocks(members.drop("hashes"), near_dedup.members_with_partners, 80, "band long, doc_id long")
+    assert likely.distinct().count() == len(rows)
+    links = near_dedup.in_blocks(members, near_dedup.links_across_components, 80, "a long, b long").collect()
+    assert sorted(tuple(sorted(link)) for link in links) == expected
 
 
 def test_estimates_follow_the_true_similarity():
@@ -98,12 +106,64 @@ def test_lines_of_many_sites_stay_once(spark):
     assert 12 not in {r.doc_id for r in kept.collect()} and kept.where("n_chars != length(text)").count() == 0
 
 
+def test_shared_lines_match_a_plain_version(spark):
+    choose = random.Random(3)
+    pool = ["}", "a", "ab", "Thanks!", "é é", "ok ok", "", "  ", *(f"line {i}" for i in range(20))]
+    rows = [(i, "\n".join(choose.choices(pool, range(len(pool), 0, -1), k=choose.randint(0, 6))), choose.choice([None, *"abcdefgh"]), True, 5)
+            for i in range(80)]
+    sites, first = {}, {}
+    for doc_id, text, source, *_ in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, set()).add(source or "")
+            first.setdefault(line, doc_id)
+    shared = {line for line, found in sites.items() if len(found) >= 5 and re.search(r"[^\W_]{2}", line)}
+    kept = {i: "\n".join(x for x in text.split("\n") if x not in shared or first[x] == i) for i, text, *_ in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, emptied boolean, n_removed int")
+    cleaned = line_dedup.remove_shared_lines(docs)
+    assert {r.doc_id: r.text for r in cleaned.collect()} == kept and sorted(cleaned.columns) == sorted(docs.columns)
+    had_words = {i for i, text, *_ in rows if text.strip()}
+    left = line_dedup.clean_lines(docs)
+    assert left.columns == docs.columns and all(r.emptied and r.n_removed == 5 for r in left.collect())
+    assert {r.doc_id for r in left.collect()} == {i for i, text in kept.items() if text.strip() or i not in had_words}
+
+
 def test_lines_shared_by_few_sites_go_if_there_are_few(spark):
     docs = frame(spark, [f"menu\nown {i}" for i in range(12)], lambda i: f"s{i % 4}")
     assert [r.text for r in line_dedup.remove_shared_lines(docs).orderBy("doc_id").collect()] == [
         "menu\nown 0"] + [f"own {i}" for i in range(1, 12)]
 
 
+@pytest.mark.parametrize("sizes", [[[100]] * 6, [[100, 30], [7], [50, 50, 1], [5000], [40] * 3, [1]], [[20] * 40, [9000]]])
+def test_sources_of_few_documents_come_as_near_as_they_can(spark, sizes):
+    texts = [("w " * size, source) for source, group in enumerate(sizes) for size in group]
+    taken, target, copies = Counter(), {}, {}
+    for row in mixing.mixed_sizes(frame(spark, [text for text, _ in texts], lambda i: f"s{texts[i][1]}")).collect():
+        source = texts[row.doc_id][1]
+        taken[source] += row.taken
+        target[source] = row.target
+        copies.setdefault(source, []).append((row.copies, row.size))
+    for source, group in copies.items():
+        least = math.floor(target[source] / sum(sizes[source]) + 1e-9)
+        assert {n for n, _ in group} <= {least, least + 1}
+        missed = abs(taken[source] - target[source])
+        # No document more brings the source nearer to its target, and none less.
+        assert all(abs(taken[source] + (size if n == least else -size) - target[source]) >= missed - 1e-6
+                   for n, size in group if (n, least) != (3, 3)), (source, group, target[source])
+
+
+def test_rates_meet_targets_of_two_groupings(spark):
+    cells = [("a", "en", 100), ("a", "fr", 50), ("b", "en", 10), ("b", "fr", 400), ("c", "en", 7)]
+    wanted = {"source": {"a": 100.0, "b": 500.0, "c": 700.0}, "lang": {"en": 900.0, "fr": 400.0}}
+    targets = {column: spark.createDataFrame(list(goals.items()), f"{column} string, target double") for column, goals in wanted.items()}
+    rows = mixing.balanced_rates(spark.createDataFrame(cells, "source string, lang string, words long"), targets).collect()
+    for column, goals in wanted.items():
+        for name, goal in goals.items():
+            assert math.isclose(sum(r.words * r.rate for r in rows if r[column] == name), goal, rel_tol=1e-6)
+    # Exponential tilts: the odds between sources are the same in both languages.
+    rate = {(r.source, r.lang): r.rate for r in rows}
+    assert math.isclose(rate["a", "en"] / rate["b", "en"], rate["a", "fr"] / rate["b", "fr"], rel_tol=1e-6)
+
+
 def test_sources_meet_their_targets(spark):
     texts = ["w " * (i % 17) for i in range(600)] + [None, ""]
     docs = frame(spark, texts, lambda i: [None, "a", "é", "b"][i % 4])
