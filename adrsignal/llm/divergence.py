@@ -17,13 +17,12 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,25 +34,32 @@ RUN_POSTINGS = 500_000
 TERM_BYTES = bytes(b if b >= 0x80 else b | 0x20 if chr(b).isalpha() else 0x20 for b in range(256))
 UNIT = 1_000_000_000
 
-POSTING = ["lang", "term", "source", "count", "docs"]
-RUN = ("shard int, lang array<string>, term array<binary>, source array<string>, "
+POSTING = ["term", "lang", "source", "count", "docs"]
+RUN = ("shard int, term array<binary>, lang array<string>, source array<string>, "
        "count array<bigint>, docs array<bigint>")
 
 
 def sorted_run(block: dict[tuple[str, str], tuple[Counter, Counter]], shards: int) -> pa.RecordBatch:
     """The postings of a block in term order, one row per shard."""
-    parts = [pa.table({"lang": pa.repeat(lang, len(counts)), "term": pa.array(counts, pa.binary()),
-                       "source": pa.repeat(source, len(counts)), "count": pa.array(counts.values(), pa.int64()),
-                       "docs": pa.array([docs[term] for term in counts], pa.int64()),
-                       "shard": pa.array([crc32(term, start) % shards for term in counts], pa.int32())})
-             for (lang, source), (counts, docs) in block.items()
-             for start in [crc32(f"{lang}\0{source}".encode())]]
-    run = pa.concat_tables(parts).sort_by([(name, "ascending") for name in ("shard", "lang", "term", "source")])
-    shard = run["shard"].to_numpy()
+    groups = sorted(block)
+    counted = [block[group] for group in groups]
+    terms = pa.chunked_array([pa.array(counts, pa.binary()) for counts, _ in counted]).combine_chunks().dictionary_encode()
+    in_order = pc.sort_indices(terms.dictionary).to_numpy()
+    rank = np.empty(len(in_order), np.int64)
+    rank[in_order] = np.arange(len(in_order))
+    found = terms.indices.to_numpy()
+    group = np.repeat(np.arange(len(groups)), [len(counts) for counts, _ in counted])
+    # Postings of frequent terms are spread over shards by their source.
+    shard = (np.array([crc32(term) for term in terms.dictionary.to_pylist()])[found]
+             + np.array([crc32(repr(name).encode()) for name in groups])[group]) % shards
+    order = np.argsort((shard * len(rank) + rank[found]) * len(groups) + group)
+    shard, group = shard[order], pa.array(group[order])
+    numbers = [np.concatenate([np.fromiter(part.values(), np.int64, len(part)) for part in parts])[order] for parts in zip(*counted)]
+    columns = [terms.dictionary.take(pa.array(found[order])), *(pa.array(names).take(group) for names in zip(*groups)), *map(pa.array, numbers)]
     starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
     ends = pa.array(np.append(starts, len(shard)), pa.int32())
-    lists = [pa.ListArray.from_arrays(ends, run[name].combine_chunks()) for name in POSTING]
-    return pa.RecordBatch.from_arrays([pa.array(shard[starts], pa.int32()), *lists], ["shard", *POSTING])
+    return pa.RecordBatch.from_arrays([pa.array(shard[starts], pa.int32()), *(pa.ListArray.from_arrays(ends, column) for column in columns)],
+                                      ["shard", *POSTING])
 
 
 def index_in_runs(docs: DataFrame, shards: int) -> DataFrame:
@@ -66,7 +72,7 @@ def index_in_runs(docs: DataFrame, shards: int) -> DataFrame:
                 terms = text.translate(TERM_BYTES).split()
                 size -= len(counts)
                 counts.update(terms)
-                holders.update(set(terms))
+                holders.update(iter(dict.fromkeys(terms)))  # both counters get new terms in the same order
                 size += len(counts)
                 if size >= RUN_POSTINGS:
                     yield sorted_run(block, shards)
@@ -78,23 +84,29 @@ def index_in_runs(docs: DataFrame, shards: int) -> DataFrame:
 
 def merge_runs(runs: pd.DataFrame) -> pd.DataFrame:
     """Frequencies of one shard's postings, from its runs in term order."""
-    postings = heapq.merge(*(zip(*run) for run in zip(*(runs[name] for name in POSTING))))
-    rows = []
-    for key, same in groupby(postings, itemgetter(0, 1, 2)):
-        counts, docs = zip(*(posting[3:] for posting in same))
-        rows.append((*key, sum(counts), sum(docs)))
-    return pd.DataFrame(rows, columns=POSTING)
+    keys, counts, docs = [], [], []
+    last = None
+    for *key, count, holders in heapq.merge(*(zip(*(column.tolist() for column in run)) for run in zip(*(runs[name] for name in POSTING)))):
+        if key == last:
+            counts[-1] += count
+            docs[-1] += holders
+        else:
+            keys.append(key)
+            counts.append(count)
+            docs.append(holders)
+            last = key
+    return pd.DataFrame(keys, columns=POSTING[:3]).assign(count=counts, docs=docs)
 
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
-    """(lang, term, source, count, docs): how often and in how many documents each source has a term.
+    """(term, lang, source, count, docs): how often and in how many documents each source has a term.
 
-    There are as many shards as tasks that read the documents, so a shard
-    gathers about as many postings as one task passes on, at any size.
+    There are four shards for each task that reads documents, so a shard gathers
+    about a quarter of the postings that one task passes on, at any size.
     """
-    shards = 1 + (docs.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0)
+    shards = 4 + 4 * (docs.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0)
     merged = index_in_runs(docs, shards).groupBy("shard").applyInPandas(
-        merge_runs, "lang string, term binary, source string, count bigint, docs bigint")
+        merge_runs, "term binary, lang string, source string, count bigint, docs bigint")
     return merged.withColumn("term", F.col("term").cast("string"))
 
 
