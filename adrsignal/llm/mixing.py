@@ -80,9 +80,9 @@ def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame
             now = (cells.where("words > 0").groupBy(F.col(column).alias("group"))
                    .agg(F.sum(F.col("words") * F.exp("tilt")).alias("now")))
             goal = wanted.select(F.col(column).alias("goal_group"), "target")
-            # The dual's gradient is now - target, its curvature is now.
+            # The dual's gradient is now - target, its curvature is now.  Long steps upwards would overshoot.
             steps = staged(now.join(goal, same("group", "goal_group")).select(
-                "group", (F.col("target") / F.col("now") - 1).alias("step")), "newton-steps")
+                "group", F.least(F.col("target") / F.col("now") - 1, F.lit(1.0)).alias("step")), "newton-steps")
             worst = max(worst, steps.agg(F.max(F.abs("step"))).first()[0] or 0.0)
             if worst > PRECISION:
                 cells = staged(cells.join(steps, same(column, "group"), "left")
@@ -93,6 +93,14 @@ def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame
     raise ValueError("the targets contradict each other: no document rates meet them all")
 
 
+def nearest_overshoot(units: DataFrame, taken: DataFrame, gaps: DataFrame) -> DataFrame:
+    """(source, doc_id) of the smallest document not taken, where it overshoots a gap by less than the gap."""
+    left = units.where("words > 0").join(taken.toDF("of", "of_doc"), same("source", "of") & same("doc_id", "of_doc"), "left_anti")
+    smallest = left.groupBy("source").agg(F.min(F.struct("words", "doc_id")).alias("smallest"))
+    return (smallest.join(gaps, same("source", "of")).where(F.col("smallest.words") < 2 * F.col("gap"))
+            .select("source", "smallest.doc_id"))
+
+
 def rounded_up(units: DataFrame, gaps: DataFrame) -> DataFrame:
     """(source, doc_id) of the documents that get one copy more, so many that no other one fits its source's gap.
 
@@ -101,8 +109,9 @@ def rounded_up(units: DataFrame, gaps: DataFrame) -> DataFrame:
     gap and takes the others in the order of a hash of doc_id until it is full.
     Once the largest that fits fills more than half of what is left, that one
     is taken instead.  So every pass after the first at least halves the gap.
-    Running totals are taken in two levels, so a source's documents never meet
-    in one task.
+    At the end, the smallest document left out is taken too if that brings its
+    source nearer to the target.  Running totals are taken in two levels, so a
+    source's documents never meet in one task.
     """
     spot = F.xxhash64("doc_id", F.lit("mix"))
     left = units.where("words > 0").select("source", "doc_id", "words", spot.alias("spot"), F.shiftrightunsigned(spot, 52).alias("slot"))
@@ -121,7 +130,8 @@ def rounded_up(units: DataFrame, gaps: DataFrame) -> DataFrame:
                        .select("source", "doc_id", "words", "spot", "slot", more.alias("more")), "rounded-up")
         taken.append(tried.where("more").select("source", "doc_id"))
         if tried.isEmpty():
-            return reduce(DataFrame.union, taken)
+            chosen = reduce(DataFrame.union, taken)
+            return chosen.union(nearest_overshoot(units, chosen, gaps))
         filled = tried.where("more").groupBy("source").agg(F.sum("words").alias("filled"))
         gaps = staged(gaps.join(filled, same("of", "source"), "left")
                       .select("of", (F.col("gap") - F.coalesce("filled", F.lit(0))).alias("gap")), "source-gaps")
