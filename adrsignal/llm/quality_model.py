@@ -93,7 +93,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
     """Learn from ``labels`` (doc_id, label 1 for good and 0 for bad) joined to ``docs`` (doc_id, text).
 
     Feature ratios count all labelled rows.  The descent runs on the driver
-    over at most ``sample`` of them, picked by a hash of doc_id.  Null labels
+    over at most ``sample`` of them, half of each class, picked by a hash of
+    doc_id, so that a rare class is learnt too.  Null labels
     are left out.  Without labels of both classes, all texts score alike.
     """
     small_text_batches(docs.sparkSession)
@@ -109,7 +110,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "features": [features(t).tobytes() for t in batch["text"]]})
-    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    of_class = lambda label: labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2)
+    picked = of_class(0).union(of_class(1))
     rows = (texts.join(F.broadcast(picked), "doc_id").orderBy("doc_id").select("label", "text")
             .mapInPandas(numbered, "label int, features binary").toPandas())
     classes = set(rows["label"])

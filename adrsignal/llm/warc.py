@@ -34,7 +34,7 @@ RANGE_ENTRIES = 200_000
 VOTES = 20
 
 ENTRY = {"url_key": "string", "captured": "string", "page_id": "long", "url": "string", "record_type": "string",
-         "payload_bytes": "long", "payload_digest": "string", "refers_to": "long", "offset": "long", "length": "long"}
+         "payload_bytes": "long", "payload_digest": "string", "refers_to": "string", "offset": "long", "length": "long"}
 RUN = "archive string, " + ", ".join(f"{name} array<{kind}>" for name, kind in ENTRY.items())
 ORDER = ("url_key", "captured", "page_id")
 PAGE_URN = "urn:page:"
@@ -51,7 +51,7 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}{'?' * bool(parts.query)}{parts.query}"
 
 
-def warc_record(page_id: int, url: str | None, captured: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def warc_record(page_id: int, url: str | None, captured: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One gzip member with a response, or with a revisit that keeps only the HTTP header."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
@@ -68,21 +68,24 @@ def warc_record(page_id: int, url: str | None, captured: str, payload: bytes, di
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
-    """Add digest and refers_to: of equal payloads that are large enough, the largest page_id is the one stored."""
+    """Add digest and refers_to: of equal payloads that are large enough, the largest page_id is the one stored.
+
+    refers_to is text, since pandas would turn integers with nulls into doubles.
+    """
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("digest"))
+    pages = pages.where("page_id is not null").select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("digest"))
     large = F.octet_length("html") >= LEAST_SHARED_BYTES
     stored = staged(pages.where(large).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
                     .where("n > 1").select("digest", "stored"), "repeated-payloads")
     refers_to = F.when(large & (F.col("stored") != F.col("page_id")), F.col("stored"))
-    return pages.join(stored, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    return pages.join(stored, "digest", "left").select("page_id", "url", "html", "digest", refers_to.cast("string").alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str, captured: datetime | None = None) -> DataFrame:
     """Write a record for each page to gzip archives in ``folder``; returns (archive, records).
 
-    ``pages`` has page_id, url and html; null html is an empty payload.  The
-    folder is one that all executors reach under the same URI.  File names are
+    ``pages`` has page_id, url and html; null html is an empty payload, and
+    pages without an id are left out.  Each row gets a record.  The folder is one that all executors reach under the same URI.  File names are
     unique to each attempt of a task and only those of finished tasks are
     returned, so archives of lost or repeated attempts are never read.
     """
@@ -93,8 +96,7 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime | None = No
         files.create_dir(root, recursive=True)
         out, done, count = None, [], 0
         for batch in batches:
-            refers = [None if pd.isna(x) else int(x) for x in batch["refers_to"]]
-            for page_id, url, html, digest, refers_to in zip(batch["page_id"], batch["url"], batch["html"], batch["digest"], refers):
+            for page_id, url, html, digest, refers_to in zip(*(batch[name] for name in ("page_id", "url", "html", "digest", "refers_to"))):
                 if out is None:
                     name, count = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = files.open_output_stream(f"{root}/{name}", compression=None)
@@ -134,12 +136,12 @@ def index_entry(offset: int, length: int, record: bytes) -> tuple:
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = next(int(line[16:]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length: "))
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
-    number = lambda value: int(value.strip("<>").removeprefix(PAGE_URN)) if value else None
+    page = lambda value: value.strip("<>").removeprefix(PAGE_URN) if value else None
     if kind == "response" and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
         raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
     url = fields.get("WARC-Target-URI")
-    return (url_key(url or ""), fields["WARC-Date"], number(fields["WARC-Record-ID"]), url, kind, size, digest,
-            number(fields.get("WARC-Refers-To")), offset, length)
+    return (url_key(url or ""), fields["WARC-Date"], int(page(fields["WARC-Record-ID"])), url, kind, size, digest,
+            page(fields.get("WARC-Refers-To")), offset, length)
 
 
 def read_runs(archives: DataFrame, folder: str) -> DataFrame:
@@ -206,11 +208,11 @@ def merge_runs(runs: DataFrame) -> DataFrame:
                        range(len(piece["page_id"])), *(piece[name] for name in fields))
         ordered = merged([entries(piece) for _, piece in pieces.iterrows()])
         out = pd.DataFrame(list(ordered), columns=[*ORDER, "archive", "_", *fields])
-        return out.assign(key_range=pieces["key_range"].iat[0], place=np.arange(len(out)),
-                          refers_to=out["refers_to"].astype("Int64"))[["key_range", "place", "archive", *ENTRY]]
+        return out.assign(key_range=pieces["key_range"].iat[0], place=np.arange(len(out)))[["key_range", "place", "archive", *ENTRY]]
 
     entry_schema = "key_range int, place long, archive string, " + ", ".join(f"{name} {kind}" for name, kind in ENTRY.items())
-    return runs.mapInPandas(cut, f"key_range int, {RUN}").groupBy("key_range").applyInPandas(merge, entry_schema)
+    return (runs.mapInPandas(cut, f"key_range int, {RUN}").groupBy("key_range").applyInPandas(merge, entry_schema)
+            .withColumn("refers_to", F.col("refers_to").cast("long")))
 
 
 def archive_index(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> DataFrame:

@@ -60,6 +60,13 @@ def test_archives_give_their_pages_back(spark, monkeypatch):
     assert order == sorted(order) and len({r.key_range for r in rows.values()}) > 1
 
 
+def test_large_page_ids_stay_exact(spark):
+    ids = [2 ** 60, 2 ** 60 + 1, 2 ** 60 + 3, 2 ** 63 - 1]
+    pages = [(i, "http://a.example/", "x" * 2000) for i in ids[:3]] + [(ids[3], "http://a.example/", "short"), (None, "http://b.example/", "no id")]
+    index = warc.archive_index(spark, spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.refers_to for r in index.collect()} == {ids[0]: ids[2], ids[1]: ids[2], ids[2]: None, ids[3]: None}
+
+
 def test_no_pages_give_no_index(spark):
     assert warc.archive_index(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
@@ -78,3 +85,13 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert len(scores) == 303 and all(0 <= s <= 1 for s in scores.values())
     nothing = quality_model.score(docs, quality_model.fit(docs, labels.limit(0)))
     assert {r.score for r in nothing.collect()} == {0.5}
+
+
+def test_a_rare_class_is_learnt(spark):
+    make = random.Random(4)
+    word = lambda: "".join(make.choices("abcdefgh", k=make.randint(2, 8)))
+    texts = ["buy now!! " * 20 if i % 1000 == 0 else " ".join(word() for _ in range(30)) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality_model.fit(docs, docs.select("doc_id", (F.col("doc_id") % 1000 != 0).cast("int").alias("label")), sample=100)
+    scores = {r.doc_id: r.score for r in quality_model.score(docs, model).collect()}
+    assert max(scores[i] for i in (0, 1000, 2000)) < min(score for i, score in scores.items() if i % 1000)
