@@ -3,17 +3,16 @@
 Closed-form measures stay in the JVM.  Fisher's test and the shrinker's
 posterior run as Arrow-batched pandas UDFs.  The prior fit works on the
 table of distinct ``(a, e)`` pairs with their multiplicities.  The terms of
-one drug are bounded by the term dictionary and fitted on the driver.  The
-pairs of all drugs are not, so executors evaluate them, one pass per
-gradient and per line search.
+one drug are bounded by the term dictionary.  The pairs of all drugs are not,
+so one aggregation squashes them first: pairs of about equal observed and
+expected count become one weighted point.  Either way the driver fits a
+bounded table.
 """
 
 from __future__ import annotations
 
 import logging
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +22,9 @@ from adrsignal.functions.stat_udfs import (chi_squared_p, ebgm_columns,
 
 log = logging.getLogger(__name__)
 
+EXACT_COUNTS = 64
+BINS_PER_DOUBLING = 128
+
 
 def with_ror(df: DataFrame, prefix_cells=("a", "b", "c", "d")) -> DataFrame:
     return df.withColumns(measures.ror(*prefix_cells))
@@ -107,30 +109,20 @@ def _weighted_pairs(cells: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def _distributed_evaluator(pairs: DataFrame, min_count: int):
-    """Objective values for several priors in one pass over the pairs table."""
-
-    def evaluate(thetas):
-        thetas = [tuple(float(x) for x in t) for t in thetas]
-        k = len(thetas)
-
-        def partial_sums(batches):
-            acc = np.zeros(k)
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                for i, t in enumerate(thetas):
-                    acc[i] += shrinkage.neg_log_likelihood(
-                        t, pdf["a"].to_numpy(), pdf["e"].to_numpy(), pdf["w"].to_numpy(),
-                        min_count)
-            yield pd.DataFrame({"i": np.arange(k), "v": acc})
-
-        sums = (pairs.mapInPandas(partial_sums, "i long, v double")
-                .groupBy("i").agg(F.sum("v").alias("v")).collect())
-        vals = dict((r["i"], r["v"]) for r in sums)
-        return [vals.get(i, float("nan")) for i in range(k)]
+def squashed_pairs(cells: DataFrame) -> DataFrame:
+    """(a, e, w): pairs in bins of observed and expected count, each at its means.
 
-    return evaluate
+    Observed counts up to EXACT_COUNTS stay apart; above, and for expected
+    counts, a bin spans 1 / BINS_PER_DOUBLING of a doubling.  So the number of
+    points is bounded however many pairs go in, and the likelihood changes
+    only by the square of a bin's width.
+    """
+    df = cells if "e" in cells.columns else with_expected(cells)
+    a, octaves = F.col("a").cast("double"), lambda x: F.floor(BINS_PER_DOUBLING * F.log2(x))
+    a_bin = F.when(a <= EXACT_COUNTS, a.cast("long")).otherwise(EXACT_COUNTS + octaves(a))
+    return (df.groupBy(a_bin.alias("a_bin"), octaves(F.col("e")).alias("e_bin"))
+            .agg(F.avg(a).alias("a"), F.avg("e").alias("e"), F.count(F.lit(1)).cast("double").alias("w"))
+            .select("a", "e", "w"))
 
 
 def fit_prior(cells: DataFrame, theta0=shrinkage.DEFAULT_THETA, min_count: int = 0,
@@ -138,27 +130,18 @@ def fit_prior(cells: DataFrame, theta0=shrinkage.DEFAULT_THETA, min_count: int =
     """Maximum-likelihood prior for the rows' (a, e); None when there are no rows.
 
     ``all_drugs`` tells that the rows are not those of a single drug, so that
-    they stay on executors.  Returns (theta, nll, n_terms).
+    they are squashed before they are fitted.  Returns (theta, nll, n_terms).
     """
-    pairs = _weighted_pairs(cells).persist()
-    try:
-        stats = pairs.agg(F.count(F.lit(1)).alias("k"), F.sum("w").alias("n")).collect()[0]
-        if not stats["k"]:
-            return None
-        n_terms = int(stats["n"])
-        if not all_drugs:
-            pdf = pairs.toPandas()
-            a, e, w = pdf["a"].to_numpy(), pdf["e"].to_numpy(), pdf["w"].to_numpy()
-
-            def evaluate(thetas):
-                return [shrinkage.neg_log_likelihood(t, a, e, w, min_count) for t in thetas]
-        else:
-            evaluate = _distributed_evaluator(pairs, min_count)
-        theta, nll, iters = shrinkage.fit_prior(evaluate, theta0)
-        log.info("fitted prior %s nll=%s after %d iterations", theta, nll, iters)
-        return theta, nll, n_terms
-    finally:
-        pairs.unpersist()
+    points = (squashed_pairs(cells) if all_drugs else _weighted_pairs(cells)).toPandas()
+    if points.empty:
+        return None
+    a, e, w = (points[name].to_numpy() for name in ("a", "e", "w"))
+
+    def evaluate(thetas):
+        return [shrinkage.neg_log_likelihood(t, a, e, w, min_count) for t in thetas]
+    theta, nll, iters = shrinkage.fit_prior(evaluate, theta0)
+    log.info("fitted prior %s nll=%s after %d iterations", theta, nll, iters)
+    return theta, nll, int(w.sum())
 
 
 def rank_by(df: DataFrame, measure: str = "ror", order: str = "pt", keys=(),

@@ -456,32 +456,30 @@ def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
                      fit: bool = True) -> DataFrame:
     """Every observed (drug, term) pair scored against all other reports.
 
-    Only observed pairs are counted (one aggregation keyed by drug and
-    term); b, c and d come from the drug and term margins and the total,
-    joined back on their keys.  The prior is fitted over all pairs with
-    the likelihood conditioned on the minimum count.
+    Reports meet their terms once.  One aggregation keyed by drug and term
+    counts the observed pairs and, under a null term, each drug's reports.  A
+    report has one suspect drug, so a term's reports are the sum over drugs.
+    The prior is fitted over all pairs kept, with the likelihood conditioned
+    on the minimum count.
     """
     t = load_tables(spark, tables_dir)
     s = Study(t)
-    reac = s.clean_reac.select("primaryid", "pt").distinct()
-    pop = (s.clean_drug.select("primaryid", "caseid", "drugname")
-           .join(s.clean_demo.select("primaryid", "caseid"), ["primaryid", "caseid"])
-           .join(reac.select("primaryid").distinct(), "primaryid", "left_semi")
-           .select("primaryid", "drugname"))
-    pairs = (pop.join(reac, "primaryid").groupBy("drugname", "pt")
-             .agg(F.count(F.lit(1)).alias("a")))
-    drug_n = pop.groupBy("drugname").agg(F.count(F.lit(1)).alias("n_drug"))
-    term_n = pop.join(reac, "primaryid").groupBy("pt").agg(F.count(F.lit(1)).alias("n_term"))
-    total = pop.agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
+    terms_of = s.clean_reac.groupBy("primaryid").agg(F.collect_set("pt").alias("pts"))
+    reports = (s.clean_drug.select("primaryid", "caseid", "drugname")
+               .join(s.clean_demo.select("primaryid", "caseid"), ["primaryid", "caseid"]).join(terms_of, "primaryid"))
+    counts = (reports.select("drugname", F.explode(F.concat(F.array(F.lit(None).cast("string")), "pts")).alias("pt"))
+              .groupBy("drugname", "pt").agg(F.count(F.lit(1)).alias("a")))
+    counts = _persist_table(spark, counts, scratch_path(spark, "pair_counts"))
+    of_drug, pairs = counts.where("pt is null"), counts.where("pt is not null")
+    total = of_drug.agg(F.sum("a")).first()[0] or 0
     cells = (pairs.where(F.col("a") >= min_a)
-             .join(drug_n, "drugname").join(term_n, "pt")
-             .withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+             .join(of_drug.select("drugname", F.col("a").alias("n_drug")), "drugname")
+             .join(pairs.groupBy("pt").agg(F.sum("a").alias("n_term")), "pt")
              .select("drugname", "pt", "a",
                      (F.col("n_drug") - F.col("a")).alias("b"),
                      (F.col("n_term") - F.col("a")).alias("c"),
-                     (F.col("n") - F.col("n_drug") - F.col("n_term") + F.col("a")).alias("d")))
-    path = scratch_path(spark, "screen_all_pairs")
-    cells = _persist_table(spark, cells, path)
+                     (F.lit(total) - F.col("n_drug") - F.col("n_term") + F.col("a")).alias("d")))
+    cells = _persist_table(spark, cells, scratch_path(spark, "screen_all_pairs"))
     scored = signals.with_ic(signals.with_prr(signals.with_ror(cells)))
     scored = signals.bh_adjust(signals.with_fisher(scored), keys=["drugname"])
     theta = shrinkage.DEFAULT_THETA

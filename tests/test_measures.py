@@ -128,3 +128,16 @@ def test_fit_improves_likelihood():
     assert nll <= start
     assert nll == pytest.approx(evaluate([theta])[0])
     assert all(t >= 1e-6 for t in theta) and theta[4] <= 1 - 1e-6
+
+
+def test_squashed_pairs_fit_as_well_as_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    expected = np.exp(draw.normal(1.5, 1.5, 6000))
+    rate = np.where(draw.random(6000) < 0.3, draw.gamma(0.5, 4.0, 6000), draw.gamma(3.0, 0.4, 6000))
+    seen = draw.poisson(rate * expected)
+    kept = seen >= 3
+    pairs = spark.createDataFrame([(int(a), float(e)) for a, e in zip(seen[kept], expected[kept])], "a long, e double")
+    assert signals.squashed_pairs(pairs).agg({"w": "sum"}).first()[0] == kept.sum()
+    loss = lambda theta: shrinkage.neg_log_likelihood(theta, seen[kept], expected[kept], None, 3)
+    squashed, exact = (loss(signals.fit_prior(pairs, min_count=3, all_drugs=every)[0]) for every in (True, False))
+    assert squashed <= exact * (1 + 1e-6)
