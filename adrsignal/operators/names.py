@@ -3,12 +3,13 @@
 Raw names are stripped of doses and forms, each distinct stripped name is
 resolved once, and the answer is joined back to every raw spelling.
 
-Candidate search is exact: every vocabulary row may be a candidate.  Names are
-matched block by block (query buckets by vocabulary chunks, one cogrouped
-task each).  Inside a task an exact upper bound on the similarity (the longest
+Candidate search is exact: every vocabulary row may be a candidate.  The
+vocabulary lies in blocks of similar names.  A name first searches the block
+that promises most, and then only those blocks that could still hold a better
+match.  Inside a block an exact upper bound on the similarity (the longest
 common subsequence, computed for all candidates at once) skips candidates
 that cannot enter the top k, so exact ratios are computed only for the few
-that can.  The per-chunk winners are then ranked again.
+that can.  The winners of all blocks are then ranked again.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 
 from adrsignal.functions.similarity import CandidateBounds, EncodedNames, matched_chars
 from adrsignal.functions.text import is_known, normalize_text, strip_dose_form
+from adrsignal.operators.name_blocks import BlockBounds, best_blocks, in_blocks, other_blocks
+from adrsignal.session import scratch_path
 
 TOP_K = 15
 # Block sizes of the candidate search: a task matches at most this many
 # query names against at most this many vocabulary rows.
 QUERY_BUCKET_ROWS = 2_000
-VOCAB_CHUNK_ROWS = 50_000
-# Query names longer than this (narrative text) are spread separately; one
-# costs about as much as so many short ones.
+VOCAB_BLOCK_ROWS = 8_192
+# A query name longer than this (narrative text) costs about as much as so many short ones.
 LONG_NAME = 64
 LONG_NAME_COST = 100
 # Part of a stored map's key: raise it when the stripping or matching rules change.
@@ -70,8 +72,8 @@ class _VocabularyIndex:
         self.encoded = EncodedNames(self.vocab["candidate_name"].tolist())
         self.bounds = CandidateBounds(self.encoded)
 
-    def best(self, query: str, k: int, first_batch: int = 32, max_batch: int = 2048):
-        """Positions and ratios of the k best rows for one query, best first."""
+    def best(self, query: str, k: int, floor: float, first_batch: int = 32, max_batch: int = 2048):
+        """Positions and ratios of the k best rows for one query, best first; rows below ``floor`` may be missing."""
         bounds = self.bounds.upper_bounds(query)
         q_codes = self.encoded.encode(query)
         order = np.lexsort((np.arange(bounds.size), -bounds))
@@ -79,7 +81,7 @@ class _VocabularyIndex:
         best_r = np.empty(0)
         start, batch = 0, first_batch
         while start < order.size:
-            if best_r.size == k and bounds[order[start]] < best_r[-1]:
+            if bounds[order[start]] < (max(floor, best_r[-1]) if best_r.size == k else floor):
                 break
             rows = order[start:start + batch]
             start, batch = start + batch, min(2 * batch, max_batch)
@@ -92,71 +94,71 @@ class _VocabularyIndex:
             best_pos, best_r = best_pos[keep], best_r[keep]
         return best_pos, best_r
 
-    def top_k(self, queries: list[str], k: int) -> pd.DataFrame:
-        out_q, out_pos, out_r, out_rank = [], [], [], []
-        for q in queries:
-            pos, r = self.best(q, k)
-            out_q.extend([q] * pos.size)
-            out_pos.append(pos)
-            out_r.append(r)
-            out_rank.append(np.arange(1, pos.size + 1, dtype=np.int32))
-        if not out_pos:
-            return pd.DataFrame(columns=CANDIDATE_COLUMNS + ["rank"])
-        picked = self.vocab.iloc[np.concatenate(out_pos)].reset_index(drop=True)
-        picked.insert(0, "query_name", out_q)
-        picked["ratio"] = np.concatenate(out_r)
-        picked["rank"] = np.concatenate(out_rank)
-        return picked[CANDIDATE_COLUMNS + ["rank"]]
-
-
-def _top_k_in_block(k: int):
-    """Cogroup function: exact top k of one (query bucket, vocabulary chunk) block."""
-    def block(queries: pd.DataFrame, vocab: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or vocab.empty:
-            return pd.DataFrame(columns=CANDIDATE_COLUMNS + ["rank"])
-        return _VocabularyIndex(vocab).top_k(queries["query_name"].tolist(), k)
-    return block
+    def top_k(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        found = [self.best(query, k, floor) for query, floor in zip(queries["query_name"], queries["floor"])]
+        picked = self.vocab.iloc[np.concatenate([at for at, _ in found])].reset_index(drop=True)
+        picked["query_name"] = np.repeat(queries["query_name"].to_numpy(), [at.size for at, _ in found])
+        picked["ratio"] = np.concatenate([r for _, r in found])
+        return picked[CANDIDATE_COLUMNS]
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _search(visits: DataFrame, vocab: DataFrame, k: int, query_bucket_rows: int) -> DataFrame:
+    """The k best rows of each visited block for each visiting name (query_name, block, floor).
+
+    A block's visitors are dealt over tasks by cost, and the block's rows go
+    to each of these tasks once.
+    """
+    cost = F.when(F.length("query_name") > LONG_NAME, LONG_NAME_COST).otherwise(1)
+    # One row per block.
+    load = {row["block"]: row["cost"] for row in visits.groupBy("block").agg(F.sum(cost).alias("cost")).collect()}
+    if not load:
+        return vocab.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
+    cores = vocab.sparkSession.sparkContext.defaultParallelism
+    share = min(query_bucket_rows, max(1, sum(load.values()) // (6 * cores)))
+    parts = {block: math.ceil(cost / share) for block, cost in load.items()}
+    dealt = lambda df: df.join(F.broadcast(df.sparkSession.createDataFrame(list(parts.items()), "block long, parts int")), "block")
+    visits = dealt(visits).withColumn("part", F.pmod(F.xxhash64("query_name"), "parts").cast("int"))
+    rows = dealt(vocab).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def match(queries: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or names.empty:
+            return pd.DataFrame(columns=CANDIDATE_COLUMNS)
+        return _VocabularyIndex(names.drop(columns=["block", "parts", "part"])).top_k(queries, k)
+    # A stated number of partitions keeps the small but costly groups apart.
+    keyed = lambda df: df.repartition(2 * sum(parts.values()), "block", "part").groupBy("block", "part")
+    return keyed(visits).cogroup(keyed(rows)).applyInPandas(match, CANDIDATE_SCHEMA)
 
 
 def name_candidates(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K,
                     query_bucket_rows: int = QUERY_BUCKET_ROWS,
-                    vocab_chunk_rows: int = VOCAB_CHUNK_ROWS) -> DataFrame:
+                    vocab_block_rows: int = VOCAB_BLOCK_ROWS) -> DataFrame:
     """Per query name, the k most similar vocabulary rows, ranked 1..k.
 
-    Ties go to candidate name, then rxcui, ascending.  Every vocabulary row
-    is scored against every query name (no blocking can lose a match).
-
-    The vocabulary is cut into chunks by hash and query names into buckets;
-    every (bucket, chunk) block is one cogrouped group of bounded size, and the
-    per-chunk winners of a query are ranked again.  Long names cost far more to
-    score, so they have buckets of their own with fewer names.
+    Ties go to candidate name, then rxcui, ascending.  No block is left out
+    that could hold a row of the result.
     """
-    spark = queries.sparkSession
-    vocab = vocabulary.select(F.lower("name").alias("candidate_name"), "rxcui", "source",
-                              "suppress")
-    is_long = F.length("query_name") > LONG_NAME
-    sizes = queries.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_long).alias("long")).first()
-    cores = spark.sparkContext.defaultParallelism
-    chunks = max(1, math.ceil(vocab.count() / vocab_chunk_rows))
-    short_buckets = max(2 * cores, math.ceil(sizes["n"] / query_bucket_rows))
-    long_buckets = max(4 * cores, math.ceil(sizes["long"] * LONG_NAME_COST / query_bucket_rows))
-    buckets = short_buckets + long_buckets
-    name_hash = F.xxhash64("query_name")
-    bucket = F.when(is_long, short_buckets + F.pmod(name_hash, F.lit(long_buckets))).otherwise(
-        F.pmod(name_hash, F.lit(short_buckets)))
-    q_blocks = (queries.select("query_name", bucket.alias("_m"))
-                .withColumn("_n", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
-    v_blocks = (vocab.withColumn("_n", F.pmod(F.xxhash64("candidate_name", "rxcui"), F.lit(chunks)).cast("int"))
-                .withColumn("_m", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))))
-    # A stated number of partitions keeps the small but costly blocks apart.
-    parts = 2 * buckets * chunks
-    best = (q_blocks.repartition(parts, "_m", "_n").groupBy("_m", "_n")
-            .cogroup(v_blocks.repartition(parts, "_m", "_n").groupBy("_m", "_n"))
-            .applyInPandas(_top_k_in_block(k), CANDIDATE_SCHEMA + ", rank int")
-            .drop("rank"))
+    vocab = in_blocks(vocabulary.select(F.lower("name").alias("candidate_name"), "rxcui", "source", "suppress"), vocab_block_rows)
+    bounds = BlockBounds(vocab)
+    if not len(bounds.block):
+        return queries.sparkSession.createDataFrame([], CANDIDATE_SCHEMA).withColumn("rank", F.lit(1)).select(
+            "query_name", "rank", *CANDIDATE_COLUMNS[1:])
+    visits = best_blocks(queries, bounds)
+    found = _search(visits, vocab, k, query_bucket_rows)
+    if len(bounds.block) > 1:
+        found = _stored(found, "first-candidates")
+        full = (found.groupBy("query_name").agg(F.count(F.lit(1)).alias("n"), F.min("ratio").alias("least"))
+                .where(F.col("n") >= k).drop("n"))
+        visits = visits.drop("floor").join(full, "query_name", "left").withColumn("floor", F.coalesce("least", F.lit(-1.0)))
+        found = found.union(_search(_stored(other_blocks(visits, bounds), "block-visits"), vocab, k, query_bucket_rows))
     w = Window.partitionBy("query_name").orderBy(F.desc("ratio"), F.asc("candidate_name"),
                                                  F.asc("rxcui"))
-    return (best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("query_name", "rank", "candidate_name", "rxcui", "source", "suppress", "ratio"))
 
 

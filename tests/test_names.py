@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adrsignal.functions.similarity import EncodedNames, matched_chars, ratio
-from adrsignal.operators import names
+from adrsignal.operators import name_blocks, names
 
 VOCAB = "rxcui string, name string, source string, suppress string"
 
@@ -48,13 +48,13 @@ QUERIES = ["zorvelinib", "zorvelinb", "nikoran", ". nikoran", "efavirenz", "x",
            "several weeks before the event occurred and then stopped it"]
 
 
-@pytest.mark.parametrize("chunk_rows", [50_000, 40])
-def test_candidates_equal_brute_force(spark, chunk_rows):
+@pytest.mark.parametrize("block_rows", [50_000, 40, 7])
+def test_candidates_equal_brute_force(spark, block_rows):
     rows = _vocab_rows()
     vocab = spark.createDataFrame(rows, VOCAB)
     queries = spark.createDataFrame([(q,) for q in QUERIES], "query_name string")
     got = names.name_candidates(queries, vocab, k=15, query_bucket_rows=3,
-                                vocab_chunk_rows=chunk_rows).collect()
+                                vocab_block_rows=block_rows).collect()
     expected = _brute_force(QUERIES, rows, 15)
     by_query = {}
     for r in sorted(got, key=lambda r: (r.query_name, r.rank)):
@@ -67,6 +67,22 @@ def test_candidates_equal_brute_force(spark, chunk_rows):
     assert len(ranks) == len(got)
 
 
+def test_blocks_that_cannot_win_are_skipped(spark):
+    # Made-up names of two kinds that share few letters.
+    rng = random.Random(3)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(6, 12)))
+    rows = [(str(i), word("abcdefg" if i % 2 else "rstuvwxyz"), "RXNORM", "N") for i in range(600)]
+    queries = [row[1] for row in rows[::20]]
+    vocab = name_blocks.in_blocks(spark.createDataFrame(rows, VOCAB).withColumnRenamed("name", "candidate_name"), 30)
+    bounds = name_blocks.BlockBounds(vocab)
+    best = _brute_force(queries, rows, 5)
+    visits = spark.createDataFrame([(q, 0, best[q][-1][2]) for q in queries], "query_name string, block long, floor double")
+    seen = {(r.query_name, r.block) for r in name_blocks.other_blocks(visits, bounds).collect()}
+    assert len(bounds.block) >= 15 and len(seen) < 0.6 * len(queries) * len(bounds.block)
+    block = {r.rxcui: r.block for r in vocab.collect()}
+    assert {(q, block[rxcui]) for q in queries for _, rxcui, _ in best[q]} <= seen
+
+
 def test_ratio_examples():
     assert ratio(". nikoran", "nikoran") == pytest.approx(0.875)
     assert ratio("abc", "abc") == 1.0
