@@ -178,6 +178,28 @@ def concat_distinct(children: dict[str, DataFrame]) -> DataFrame:
     return stacked.groupBy(*REPORT_KEY).agg(*aggs)
 
 
+def flat_drug_rows(drug: DataFrame, demo: DataFrame, reac: DataFrame, outc: DataFrame,
+                   rpsr: DataFrame, ther: DataFrame) -> DataFrame:
+    """Every raw drug row with its report's demographics and child values, within its quarter.
+
+    Child columns hold the report's distinct values joined by '; '.  Their
+    tables are stacked, so one shuffle on the report collapses them all.
+    Exact repeats of demographic rows count once; differing ones repeat the
+    drug row.
+    """
+    key = ["quarter", *REPORT_KEY]
+    columns = {"pt": reac, "outc_cod": outc, "rpsr_cod": rpsr}
+    stacked = ther.select(*key, "start_dt", "end_dt", "dur", "dur_cod")
+    for name, child in columns.items():
+        stacked = stacked.unionByName(child.select(*key, name), allowMissingColumns=True)
+    texts = [*columns, "start_dt", "end_dt", "dur", "dur_cod"]
+    values = {name: F.array_sort(F.collect_set(name)) for name in texts}
+    children = stacked.groupBy(*key).agg(*[F.when(F.size(v) > 0, F.array_join(v, "; ")).alias(name) for name, v in values.items()])
+    people = demo.distinct()
+    return (drug.join(people, key, "left").join(children, key, "left")
+            .select(*key, *[c for c in drug.columns if c not in key], *[c for c in people.columns if c not in key], *texts))
+
+
 def case_view(drug: DataFrame, demo: DataFrame, reac: DataFrame, outc: DataFrame,
               rpsr: DataFrame, ther: DataFrame) -> DataFrame:
     """Each cleaned primary-suspect drug row with demographics and per-report lists.

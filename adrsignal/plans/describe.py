@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from adrsignal.plans import sql_fragments as _q
 from adrsignal.functions.codes import outcome_label
-from adrsignal.functions.dates import age_to_years
-from adrsignal.operators import clean, describe
+from adrsignal.functions.dates import age_to_years, parse_date
+from adrsignal.functions.text import normalize_text
+from adrsignal.operators import clean, describe, terms
 from adrsignal.plans.study import DEFAULT_DRUG, Study
 from adrsignal.tables import load_tables
 
@@ -110,6 +111,31 @@ def onset_histogram(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_DR
     return describe.onset_histogram(_onsets(spark, tables_dir, drug, "row"), bins, include_zero)
 
 
+def dashboard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and deaths by ingredient, year, sex and organ class, and in total over any of them.
+
+    A null stands for all values together, so missing values are called
+    unknown.  Only the organ class can have several values per case; totals over
+    classes are counted from one row per case, so no distinct count is needed.
+    """
+    t = load_tables(spark, tables_dir)
+    filled = lambda column: F.coalesce(F.nullif(column, F.lit("")), F.lit("unknown"))
+    died = t.outc.where(F.col("outc_cod") == "DE").select(*clean.REPORT_KEY).distinct().withColumn("died", F.lit(True))
+    cases = (clean.latest_case(t.demo).select(*clean.REPORT_KEY, filled(F.year(parse_date("fda_dt")).cast("string")).alias("year"),
+                                              filled(F.col("sex")).alias("sex"))
+             .join(clean.clean_drug(t.drug).select(*clean.REPORT_KEY, filled(F.col("prod_ai")).alias("prod_ai")), clean.REPORT_KEY)
+             .join(died, clean.REPORT_KEY, "left"))
+    classes = terms.primary_paths(t.hierarchy).select(normalize_text("pt_name").alias("pt"), "soc_name").distinct()
+    of_case = (clean.clean_reac(t.reac).select(*clean.REPORT_KEY, "pt").distinct().join(classes, "pt", "left")
+               .select(*clean.REPORT_KEY, filled(F.col("soc_name")).alias("soc_name")).distinct())
+    by_class = cases.join(of_case, clean.REPORT_KEY, "left").withColumn("soc_name", filled(F.col("soc_name")))
+    by = ["prod_ai", "year", "sex"]
+    sets = [[name for i, name in enumerate(by) if pick >> i & 1] + ["soc_name"] for pick in range(8)]
+    counts = F.count(F.lit(1)).alias("cases"), F.count_if("died").alias("deaths")
+    return (by_class.groupingSets(sets, *by, "soc_name").agg(*counts)
+            .unionByName(cases.cube(*by).agg(*counts), allowMissingColumns=True)
+            .select(*by, "soc_name", "cases", "deaths"))
+
 # --- DuckDB statements of what the descriptive queries return --------------
 
 DESCRIBE_AGE_SQL = f"""WITH {_q.LATEST}, x AS (SELECT {_q.age_years()} AS v FROM latest)
@@ -172,3 +198,16 @@ t AS (SELECT sum(n) AS total FROM c)
 SELECT bins.bin_no::INTEGER AS bin_no, label, coalesce(n, 0) AS count,
        CASE WHEN total > 0 THEN 100.0 * coalesce(n, 0) / total END AS percent
 FROM bins LEFT JOIN c USING (bin_no), t"""
+
+DASHBOARD_COUNTS_SQL = f"""
+WITH {_q.LATEST}, {_q.CLEAN_DRUG}, {_q.CLEAN_REAC},
+cases AS (
+  SELECT caseid, l.primaryid, coalesce(nullif(d.prod_ai, ''), 'unknown') AS prod_ai, coalesce(nullif(l.sex, ''), 'unknown') AS sex,
+         coalesce(year({_q.parse_date('l.fda_dt')})::VARCHAR, 'unknown') AS year,
+         (l.primaryid, caseid) IN (SELECT (primaryid, caseid) FROM ae_outc WHERE outc_cod = 'DE') AS died
+  FROM latest l JOIN clean_drug d USING (primaryid, caseid)),
+classes AS (SELECT {_q.norm('pt_name')} AS pt, soc_name FROM meddra_hierarchy WHERE primary_soc_fg = 'Y'),
+rows AS (SELECT c.*, coalesce(nullif(k.soc_name, ''), 'unknown') AS soc_name
+         FROM cases c LEFT JOIN clean_reac r USING (primaryid, caseid) LEFT JOIN classes k USING (pt))
+SELECT prod_ai, year, sex, soc_name, count(DISTINCT caseid) AS cases, count(DISTINCT caseid) FILTER (WHERE died) AS deaths
+FROM rows GROUP BY CUBE (prod_ai, year, sex, soc_name)"""

@@ -11,7 +11,7 @@ from adrsignal.operators import clean
 from adrsignal.plans import cleaning, signals
 from adrsignal.session import scratch_path, work_dir
 from adrsignal.sources import extracts, quarters, store
-from adrsignal.sources.sinks import write_csv
+from adrsignal.sources.sinks import read_csv, write_csv
 from adrsignal.tables import REPORT_TABLES, load_tables
 
 PARSED_DEMO_COLUMNS = ["quarter", "primaryid", "caseid", "caseversion", "age", "age_cod", "sex",
@@ -111,13 +111,22 @@ def write_signal_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = None
     for name, df in tables.items():
         path = write_csv(df, os.path.join(out_dir, name))
-        back = spark.read.option("header", True).csv(path)
+        back = read_csv(spark, path)
         c = back.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         out = c if out is None else out.unionByName(c)
     return out
 
 
+def case_view_flat(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per reported drug with all raw fields of its report; also written as one text table per quarter."""
+    t = load_tables(spark, tables_dir)
+    path = out_dir or scratch_path(spark, "case_view_flat")
+    flat = clean.flat_drug_rows(t.drug, t.demo, t.reac, t.outc, t.rpsr, t.ther)
+    write_csv(flat, path, folders="quarter")
+    return flat
+
+
 # --- DuckDB statements of what the ingest and storage queries return --------
 
 QUARTER_COVERAGE_SQL = """
@@ -141,3 +150,16 @@ DUPLICATE_COUNT_SQL = " UNION ALL ".join(
     f"count(*) - count(DISTINCT primaryid) AS extra, "
     f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ae_{n})) AS exact_repeats FROM ae_{n}"
     for n in ("demo", "drug", "reac", "outc", "ther", "indi", "rpsr"))
+
+_JOINED = "CASE WHEN count({0}) > 0 THEN string_agg(DISTINCT {0}, '; ' ORDER BY {0}) END AS {0}"
+_OF_REPORT = "quarter, primaryid, caseid"
+CASE_VIEW_FLAT_SQL = f"""
+WITH demo AS (SELECT DISTINCT * FROM ae_demo),
+r AS (SELECT {_OF_REPORT}, {_JOINED.format("pt")} FROM ae_reac GROUP BY ALL),
+o AS (SELECT {_OF_REPORT}, {_JOINED.format("outc_cod")} FROM ae_outc GROUP BY ALL),
+s AS (SELECT {_OF_REPORT}, {_JOINED.format("rpsr_cod")} FROM ae_rpsr GROUP BY ALL),
+t AS (SELECT {_OF_REPORT}, {", ".join(_JOINED.format(c) for c in ("start_dt", "end_dt", "dur", "dur_cod"))} FROM ae_ther GROUP BY ALL)
+SELECT {_OF_REPORT}, drug_seq, role_cod, drugname, prod_ai, route, dechal, rechal, caseversion, age, age_cod, sex, wt, fda_dt,
+       event_dt, occr_country, occp_cod, rept_cod, pt, outc_cod, rpsr_cod, start_dt, end_dt, dur, dur_cod
+FROM ae_drug LEFT JOIN demo USING ({_OF_REPORT}) LEFT JOIN r USING ({_OF_REPORT}) LEFT JOIN o USING ({_OF_REPORT})
+LEFT JOIN s USING ({_OF_REPORT}) LEFT JOIN t USING ({_OF_REPORT})"""

@@ -13,16 +13,18 @@ import logging
 import os
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrsignal.plans import sql_fragments as _q
 from adrsignal.functions import shrinkage
-from adrsignal.functions.text import normalize_terms, normalize_text
+from adrsignal.functions.dates import age_to_years
+from adrsignal.functions.text import is_known, normalize_terms, normalize_text
 from adrsignal.operators import clean, cohort, contingency, signals, terms, timeline
 from adrsignal.plans.study import DEFAULT_DRUG, Study
 from adrsignal.session import scratch_path
 from adrsignal.sources.sinks import write_csv
+from adrsignal.sources.staged_text import scan_counts, scan_text_tables
 from adrsignal.tables import ReportTables, load_tables
 
 log = logging.getLogger(__name__)
@@ -151,28 +153,39 @@ def incomplete_tables(spark: SparkSession, tables_dir: str,
 
 def attrition(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_DRUG,
               min_age: float = 0, max_age: float = 100) -> DataFrame:
-    """Rows and distinct reports left after each cleaning and cohort step."""
+    """Rows and distinct reports left after each cleaning and cohort step.
+
+    Each table is read once.  Its rows are counted per report and step reached,
+    and the steps' totals are sums over reports.
+    """
     t = load_tables(spark, tables_dir)
-    s = Study(t, drug=drug, min_age=min_age, max_age=max_age)
-    ps = t.drug.where(F.col("role_cod") == "PS")
-    known = clean.named_drug_rows(t.drug)
-    matched = cohort.filter_drug(s.clean_drug, drug)
-    with_demo = matched.join(s.clean_demo.select("primaryid", "caseid", "age_years"),
-                             ["primaryid", "caseid"])
-    aged = with_demo.where(F.col("age_years").between(float(min_age), float(max_age)))
-    steps = [("raw_demo", t.demo), ("latest_case", clean.latest_case(t.demo)),
-             ("clean_demo", s.clean_demo), ("raw_drug", t.drug), ("primary_suspect", ps),
-             ("known_name", known), ("clean_drug", s.clean_drug), ("drug_match", matched),
-             ("with_demo", with_demo), ("age_range", aged)]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct("primaryid").alias("reports"))
-             .select(F.lit(i).cast("int").alias("step_no"), F.lit(name).alias("step"),
-                     "rows", "reports")
-             for i, (name, df) in enumerate(steps, start=1)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    versions = Window.partitionBy("caseid").orderBy(*clean.version_order())
+    demo = (t.demo.withColumn("latest", F.row_number().over(versions) == 1)
+            .withColumn("age_years", F.when(F.col("latest"), age_to_years("age", "age_cod"))))
+    kept = F.col("latest") & F.col("age_years").isNotNull()
+    people = demo.groupBy("primaryid", "caseid").agg(F.count(F.lit(1)).alias("raw_demo"), F.count_if("latest").alias("latest_case"),
+                                                     F.count_if(kept).alias("clean_demo"), F.max(F.when(kept, F.col("age_years"))).alias("age_years"))
+    # A report's first named primary-suspect row is its clean one.
+    rows = clean.normalised_drug_rows(t.drug)
+    suspect = F.coalesce(F.col("role_cod") == "PS", F.lit(False))
+    known = suspect & is_known("drugname")
+    order = Window.partitionBy("primaryid").orderBy(F.desc("known"), *clean.drug_order())
+    rows = rows.withColumn("suspect", suspect).withColumn("known", known).withColumn("first", F.col("known") & (F.row_number().over(order) == 1))
+    matched = F.col("first") & cohort.drug_match(drug)
+    drugs = rows.groupBy("primaryid", "caseid").agg(
+        F.count(F.lit(1)).alias("raw_drug"), F.count_if("suspect").alias("primary_suspect"), F.count_if("known").alias("known_name"),
+        F.count_if("first").alias("clean_drug"), F.count_if(matched).alias("drug_match"))
+    both = people.join(drugs, ["primaryid", "caseid"], "full")
+    in_cohort = F.when(F.col("clean_demo") > 0, F.col("drug_match"))
+    both = both.withColumn("with_demo", in_cohort).withColumn(
+        "age_range", F.when(F.col("age_years").between(float(min_age), float(max_age)), in_cohort))
+    steps = ["raw_demo", "latest_case", "clean_demo", "raw_drug", "primary_suspect", "known_name", "clean_drug", "drug_match",
+             "with_demo", "age_range"]
+    of_report = both.groupBy("primaryid").agg(*[F.sum(step).alias(step) for step in steps])
+    totals = of_report.agg(*[F.struct(F.coalesce(F.sum(step), F.lit(0)).alias("rows"), F.count_if(F.col(step) > 0).alias("reports")).alias(step)
+                             for step in steps])
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(i).alias("step_no"), F.lit(step).alias("step"), F.col(step)["rows"].alias("rows"),
+                                                     F.col(step)["reports"].alias("reports")) for i, step in enumerate(steps, 1)])))
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,18 +314,23 @@ def pt_signal_report(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_D
     """
     out_dir = out_dir or scratch_path(spark, "pt_signal_report")
     t = load_tables(spark, tables_dir)
-    s = Study(t, drug=drug, min_age=min_age, max_age=max_age, min_a=min_a)
-    cells = _persist_table(spark, s.frequent, os.path.join(out_dir, "contingency"))
+    return _signal_report(Study(t, drug=drug, min_age=min_age, max_age=max_age, min_a=min_a), t.hierarchy, out_dir)
+
+
+def _fit_and_record(cells: DataFrame, drug: str, out_dir: str) -> tuple:
+    """The shrinkage prior fitted to the cells, also written to ``out_dir``; the default without any cells."""
     fit = signals.fit_prior(cells)
+    _theta_frame(cells.sparkSession, fit).withColumn("drug", F.lit(drug)).write.mode("overwrite").json(os.path.join(out_dir, "prior"))
     if fit is None:
-        warnings.warn(f"no reaction term has at least {min_a} reports with {drug!r}")
-        theta = shrinkage.DEFAULT_THETA
-    else:
-        theta = fit[0]
-    _theta_frame(spark, fit).withColumn("drug", F.lit(drug)).write.mode("overwrite") \
-        .json(os.path.join(out_dir, "prior"))
-    scored = signals.score(cells, theta).select(*SIGNAL_COLUMNS)
-    soc = (terms.term_classes(t.hierarchy).groupBy("pt")
+        warnings.warn(f"no reaction term has enough reports with {drug!r}")
+    return fit[0] if fit else shrinkage.DEFAULT_THETA
+
+
+def _signal_report(s: Study, hierarchy: DataFrame, out_dir: str) -> DataFrame:
+    spark = hierarchy.sparkSession
+    cells = _persist_table(spark, s.frequent, os.path.join(out_dir, "contingency"))
+    scored = signals.score(cells, _fit_and_record(cells, s.drug, out_dir)).select(*SIGNAL_COLUMNS)
+    soc = (terms.term_classes(hierarchy).groupBy("pt")
            .agg(F.min("soc_name").alias("soc_name")))
     report = signals.rank_by(scored.join(soc, "pt", "left"), "ror")
     report = _persist_table(spark, report, os.path.join(out_dir, "signals"))
@@ -320,6 +338,28 @@ def pt_signal_report(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_D
     return report.select(*SIGNAL_COLUMNS, "soc_name", "rank")
 
 
+def text_signal_report(spark: SparkSession, text_dir: str, hierarchy: DataFrame, drug: str = DEFAULT_DRUG,
+                       out_dir: str | None = None) -> DataFrame:
+    """The signal report from comma-separated demo, drug, reac and indi files.
+
+    Without an indication file, all other reports are the comparator.
+    """
+    tables = scan_text_tables(spark, text_dir)
+    # Text is parsed once, since many steps read the tables.
+    tables = {name: _persist_table(spark, df, scratch_path(spark, f"text-{name}")) for name, df in tables.items()}
+    comparator = "indication" if "indi" in tables else "all"
+    tables.setdefault("indi", spark.createDataFrame([], "primaryid bigint, caseid bigint, quarter string, indi_drug_seq int, indi_pt string"))
+    study = Study(load_tables(spark, text_dir).with_tables(**tables), drug=drug, comparator=comparator)
+    return _signal_report(study, hierarchy, out_dir or scratch_path(spark, "text_signal_report"))
+
+
+def score_counts(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Every measure for a text file of ready-made counts (pt, a, b, c, d), under a prior fitted to its rows."""
+    out_dir = out_dir or scratch_path(spark, "score_counts")
+    cells = _persist_table(spark, scan_counts(spark, path), os.path.join(out_dir, "contingency"))
+    return signals.score(cells, _fit_and_record(cells, path, out_dir)).select(*SIGNAL_COLUMNS)
+
+
 def annotate_soc(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_DRUG) -> DataFrame:
     t = load_tables(spark, tables_dir)
     s = Study(t, drug=drug)
@@ -452,33 +492,57 @@ def signal_timeline(spark: SparkSession, tables_dir: str, drug: str = DEFAULT_DR
         "quarter", "pt", "a", "b", "c", "d", "ror", "ci_low_ror", "ci_high_ror")
 
 
-def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
-                     fit: bool = True) -> DataFrame:
-    """Every observed (drug, term) pair scored against all other reports.
+def pair_cells(t: ReportTables, min_a: int = 1) -> DataFrame:
+    """Cells of every observed (drugname, pt) pair with at least ``min_a`` reports, against all other reports.
 
     Reports meet their terms once.  One aggregation keyed by drug and term
     counts the observed pairs and, under a null term, each drug's reports.  A
     report has one suspect drug, so a term's reports are the sum over drugs.
-    The prior is fitted over all pairs kept, with the likelihood conditioned
-    on the minimum count.
     """
-    t = load_tables(spark, tables_dir)
     s = Study(t)
     terms_of = s.clean_reac.groupBy("primaryid").agg(F.collect_set("pt").alias("pts"))
     reports = (s.clean_drug.select("primaryid", "caseid", "drugname")
                .join(s.clean_demo.select("primaryid", "caseid"), ["primaryid", "caseid"]).join(terms_of, "primaryid"))
     counts = (reports.select("drugname", F.explode(F.concat(F.array(F.lit(None).cast("string")), "pts")).alias("pt"))
               .groupBy("drugname", "pt").agg(F.count(F.lit(1)).alias("a")))
-    counts = _persist_table(spark, counts, scratch_path(spark, "pair_counts"))
+    counts = _persist_table(t.spark, counts, scratch_path(t.spark, "pair_counts"))
     of_drug, pairs = counts.where("pt is null"), counts.where("pt is not null")
     total = of_drug.agg(F.sum("a")).first()[0] or 0
-    cells = (pairs.where(F.col("a") >= min_a)
-             .join(of_drug.select("drugname", F.col("a").alias("n_drug")), "drugname")
-             .join(pairs.groupBy("pt").agg(F.sum("a").alias("n_term")), "pt")
-             .select("drugname", "pt", "a",
-                     (F.col("n_drug") - F.col("a")).alias("b"),
-                     (F.col("n_term") - F.col("a")).alias("c"),
-                     (F.lit(total) - F.col("n_drug") - F.col("n_term") + F.col("a")).alias("d")))
+    return (pairs.where(F.col("a") >= min_a)
+            .join(of_drug.select("drugname", F.col("a").alias("n_drug")), "drugname")
+            .join(pairs.groupBy("pt").agg(F.sum("a").alias("n_term")), "pt")
+            .select("drugname", "pt", "a",
+                    (F.col("n_drug") - F.col("a")).alias("b"),
+                    (F.col("n_term") - F.col("a")).alias("c"),
+                    (F.lit(total) - F.col("n_drug") - F.col("n_term") + F.col("a")).alias("d")))
+
+
+def emerging_signals(spark: SparkSession, tables_dir: str, min_a: int = 3) -> DataFrame:
+    """Pairs of all drugs and terms that became a signal with the newest quarter.
+
+    The database is counted twice: as it stands, and as it stood before that
+    quarter's rows.  A signal has at least ``min_a`` reports and a lower bound
+    of the information component above zero.
+    """
+    t = load_tables(spark, tables_dir)
+    newest = t.demo.agg(F.max("quarter")).first()[0]
+    upto = lambda keep: t.with_tables(**{name: t.table(name).where(keep) for name in ("demo", "drug", "reac")})
+    is_signal = (F.col("a") >= min_a) & (F.col("ic_025") > 0)
+    now = signals.with_ic(pair_cells(upto(F.col("quarter") <= newest), min_a)).where(is_signal)
+    before = signals.with_ic(pair_cells(upto(F.col("quarter") < newest))).select(
+        "drugname", "pt", F.col("a").alias("a_before"), is_signal.alias("known"))
+    return (now.join(before, ["drugname", "pt"], "left").where(~F.coalesce("known", F.lit(False)))
+            .select("drugname", "pt", F.coalesce("a_before", F.lit(0)).alias("a_before"), "a", "b", "c", "d", "ic", "ic_025"))
+
+
+def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
+                     fit: bool = True) -> DataFrame:
+    """Every observed (drug, term) pair scored against all other reports.
+
+    The prior is fitted over all pairs kept, with the likelihood conditioned
+    on the minimum count.
+    """
+    cells = pair_cells(load_tables(spark, tables_dir), min_a)
     cells = _persist_table(spark, cells, scratch_path(spark, "screen_all_pairs"))
     scored = signals.with_ic(signals.with_prr(signals.with_ror(cells)))
     scored = signals.bh_adjust(signals.with_fisher(scored), keys=["drugname"])
@@ -559,3 +623,39 @@ socc AS (SELECT soc_name, count(DISTINCT primaryid) FILTER (WHERE arm = 1) AS a,
                 count(DISTINCT primaryid) FILTER (WHERE arm = 0) AS c
          FROM arms JOIN ev USING (primaryid) JOIN fs USING (pt) GROUP BY soc_name)
 SELECT soc_name, a, n1 - a AS b, c, n0 - c AS d FROM socc, sizes"""
+
+ATTRITION_SQL = f"""{_q.cohort()},
+with_demo AS (SELECT m.primaryid, d.age_years FROM matched m JOIN clean_demo d USING (primaryid, caseid)),
+steps AS (
+  SELECT 1 AS step_no, 'raw_demo' AS step, primaryid FROM ae_demo UNION ALL SELECT 2, 'latest_case', primaryid FROM latest
+  UNION ALL SELECT 3, 'clean_demo', primaryid FROM clean_demo UNION ALL SELECT 4, 'raw_drug', primaryid FROM ae_drug
+  UNION ALL SELECT 5, 'primary_suspect', primaryid FROM ps_named
+  UNION ALL SELECT 6, 'known_name', primaryid FROM ps_named WHERE drugname IS NOT NULL AND drugname NOT IN ('', 'unknown')
+  UNION ALL SELECT 7, 'clean_drug', primaryid FROM clean_drug UNION ALL SELECT 8, 'drug_match', primaryid FROM matched
+  UNION ALL SELECT 9, 'with_demo', primaryid FROM with_demo
+  UNION ALL SELECT 10, 'age_range', primaryid FROM with_demo WHERE age_years BETWEEN 0 AND 100)
+SELECT step_no, step, count(*) AS rows, count(DISTINCT primaryid) AS reports FROM steps GROUP BY ALL"""
+
+
+def _pairs_sql(quarters: str) -> str:
+    """Cells and information component of all drug and term pairs in the rows of some quarters."""
+    sql = f"""WITH {_q.CLEAN_DEMO}, {_q.CLEAN_DRUG}, {_q.CLEAN_REAC},
+ev AS (SELECT DISTINCT primaryid, pt FROM clean_reac),
+pop AS (SELECT primaryid, drugname FROM clean_drug JOIN clean_demo USING (primaryid, caseid) WHERE primaryid IN (SELECT primaryid FROM ev)),
+ab AS (SELECT drugname, pt, count(*) AS a FROM pop JOIN ev USING (primaryid) GROUP BY ALL),
+r AS (SELECT drugname, count(*) AS r FROM pop GROUP BY ALL), k AS (SELECT pt, sum(a)::BIGINT AS k FROM ab GROUP BY ALL),
+total AS (SELECT count(*) AS n FROM pop),
+x AS (SELECT *, r + 0.5 AS rr, k + 0.5 AS kk, 0.5 * (n + 2.0) * (n + 2.0) / (rr * kk) AS g
+      FROM ab JOIN r USING (drugname) JOIN k USING (pt) CROSS JOIN total)
+SELECT drugname, pt, a, r - a AS b, k - a AS c, n - r - k + a AS d, log2((a + 0.5) * (n + 2.0) * (n + 2.0) / ((n + g) * rr * kk)) AS ic,
+       ic - 2 * sqrt(((n + g - a - 0.5) / ((a + 0.5) * (1 + n + g)) + (n + 2 - rr) / (rr * (3 + n)) + (n + 2 - kk) / (kk * (3 + n))) / (ln(2) * ln(2))) AS ic_025
+FROM x"""
+    for table in ("ae_demo", "ae_drug", "ae_reac"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE quarter {quarters} (SELECT max(quarter) FROM  ae_demo))")
+    return sql
+
+
+EMERGING_SIGNALS_SQL = f"""
+SELECT drugname, pt, coalesce(old.a, 0) AS a_before, now.a, now.b, now.c, now.d, now.ic, now.ic_025
+FROM ({_pairs_sql("<=")}) now LEFT JOIN ({_pairs_sql("<")}) old USING (drugname, pt)
+WHERE now.a >= 3 AND now.ic_025 > 0 AND NOT coalesce(old.a >= 3 AND old.ic_025 > 0, false)"""
