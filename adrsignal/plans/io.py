@@ -11,8 +11,9 @@ from adrsignal.operators import clean
 from adrsignal.plans import cleaning, signals
 from adrsignal.session import scratch_path, work_dir
 from adrsignal.sources import extracts, quarters, store
+from adrsignal.sources.current_cases import merge_versions
 from adrsignal.sources.sinks import read_csv, write_csv
-from adrsignal.tables import REPORT_TABLES, load_tables
+from adrsignal.tables import REPORT_TABLES, exists, load_tables
 
 PARSED_DEMO_COLUMNS = ["quarter", "primaryid", "caseid", "caseversion", "age", "age_cod", "sex",
                        "wt", "fda_dt", "event_dt", "occr_country"]
@@ -48,6 +49,14 @@ def parse_reac_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parsed(spark, tables_dir, "REAC")
 
 
+def current_cases(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Current case versions after the newly arrived demographic lines were merged into the stored ones."""
+    store_dir = store_dir or scratch_path(spark, "current_cases")
+    if not exists(spark, store_dir):
+        merge_versions(spark, store_dir, load_tables(spark, tables_dir).demo.select(*PARSED_DEMO_COLUMNS))
+    return merge_versions(spark, store_dir, parse_demo_lines(spark, tables_dir).select(*PARSED_DEMO_COLUMNS)).select(*PARSED_DEMO_COLUMNS)
+
+
 def quarter_coverage(spark: SparkSession, tables_dir: str, first: str = "2019Q1",
                      last: str = "2024Q4") -> DataFrame:
     t = load_tables(spark, tables_dir)
