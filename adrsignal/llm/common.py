@@ -7,8 +7,6 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrsignal.session import scratch_path
-
 # ASCII white space; words are the longest runs of other characters.
 SEPARATOR = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,18 +20,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to the shared work folder and read it back.
-
-    Cuts the lineage: later steps read the files, also after executors were
-    lost, and Spark plans them from the measured size.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small_text_batches(spark: SparkSession) -> None:
     """Bound what a Python worker holds at once when texts are long.
 

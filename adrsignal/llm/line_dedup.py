@@ -13,7 +13,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrsignal.llm.common import WORD, staged
+from adrsignal.llm.common import WORD
+from adrsignal.session import staged
 
 LEAST_SITES = 3
 # Lines without two letters or digits side by side, such as a bracket, are never boilerplate.

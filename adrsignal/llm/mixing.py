@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrsignal.llm.common import WORD, staged
+from adrsignal.llm.common import WORD
+from adrsignal.session import staged
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrsignal.llm.common import let, staged, words
+from adrsignal.llm.common import let, words
+from adrsignal.session import staged
 
 WINDOW = 5
 SIGNS = "[#*$%&|<>]"

@@ -5,6 +5,7 @@ segment tree over the leaves keeps characters and tokens of every subtree.  An
 edit finds its leaves by character sums, together with the leaves that hold the
 character before it and the one after it.  Only these are encoded anew, once all
 edits are in and for many documents together, and the sums above them follow.
+Where text outgrows its leaves, new leaves are put between the others.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ class TokenTree:
         self.changed: set[int] = set()
 
     @classmethod
-    def over(cls, leaves: list[str], tokens: list[int]) -> TokenTree:
-        width = 1 << max(0, len(leaves) - 1).bit_length()
+    def over(cls, leaves: np.ndarray) -> TokenTree:
+        """The tree over leaves given by their characters (row 0) and tokens (row 1)."""
+        width = 1 << max(0, leaves.shape[1] - 1).bit_length()
         nodes = np.zeros((2, 2 * width), np.int64)
-        nodes[0, width:width + len(leaves)] = [len(leaf) for leaf in leaves]
-        nodes[1, width:width + len(leaves)] = tokens
+        nodes[:, width:width + leaves.shape[1]] = leaves
         level = width
         while level > 1:
             nodes[:, level // 2:level] = nodes[:, level:2 * level:2] + nodes[:, level + 1:2 * level:2]
@@ -52,6 +53,23 @@ class TokenTree:
                 node += 1
         return node - self.width, start
 
+    def replace_leaves(self, first: int, last: int, lengths: list[int]) -> None:
+        """Put changed leaves of the given lengths in the place of those from ``first`` to ``last``."""
+        more = len(lengths) - (last - first + 1)
+        if more <= 0:
+            for leaf, chars in zip_longest(range(first, last + 1), lengths, fillvalue=0):
+                self.set_leaf(leaf, 0, chars)
+            self.changed.update(range(first, last + 1))
+            return
+        old = self.nodes[:, self.width:]
+        new = np.array([lengths, [0] * len(lengths)], np.int64)
+        leaves = np.concatenate([old[:, :first], new, old[:, last + 1:]], axis=1)
+        used = int(np.flatnonzero(leaves[0]).max()) + 1
+        changed = {leaf if leaf < first else leaf + more for leaf in self.changed if not first <= leaf <= last}
+        grown = TokenTree.over(leaves[:, :used])
+        self.nodes, self.width = grown.nodes, grown.width
+        self.changed = {leaf for leaf in changed if leaf < used} | set(range(first, first + len(lengths)))
+
     def set_leaf(self, leaf: int, row: int, value: int) -> None:
         node = leaf + self.width
         change = value - self.nodes[row, node]
@@ -81,7 +99,7 @@ class EditCounter:
     def trees(self, texts: list[str]) -> list[TokenTree]:
         leaves = [leaves_of(text, self.find_end) for text in texts]
         tokens = iter(self.count(list(chain.from_iterable(leaves))))
-        return [TokenTree.over(own, list(islice(tokens, len(own)))) for own in leaves]
+        return [TokenTree.over(np.array([[len(leaf) for leaf in own], list(islice(tokens, len(own)))], np.int64)) for own in leaves]
 
     def edit(self, text: str, tree: TokenTree, start: int, length: int, new: str) -> str:
         """The text with ``length`` characters from ``start`` replaced.  The tree's tokens wait for ``settle``."""
@@ -91,12 +109,7 @@ class EditCounter:
         last, last_start = tree.leaf_at(min(end, len(text) - 1)) if text else (0, 0)
         region_end = last_start + int(tree.nodes[0, tree.width + last])
         region = text[region_start:start] + new + text[end:region_end]
-        parts, slots = leaves_of(region, self.find_end), last - first + 1
-        # The region keeps its leaves; what no longer fits goes to the last one.
-        lengths = [len(part) for part in parts[:slots - 1]] + [sum(map(len, parts[slots - 1:]))]
-        for leaf, chars in zip_longest(range(first, last + 1), lengths, fillvalue=0):
-            tree.set_leaf(leaf, 0, chars)
-            tree.changed.add(leaf)
+        tree.replace_leaves(first, last, [len(part) for part in leaves_of(region, self.find_end)])
         return text[:region_start] + region + text[region_end:]
 
     def settle(self, edited: list[tuple[str, TokenTree]]) -> list[int]:
@@ -134,30 +147,39 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) ->
     places refer to the text as the earlier edits left it and are cut to its
     bounds.  Null replacements delete, null numbers count as 0, and edits of
     unknown documents are ignored.  A document's edits are read one by one.
+    Rows with the same doc_id all get its edits and are all returned; equal ones
+    are edited once.
     """
     columns = ["doc_id", "text", "n_tokens", "tree", "n_tokens_before", "encoded_chars"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, doc = EditCounter(vocabulary), None
+        # Rows of the document whose edits are being read: id, text, tree, tokens before, number of equal rows.
+        counter, rows = EditCounter(vocabulary), []
 
         def settled(docs: list) -> pd.DataFrame:
-            encoded = counter.settle([(text, tree) for _, text, tree, _ in docs])
-            return pd.DataFrame([(doc_id, text, int(tree.nodes[1, 1]), tree.nodes.astype("<i4").tobytes(), before, chars)
-                                 for (doc_id, text, tree, before), chars in zip(docs, encoded)], columns=columns)
+            encoded = counter.settle([(text, tree) for _, text, tree, *_ in docs])
+            return pd.DataFrame([row for (doc_id, text, tree, before, copies), chars in zip(docs, encoded) for row in
+                                 [(doc_id, text, int(tree.nodes[1, 1]), tree.nodes.astype("<i4").tobytes(), before, chars)] * copies], columns=columns)
 
         for batch in batches:
             done = []
             for doc_id, text, tree, start, length in zip(*(batch[c] for c in ("doc_id", "text", "tree", "start", "length"))):
                 if tree is not None:
-                    if doc:
-                        done.append(doc)
+                    if rows and rows[0][0] != doc_id:
+                        done += rows
+                        rows = []
+                    equal = next((row for row in rows if row[1] == text), None)
+                    if equal:
+                        equal[4] += 1
+                        continue
                     nodes = np.frombuffer(tree, "<i4").reshape(2, -1).astype(np.int64)
-                    doc = [doc_id, text, TokenTree(nodes), int(nodes[1, 1])]
-                elif doc and doc[0] == doc_id:
-                    doc[1] = counter.edit(doc[1], doc[2], int(start), int(length), text or "")
+                    rows.append([doc_id, text, TokenTree(nodes), int(nodes[1, 1]), 1])
+                elif rows and rows[0][0] == doc_id:
+                    for row in rows:
+                        row[1] = counter.edit(row[1], row[2], int(start), int(length), text or "")
             yield settled(done)
-        if doc:
-            yield settled([doc])
+        if rows:
+            yield settled(rows)
 
     number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
     none = F.lit(0).cast("long")

@@ -23,8 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrsignal.llm.common import small_text_batches, staged
-from adrsignal.session import scratch_path
+from adrsignal.llm.common import small_text_batches
+from adrsignal.session import scratch_path, staged
 
 # Payloads from this size on are stored once.
 LEAST_SHARED_BYTES = 1000

@@ -51,3 +51,21 @@ def test_edits_keep_exact_counts(spark, vocabulary):
             start = min(start, len(text))
             text = text[:start] + (new or "") + text[start + length:]
         assert (rows[i].text, rows[i].n_tokens) == (text, count(text))
+
+
+def test_growing_texts_encode_little_and_repeated_rows_agree(spark, vocabulary):
+    docs = spark.createDataFrame([(1, ""), (1, ""), (2, "one"), (2, "other")], "doc_id long, text string")
+    edits = spark.createDataFrame([(i, 1, 99, 0, " more") for i in (1, 2)], "doc_id long, seq int, start long, length long, replacement string")
+    edited = token_counts.apply_edits(token_counts.count_tokens(docs, vocabulary), edits, vocabulary)
+    assert sorted(r.text for r in edited.collect()) == [" more", " more", "one more", "other more"]
+
+    counter, text, encoded = token_counts.EditCounter(vocabulary), "", 0
+    tree, count = counter.trees([text])[0], Tokenizer.from_file(PATH).encode
+    for i in range(400):  # pieces at the end, then in the middle, each one counted at once
+        text = counter.edit(text, tree, len(text) if i < 300 else len(text) // 2, 0, f"piece number {i} ")
+        encoded += counter.settle([(text, tree)])[0]
+    assert tree.nodes[1, 1] == len(count(text, add_special_tokens=False).ids) and encoded < 12 * len(text)
+    for i in range(50):  # many edits before one count
+        text = counter.edit(text, tree, 37 * i, 20 * (i % 3), "x y " * (i % 5 * 40))
+    counter.settle([(text, tree)])
+    assert tree.nodes[1, 1] == len(count(text, add_special_tokens=False).ids) and tree.nodes[0, 1] == len(text)
