@@ -20,7 +20,7 @@ from adrsignal.plans import sql_fragments as _q
 from adrsignal.functions import shrinkage
 from adrsignal.functions.dates import age_to_years
 from adrsignal.functions.text import is_known, normalize_terms, normalize_text
-from adrsignal.operators import clean, cohort, contingency, signals, terms, timeline
+from adrsignal.operators import clean, cohort, contingency, ranking, signals, terms, timeline
 from adrsignal.plans.study import DEFAULT_DRUG, Study
 from adrsignal.session import scratch_path
 from adrsignal.sources.sinks import write_csv
@@ -556,6 +556,19 @@ def screen_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3,
                          "p_adj_bh", "ebgm")
 
 
+def rank_all_pairs(spark: SparkSession, tables_dir: str, min_a: int = 3) -> DataFrame:
+    """All drug and term pairs in one ranking by the lower bound of the information component.
+
+    Unlike the screen, which adjusts p-values for the terms of one drug, this
+    takes all pairs as one family of tests: what counts when a whole database is
+    searched for its strongest signals.
+    """
+    cells = signals.with_fisher(signals.with_ic(pair_cells(load_tables(spark, tables_dir), min_a)))
+    adjusted = ranking.bh_adjust_rows(cells, "p_val_fisher", ["drugname", "pt"])
+    ranked = ranking.rank_rows(adjusted, [F.desc("ic_025"), F.col("drugname"), F.col("pt")])
+    return ranked.select("rank", "drugname", "pt", "a", "b", "c", "d", "ic", "ic_025", "p_val_fisher", "p_adj_bh")
+
+
 # --- DuckDB statements of what the cohort and signal queries return --------
 
 FILTER_DRUG_SQL = (f"{_q.cohort()} SELECT primaryid, caseid, drug_seq, drugname, prod_ai "

@@ -5,10 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from adrsignal.plans import cleaning, signals
+from adrsignal.plans import cleaning, describe, io, signals
 from adrsignal.plans.study import Study
+from adrsignal.streaming.latest_case import current_table, run_latest_case_stream
 from adrsignal.tables import load_tables
-from builders import demo, drug, write_store
+from builders import DEMO, demo, drug, write_store
 
 HEADINGS = ("1", "2", "3", "4")
 
@@ -45,6 +46,38 @@ def test_signal_report_warns_without_frequent_terms(spark, store, tmp_dir):
         assert signals.pt_signal_report(spark, store, "absent", out_dir=tmp_dir).count() == 0
 
 
+def test_chosen_terms_classes_and_ranks(spark, store):
+    ranks = lambda by: [tuple(r) for r in signals.rank_signals(spark, store, "zorvex", by=by).orderBy("rank").collect()]
+    assert ranks("a") == [(1, "fever", 4.0), (2, "rash", 3.0)]
+    assert ranks("ror") == [(1, "rash", pytest.approx(4.5)), (2, "fever", None)]
+    chosen = signals.analyze_events(spark, store, "zorvex", terms_list=[" Fever."], methods=("prr",)).collect()
+    assert [tuple(r) for r in chosen] == [("fever", 4, None, pytest.approx(2.5), None, None)]
+    classes = signals.soc_signal_report(spark, store, "zorvex").collect()
+    assert [(r.soc_name, r.a, r.b, r.c, r.d, r["rank"]) for r in classes] == [("Skin", 3, 1, 2, 3, 1)]
+    assert classes[0].ror == pytest.approx(4.5) and classes[0].p_adj_bh == classes[0].p_val_fisher == pytest.approx(11 / 21)
+
+
+def test_cohort_description_and_stored_rows(spark, store, tmp_dir):
+    found = {(r.section, r.item, r.measure): r.value for r in describe.describe_cohort(spark, store, "zorvex").collect()}
+    expected = {("age", None, "count"): 4, ("age", None, "mean"): 40, ("age", None, "missing"): 0, ("sex", "F", "rows"): 4,
+                ("sex", "F", "percent"): 100, ("delay", None, "p50"): 35, ("delay", None, "max"): 35}
+    assert {key: found[key] for key in expected} == expected
+    stored = {r.table_name: r.rows for r in io.materialize_clean(spark, store, tmp_dir).collect()}
+    assert stored == {"demo": 9, "drug": 9, "reac": 13, "indi": 9, "outc": 0, "ther": 0, "rpsr": 0}
+
+
+def test_stream_goes_on_where_it_stopped(spark, tmp_dir):
+    source, state = os.path.join(tmp_dir, "arriving"), os.path.join(tmp_dir, "state")
+
+    def after(*rows):
+        spark.createDataFrame(rows, DEMO).coalesce(1).write.mode("append").parquet(source)
+        log = run_latest_case_stream(spark, source, state)
+        return {r.caseid: r.primaryid for r in current_table(spark, log).collect()}, len(os.listdir(log))
+    assert after(demo(11, 1), demo(21, 2, fda="20240301")) == ({1: 11, 2: 21}, 1)
+    # A newer version of case 1, an older one of case 2 that arrives late, and a new case: only they are read.
+    assert after(demo(12, 1, fda="20240401"), demo(22, 2, fda="20240201"), demo(31, 3, fda=None)) == ({1: 12, 2: 21, 3: 31}, 2)
+
+
 def test_all_pairs_count_reports_with_a_reaction(spark, store):
     rows = signals.screen_all_pairs(spark, store, fit=False).collect()
     # Eight reports have a reaction, four of them zorvex.
