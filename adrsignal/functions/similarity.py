@@ -38,19 +38,32 @@ def name_ratio(a, b) -> Column:
 
 
 class EncodedNames:
-    """Names as one flat array of character codes with row offsets."""
+    """Names as one flat array of character codes, each name between two borders (-2)."""
 
-    def __init__(self, names: list[str], alphabet: dict[str, int] | None = None):
-        self.alphabet = {} if alphabet is None else alphabet
+    def __init__(self, names: list[str]):
+        self.alphabet: dict[str, int] = {}
         self.lengths = np.array([len(n) for n in names], dtype=np.int64)
-        self.offsets = np.concatenate([[0], np.cumsum(self.lengths)])
-        self.flat = np.array([self.alphabet.setdefault(ch, len(self.alphabet))
-                              for n in names for ch in n], dtype=np.int64)
+        self.flat = np.full(int(self.lengths.sum()) + len(names) + 1, -2, dtype=np.int64)
+        self.starts = np.cumsum(self.lengths + 1) - self.lengths
+        self.flat[_ranges(self.starts, self.lengths)[1]] = [self.alphabet.setdefault(ch, len(self.alphabet)) for n in names for ch in n]
+        # Pairs of neighbouring characters, numbered; a name's last character begins none.
+        pairs = np.where((self.flat[:-1] >= 0) & (self.flat[1:] >= 0), self._pair_codes(self.flat), -1)
+        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
 
     def encode(self, text: str) -> np.ndarray:
         """Codes of a query; characters no name contains get -1."""
         return np.array([self.alphabet.get(ch, -1) for ch in text], dtype=np.int64)
 
+    def _pair_codes(self, codes: np.ndarray) -> np.ndarray:
+        return codes[:-1] * len(self.alphabet) + codes[1:]
+
+    def pairs_of(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the query's pairs that some name contains, and where each begins in the query."""
+        codes = np.where((query[:-1] >= 0) & (query[1:] >= 0), self._pair_codes(query), -3)
+        number = np.minimum(np.searchsorted(self.pairs, codes), self.pairs.size - 1)
+        at = np.flatnonzero(self.pairs[number] == codes)
+        return number[at], at
+
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenated aranges start..start+count, with the index of each range."""
@@ -59,81 +72,115 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner, np.repeat(starts, counts) + within
 
 
+def _common_runs(query: np.ndarray, names: EncodedNames, rows: np.ndarray):
+    """All longest runs of two or more characters that the query shares with a name.
+
+    Returns the name's place in ``rows``, the run's begin in the query and in the name, and its size.
+    """
+    number, at = names.pairs_of(query)
+    by_pair = at[np.argsort(number, kind="stable")]
+    count = np.bincount(number, minlength=names.pairs.size)
+    first = np.cumsum(count) - count
+    name, place = _ranges(names.starts[rows], names.lengths[rows])
+    pair = names.pair_at[place]
+    hit = np.flatnonzero(count[pair])
+    cell, found = _ranges(first[pair[hit]], count[pair[hit]])
+    i, place, name = by_pair[found], place[hit][cell], name[hit][cell]
+    # The query between borders of its own, which equal no character of a name.
+    bordered = np.concatenate([[-1], query, [-1]])
+    begins = np.flatnonzero(bordered[i] != names.flat[place - 1])
+    i, place, name = i[begins], place[begins], name[begins]
+    size = np.full(i.size, 2)
+    growing = np.arange(i.size)
+    while growing.size:
+        growing = growing[bordered[i[growing] + size[growing] + 1] == names.flat[place[growing] + size[growing]]]
+        size[growing] += 1
+    return name, i, place - names.starts[rows][name], size
+
+
+def _add_single_characters(total: np.ndarray, query: np.ndarray, names: EncodedNames, rows: np.ndarray, gaps) -> None:
+    """Add the blocks of one character in gaps where query and name share no longer run.
+
+    The first query character that stands in the name's part is the next
+    block, at its first place there; nothing before it can match.
+    """
+    name, from_i, to_i, from_j, to_j = gaps
+    # Per query position and letter, where that letter comes next; the last column is for letters the query lacks.
+    letters, code = np.unique(query, return_inverse=True)
+    column = np.full(len(names.alphabet) + 1, letters.size)
+    column[letters] = np.arange(letters.size)
+    width = letters.size + 1
+    following = np.full((query.size + 1, width), query.size)
+    following[np.arange(query.size), code] = np.arange(query.size)
+    following = np.minimum.accumulate(following[::-1], axis=0)[::-1].ravel()
+    gap, place = _ranges(names.starts[rows][name] + from_j, to_j - from_j)
+    letter = column[names.flat[place]]
+    from_i = from_i.copy()
+    while gap.size:
+        where = following[from_i[gap] * width + letter]
+        open_ = np.flatnonzero(where < to_i[gap])
+        gap, letter, where = gap[open_], letter[open_], where[open_]
+        if not gap.size:
+            return
+        head = np.flatnonzero(np.diff(gap, prepend=-1))
+        nearest = np.minimum.reduceat(where, head)
+        np.add.at(total, name[gap[head]], 1)
+        from_i[gap[head]] = nearest + 1
+        # Go on behind the matched character of the name.
+        sizes = np.diff(head, append=gap.size)
+        matches = where == np.repeat(nearest, sizes)
+        passed = np.cumsum(matches) - matches
+        behind = np.flatnonzero(passed > np.repeat(passed[head], sizes))
+        gap, letter = gap[behind], letter[behind]
+
+
 def matched_chars(query: np.ndarray, names: EncodedNames, rows: np.ndarray) -> np.ndarray:
     """M of ``ratio`` between one query and the chosen names, all at once.
 
     ``query`` holds the query's character codes (:meth:`EncodedNames.encode`).
-    Works on the matching cells (i, j) only, each with the diagonal run of
-    matches ending there.  Every round takes, per open task (one name and a
-    query range by name range), the longest block inside the task, keeping
-    the one that ends first in the query and then first in the name (the
-    matching-blocks rule); the block's size adds to M and each remaining
-    cell moves to the range left of the block, the range right of it, or
-    drops out.
+    Works on the runs of two or more characters that query and name share.
+    Every round takes, per open task (one name and a query range by name
+    range), the longest run inside the task, keeping the one that begins first
+    in the query and then first in the name (the matching-blocks rule).  Its
+    size adds to M, and each remaining run is cut to the range left of it or
+    right of it, or drops out: none is long enough to reach into both.  Ranges
+    without such runs can only match single characters.
     """
     total = np.zeros(rows.size, dtype=np.int64)
     if query.size == 0 or rows.size == 0:
         return total
-    # Characters of the chosen names: (name, position j, code).
-    name_of, at = _ranges(names.offsets[rows], names.lengths[rows])
-    cj_all = at - names.offsets[rows][name_of]
-    code = names.flat[at]
-    # Join each name character to the query positions holding the same code.
-    q_order = np.argsort(query, kind="stable")
-    q_codes = query[q_order]
-    lo = np.searchsorted(q_codes, code, "left")
-    hi = np.searchsorted(q_codes, code, "right")
-    pair, q_at = _ranges(lo, hi - lo)
-    name = name_of[pair]
-    cj = cj_all[pair]
-    ci = q_order[q_at]
-    if name.size == 0:
-        return total
-    # Diagonal runs: consecutive cells along one diagonal of one name.
-    diag = cj - ci
-    n_diag = query.size + int(names.lengths[rows].max()) + 1
-    order = np.argsort((name * n_diag + (diag + query.size)) * (query.size + 1) + ci)
-    name, ci, cj, diag = name[order], ci[order], cj[order], diag[order]
-    start = np.ones(name.size, dtype=bool)
-    start[1:] = (name[1:] != name[:-1]) | (diag[1:] != diag[:-1]) | (ci[1:] != ci[:-1] + 1)
-    idx = np.arange(name.size)
-    crun = idx - np.maximum.accumulate(np.where(start, idx, 0)) + 1
-    n_names = rows.size
-    span_j = int(names.lengths[rows].max()) + 1
-    cells_span = (query.size + 1) * span_j
-    # Open tasks of this round: their name and the low ends of both ranges
-    # (the high ends are implied by which cells still belong to the task).
-    task_name = np.arange(n_names)
-    task_alo = np.zeros(n_names, dtype=np.int64)
-    task_blo = np.zeros(n_names, dtype=np.int64)
-    cell_task = name
-    while cell_task.size:
-        # A run is cut where the task's ranges begin.
-        val = np.minimum(crun, np.minimum(ci - task_alo[cell_task] + 1,
-                                          cj - task_blo[cell_task] + 1))
-        # Longest block per task, then first in the query, then first in the
-        # name: one packed score per cell, maximised per task.
-        score = val * cells_span + (cells_span - 1 - (ci * span_j + cj))
-        best_score = np.full(task_name.size, -1, dtype=np.int64)
-        np.maximum.at(best_score, cell_task, score)
-        best = np.flatnonzero(score == best_score[cell_task])
-        bt = cell_task[best]
-        size = val[best]
-        end_i, end_j = ci[best], cj[best]
-        np.add.at(total, task_name[bt], size)
-        start_i, end_i1 = end_i - size + 1, end_i + 1
-        start_j, end_j1 = end_j - size + 1, end_j + 1
-        slot = np.empty(task_name.size, dtype=np.int64)
-        slot[bt] = np.arange(bt.size)
-        k = slot[cell_task]
-        go_left = (ci < start_i[k]) & (cj < start_j[k])
-        go_right = (ci >= end_i1[k]) & (cj >= end_j1[k])
-        keep = go_left | go_right
-        cell_task = np.where(go_left, 2 * k, 2 * k + 1)[keep]
-        ci, cj, crun = ci[keep], cj[keep], crun[keep]
-        task_name = np.repeat(task_name[bt], 2)
-        task_alo = np.stack([task_alo[bt], end_i1], axis=1).ravel()
-        task_blo = np.stack([task_blo[bt], end_j1], axis=1).ravel()
+    task, i, j, size = _common_runs(query, names, rows)
+    span = int(names.lengths[rows].max()) + 1
+    cells = (query.size + 1) * span
+    name, from_j, to_j = np.arange(rows.size), total.copy(), names.lengths[rows]
+    from_i, to_i = total.copy(), np.full(rows.size, query.size)
+    gaps = []
+    while name.size:
+        # Longest run per task, then first in the query, then first in the
+        # name: one packed score per run, maximised per task.
+        best = np.full(name.size, -1)
+        np.maximum.at(best, task, size * cells + (cells - 1 - (i * span + j)))
+        split = best >= 0
+        gaps.append(np.stack([name, from_i, to_i, from_j, to_j])[:, ~split & (from_i < to_i) & (from_j < to_j)])
+        name, from_i, to_i, from_j, to_j, best = (x[split] for x in (name, from_i, to_i, from_j, to_j, best))
+        length, at = best // cells, cells - 1 - best % cells
+        block_i, block_j = at // span, at % span
+        np.add.at(total, name, length)
+        k = (np.cumsum(split) - 1)[task]
+        ahead_i, ahead_j = block_i[k] - i, block_j[k] - j
+        left = np.minimum(size, np.minimum(ahead_i, ahead_j))
+        cut = np.maximum(0, np.maximum(ahead_i, ahead_j) + length[k])
+        go_left = left >= 2
+        keep = np.flatnonzero(go_left | (size - cut >= 2))
+        go_left = go_left[keep]
+        cut = np.where(go_left, 0, cut[keep])
+        task = 2 * k[keep] + ~go_left
+        i, j, size = i[keep] + cut, j[keep] + cut, np.where(go_left, left[keep], size[keep] - cut)
+        both = lambda low, high: np.stack([low, high], axis=1).ravel()
+        name = np.repeat(name, 2)
+        from_i, to_i = both(from_i, block_i + length), both(block_i, to_i)
+        from_j, to_j = both(from_j, block_j + length), both(block_j, to_j)
+    _add_single_characters(total, query, names, rows, np.concatenate(gaps, axis=1))
     return total
 
 
@@ -148,21 +195,25 @@ class CandidateBounds:
     Names of up to 64 characters get the LCS by the bit-parallel method
     (one 64-bit word per name, all names advanced together per query
     character with NumPy).  Longer names fall back to the looser bound of
-    shared characters counted as multisets.
+    shared characters counted as multisets.  A long query holds nearly every
+    short name as a subsequence, so it only gets the count of each name's
+    characters that it contains.
     """
 
     WORD = 64
+    LONG_QUERY = 128
 
     def __init__(self, names: EncodedNames):
         self.lengths = names.lengths
         self.index = names.alphabet
+        self.names = names
         width = len(self.index) + 1  # last row: characters no name contains
         n_names = self.lengths.size
-        row = np.repeat(np.arange(n_names), self.lengths)
-        pos = np.arange(names.flat.size) - names.offsets[row]
+        row, at = _ranges(names.starts, self.lengths)
+        pos, codes = at - names.starts[row], names.flat[at]
         self.masks = np.zeros((width, n_names), dtype=np.uint64)
         early = pos < self.WORD
-        np.bitwise_or.at(self.masks, (names.flat[early], row[early]),
+        np.bitwise_or.at(self.masks, (codes[early], row[early]),
                          np.left_shift(np.uint64(1), pos[early].astype(np.uint64)))
         self.long_rows = np.flatnonzero(self.lengths > self.WORD)
         self.counts = np.zeros((self.long_rows.size, width), dtype=np.int32)
@@ -170,7 +221,7 @@ class CandidateBounds:
             slot = np.full(n_names, -1)
             slot[self.long_rows] = np.arange(self.long_rows.size)
             in_long = slot[row] >= 0
-            np.add.at(self.counts, (slot[row][in_long], names.flat[in_long]), 1)
+            np.add.at(self.counts, (slot[row][in_long], codes[in_long]), 1)
         short_len = np.minimum(self.lengths, self.WORD).astype(np.uint64)
         self.full = np.where(short_len == self.WORD, np.uint64(0xFFFFFFFFFFFFFFFF),
                              (np.uint64(1) << short_len) - np.uint64(1))
@@ -178,6 +229,11 @@ class CandidateBounds:
     def matched_upper(self, query: str) -> np.ndarray:
         """Per name, an upper bound on the matched characters M."""
         absent = self.masks.shape[0] - 1
+        if len(query) > self.LONG_QUERY:
+            found = np.zeros(absent + 2, dtype=np.int64)  # the last ones: absent characters and borders
+            found[[self.index[ch] for ch in set(query) if ch in self.index]] = 1
+            upto = np.cumsum(found[self.names.flat])
+            return upto[self.names.starts + self.lengths] - upto[self.names.starts - 1]
         v = self.full.copy()
         with np.errstate(over="ignore"):
             for ch in query:

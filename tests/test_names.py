@@ -1,6 +1,7 @@
 """Drug-name candidate search against a brute-force scan with the standard library."""
 
 import random
+import tracemalloc
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -102,6 +103,18 @@ def test_matched_chars_equals_matching_blocks(query, candidates):
     assert list(got) == expected
 
 
+def test_long_text_needs_little_memory_per_name():
+    # Made-up narrative and names; most names share letters with it, few share words.
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices("aeilnorst", k=7)) for _ in range(120))
+    encoded = EncodedNames(["".join(rng.choices("aeilnorstbcdfgh ", k=25)) for _ in range(1000)])
+    tracemalloc.start()
+    got = matched_chars(encoded.encode(text), encoded, np.arange(1000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.min() > 0 and peak < 60_000 * 1000
+
+
 def test_stored_map_grows_without_changing_answers(spark, tmp_dir):
     from builders import DRUG, drug
     vocab = spark.createDataFrame(_vocab_rows(), VOCAB)
