@@ -103,6 +103,9 @@ class BlockBounds:
 
 def best_blocks(queries: DataFrame, bounds: BlockBounds) -> DataFrame:
     """(query_name, block, floor): the block with the highest bound for each name."""
+    if len(bounds.block) == 1:
+        return queries.select("query_name", F.lit(int(bounds.block[0])).cast("long").alias("block"), F.lit(-1.0).alias("floor"))
+
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             best = [bounds.block[bounds.of(query).argmax()] for query in batch["query_name"]]

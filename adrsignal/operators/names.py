@@ -26,16 +26,16 @@ from pyspark.sql import functions as F
 from adrsignal.functions.similarity import CandidateBounds, EncodedNames, matched_chars
 from adrsignal.functions.text import is_known, normalize_text, strip_dose_form
 from adrsignal.operators.name_blocks import BlockBounds, best_blocks, in_blocks, other_blocks
-from adrsignal.session import scratch_path
+from adrsignal.session import staged
 
 TOP_K = 15
 # Block sizes of the candidate search: a task matches at most this many
 # query names against at most this many vocabulary rows.
-QUERY_BUCKET_ROWS = 2_000
+QUERY_BUCKET_ROWS = 10_000
 VOCAB_BLOCK_ROWS = 8_192
 # A query name longer than this (narrative text) costs about as much as so many short ones.
 LONG_NAME = 64
-LONG_NAME_COST = 100
+LONG_NAME_COST = 10
 # Part of a stored map's key: raise it when the stripping or matching rules change.
 RULES_VERSION = 2
 
@@ -61,8 +61,8 @@ class _VocabularyIndex:
 
     Candidates are scored in batches in order of falling upper bound; once
     the k-th best ratio exceeds the next bound, no unscored row can enter.
-    Batches double in size, so names whose bound prunes little (long
-    narrative text) take few rounds.
+    The first batch is small and tells what the others must reach, so names
+    whose bound prunes little (long narrative text) take few rounds.
     """
 
     def __init__(self, vocab: pd.DataFrame):
@@ -76,15 +76,16 @@ class _VocabularyIndex:
         """Positions and ratios of the k best rows for one query, best first; rows below ``floor`` may be missing."""
         bounds = self.bounds.upper_bounds(query)
         q_codes = self.encoded.encode(query)
-        order = np.lexsort((np.arange(bounds.size), -bounds))
+        order = np.argsort(-bounds, kind="stable")
         best_pos = np.empty(0, dtype=np.int64)
         best_r = np.empty(0)
         start, batch = 0, first_batch
         while start < order.size:
-            if bounds[order[start]] < (max(floor, best_r[-1]) if best_r.size == k else floor):
-                break
             rows = order[start:start + batch]
-            start, batch = start + batch, min(2 * batch, max_batch)
+            rows = rows[bounds[rows] >= (max(floor, best_r[-1]) if best_r.size == k else floor)]
+            if not rows.size:
+                break
+            start, batch = start + batch, max_batch
             total = self.encoded.lengths[rows] + len(query)
             m = matched_chars(q_codes, self.encoded, rows)
             r = np.where(total > 0, 2.0 * m / np.maximum(total, 1), 1.0)
@@ -102,12 +103,6 @@ class _VocabularyIndex:
         return picked[CANDIDATE_COLUMNS]
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _search(visits: DataFrame, vocab: DataFrame, k: int, query_bucket_rows: int) -> DataFrame:
     """The k best rows of each visited block for each visiting name (query_name, block, floor).
 
@@ -148,14 +143,14 @@ def name_candidates(queries: DataFrame, vocabulary: DataFrame, k: int = TOP_K,
     if not len(bounds.block):
         return queries.sparkSession.createDataFrame([], CANDIDATE_SCHEMA).withColumn("rank", F.lit(1)).select(
             "query_name", "rank", *CANDIDATE_COLUMNS[1:])
-    visits = best_blocks(queries, bounds)
+    visits = staged(best_blocks(queries, bounds), "first-visits")
     found = _search(visits, vocab, k, query_bucket_rows)
     if len(bounds.block) > 1:
-        found = _stored(found, "first-candidates")
+        found = staged(found, "first-candidates")
         full = (found.groupBy("query_name").agg(F.count(F.lit(1)).alias("n"), F.min("ratio").alias("least"))
                 .where(F.col("n") >= k).drop("n"))
         visits = visits.drop("floor").join(full, "query_name", "left").withColumn("floor", F.coalesce("least", F.lit(-1.0)))
-        found = found.union(_search(_stored(other_blocks(visits, bounds), "block-visits"), vocab, k, query_bucket_rows))
+        found = found.union(_search(staged(other_blocks(visits, bounds), "block-visits"), vocab, k, query_bucket_rows))
     w = Window.partitionBy("query_name").orderBy(F.desc("ratio"), F.asc("candidate_name"),
                                                  F.asc("rxcui"))
     return (found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -279,14 +274,12 @@ def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> D
     """
     spark = drug.sparkSession
     base = os.path.join(store_dir, f"vocabulary-{vocabulary_fingerprint(vocabulary)}-rules-{RULES_VERSION}")
-    raw = distinct_names(drug).select("drugname")
+    raw = staged(distinct_names(drug).select("drugname"), "raw-names")
     known = _stored_batches(spark, base)
     new_raw = raw if known is None else raw.join(known.select("drugname"), "drugname",
                                                  "left_anti")
     if not new_raw.isEmpty():
-        stripped = new_raw.select("drugname", strip_dose_form("drugname").alias("rxnorm_input"))
-        to_resolve = stripped.select(F.col("rxnorm_input").alias("query_name")).where(
-            F.col("query_name") != "").distinct()
+        to_resolve = query_names(new_raw)
         answers = None
         if known is not None:
             answers = (known.where(F.col("rxnorm_input") != "").drop("drugname")
@@ -294,6 +287,7 @@ def stored_name_map(drug: DataFrame, vocabulary: DataFrame, store_dir: str) -> D
             to_resolve = to_resolve.join(
                 answers.select(F.col("rxnorm_input").alias("query_name")), "query_name",
                 "left_anti")
+        to_resolve = staged(to_resolve, "new-names")
         verbatim = verbatim_matches(to_resolve, vocabulary)
         to_search = to_resolve.join(verbatim, F.col("query_name") == F.col("rxnorm_input"), "left_anti")
         resolved = verbatim.unionByName(best_name_match(name_candidates(to_search, vocabulary)))
