@@ -53,9 +53,7 @@ def scan_quarter(spark: SparkSession, root: str, quarter: str) -> DataFrame:
              .agg(F.min_by("text", "place").alias("text")))
     # A header names its ids instead of giving them, so it is never a good line itself.
     classified = extracts.classify(lines, extracts.file_headers(first), strict=True)
-    return classified.where("good").select(
-        "quarter", F.lower(kind).alias("table_name"),
-        *[extracts.typed_field(name, dtype) for name, dtype in extracts.QUARTER_COLUMNS])
+    return extracts.typed_fields(classified.where("good"), extracts.QUARTER_COLUMNS, "quarter", F.lower(kind).alias("table_name"))
 
 
 def scan_release(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,14 @@ def test_large_files_keep_their_header_over_many_splits(spark, tmp_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_fields_of_a_line_are_looked_up_at_once(spark, tmp_dir):
+    write(os.path.join(tmp_dir, "2025Q1"), "OUTC25Q1.txt", "primaryid$caseid$outc_cod", "1$1$DE")
+    rows = text_files.scan_quarter(spark, tmp_dir, "2025Q1")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The two ids are looked up once more, to tell good lines.
+    assert plan.count("array_position(") < len(rows.columns) / 2
+
+
 def test_release_files_are_read_by_position(spark, tmp_dir):
     write(tmp_dir, "llt.asc", "1$ache$10$$$$$$$$Y$", "2$$10$$$$$$$$Y$", "3$pain$10")
     write(tmp_dir, "mdhier.asc", "10$20$30$40$Pain$h$g$Nerves$Nerv$$$N$", "")
