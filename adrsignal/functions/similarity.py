@@ -46,24 +46,11 @@ class EncodedNames:
         self.flat = np.full(int(self.lengths.sum()) + len(names) + 1, -2, dtype=np.int64)
         self.starts = np.cumsum(self.lengths + 1) - self.lengths
         self.flat[_ranges(self.starts, self.lengths)[1]] = [self.alphabet.setdefault(ch, len(self.alphabet)) for n in names for ch in n]
-        # Pairs of neighbouring characters, numbered; a name's last character begins none.
-        pairs = np.where((self.flat[:-1] >= 0) & (self.flat[1:] >= 0), self._pair_codes(self.flat), -1)
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
 
     def encode(self, text: str) -> np.ndarray:
         """Codes of a query; characters no name contains get -1."""
         return np.array([self.alphabet.get(ch, -1) for ch in text], dtype=np.int64)
 
-    def _pair_codes(self, codes: np.ndarray) -> np.ndarray:
-        return codes[:-1] * len(self.alphabet) + codes[1:]
-
-    def pairs_of(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the query's pairs that some name contains, and where each begins in the query."""
-        codes = np.where((query[:-1] >= 0) & (query[1:] >= 0), self._pair_codes(query), -3)
-        number = np.minimum(np.searchsorted(self.pairs, codes), self.pairs.size - 1)
-        at = np.flatnonzero(self.pairs[number] == codes)
-        return number[at], at
-
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenated aranges start..start+count, with the index of each range."""
@@ -72,115 +59,98 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner, np.repeat(starts, counts) + within
 
 
-def _common_runs(query: np.ndarray, names: EncodedNames, rows: np.ndarray):
-    """All longest runs of two or more characters that the query shares with a name.
+def _shared_runs(query: np.ndarray, part: np.ndarray, letters: np.ndarray, letter_part: np.ndarray, width: int) -> list:
+    """Per run length 1, 2, ...: the runs of that length which names share with their part of the query.
 
-    Returns the name's place in ``rows``, the run's begin in the query and in the name, and its size.
-    """
-    number, at = names.pairs_of(query)
-    by_pair = at[np.argsort(number, kind="stable")]
-    count = np.bincount(number, minlength=names.pairs.size)
-    first = np.cumsum(count) - count
-    name, place = _ranges(names.starts[rows], names.lengths[rows])
-    pair = names.pair_at[place]
-    hit = np.flatnonzero(count[pair])
-    cell, found = _ranges(first[pair[hit]], count[pair[hit]])
-    i, place, name = by_pair[found], place[hit][cell], name[hit][cell]
-    # The query between borders of its own, which equal no character of a name.
-    bordered = np.concatenate([[-1], query, [-1]])
-    begins = np.flatnonzero(bordered[i] != names.flat[place - 1])
-    i, place, name = i[begins], place[begins], name[begins]
-    size = np.full(i.size, 2)
-    growing = np.arange(i.size)
-    while growing.size:
-        growing = growing[bordered[i[growing] + size[growing] + 1] == names.flat[place[growing] + size[growing]]]
-        size[growing] += 1
-    return name, i, place - names.starts[rows][name], size
-
-
-def _add_single_characters(total: np.ndarray, query: np.ndarray, names: EncodedNames, rows: np.ndarray, gaps) -> None:
-    """Add the blocks of one character in gaps where query and name share no longer run.
-
-    The first query character that stands in the name's part is the next
-    block, at its first place there; nothing before it can match.
+    Each item holds where the runs begin in the names and their numbers, and
+    where they begin in the query and their numbers.  Equal runs of one part
+    have equal numbers.
     """
-    name, from_i, to_i, from_j, to_j = gaps
-    # Per query position and letter, where that letter comes next; the last column is for letters the query lacks.
-    letters, code = np.unique(query, return_inverse=True)
-    column = np.full(len(names.alphabet) + 1, letters.size)
-    column[letters] = np.arange(letters.size)
-    width = letters.size + 1
-    following = np.full((query.size + 1, width), query.size)
-    following[np.arange(query.size), code] = np.arange(query.size)
-    following = np.minimum.accumulate(following[::-1], axis=0)[::-1].ravel()
-    gap, place = _ranges(names.starts[rows][name] + from_j, to_j - from_j)
-    letter = column[names.flat[place]]
-    from_i = from_i.copy()
-    while gap.size:
-        where = following[from_i[gap] * width + letter]
-        open_ = np.flatnonzero(where < to_i[gap])
-        gap, letter, where = gap[open_], letter[open_], where[open_]
-        if not gap.size:
-            return
-        head = np.flatnonzero(np.diff(gap, prepend=-1))
-        nearest = np.minimum.reduceat(where, head)
-        np.add.at(total, name[gap[head]], 1)
-        from_i[gap[head]] = nearest + 1
-        # Go on behind the matched character of the name.
-        sizes = np.diff(head, append=gap.size)
-        matches = where == np.repeat(nearest, sizes)
-        passed = np.cumsum(matches) - matches
-        behind = np.flatnonzero(passed > np.repeat(passed[head], sizes))
-        gap, letter = gap[behind], letter[behind]
-
-
-def matched_chars(query: np.ndarray, names: EncodedNames, rows: np.ndarray) -> np.ndarray:
-    """M of ``ratio`` between one query and the chosen names, all at once.
-
-    ``query`` holds the query's character codes (:meth:`EncodedNames.encode`).
-    Works on the runs of two or more characters that query and name share.
-    Every round takes, per open task (one name and a query range by name
-    range), the longest run inside the task, keeping the one that begins first
-    in the query and then first in the name (the matching-blocks rule).  Its
-    size adds to M, and each remaining run is cut to the range left of it or
-    right of it, or drops out: none is long enough to reach into both.  Ranges
-    without such runs can only match single characters.
+    begin = np.flatnonzero((part >= 0) & (query >= 0))
+    number, place, shared = part[begin], np.arange(letters.size), letter_part
+    numbers = int(letter_part.max()) + 1
+    found = []
+    while begin.size:
+        size = len(found)
+        longer = number * width + query[begin + size]
+        known = np.zeros(numbers * width, dtype=bool)
+        known[longer] = True
+        renumbered = np.where(known, np.cumsum(known) - 1, -1)
+        number, shared = renumbered[longer], renumbered[shared * width + letters[place + size]]
+        keep = np.flatnonzero(shared >= 0)
+        place, shared = place[keep], shared[keep]
+        if not place.size:
+            break
+        found.append((place, shared, begin, number))
+        numbers = int(number.max()) + 1
+        used = np.zeros(numbers, dtype=bool)
+        used[shared] = True
+        following = np.minimum(begin + size + 1, query.size - 1)
+        keep = np.flatnonzero(used[number] & (following > begin + size) & (query[following] >= 0) & (part[following] == part[begin]))
+        begin, number = begin[keep], number[keep]
+    return found
+
+
+def matched_chars(query: np.ndarray, names: EncodedNames, rows: np.ndarray,
+                  begins: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+    """M of ``ratio`` between a query and the chosen names, all at once.
+
+    ``query`` holds the query's character codes (:meth:`EncodedNames.encode`),
+    or those of several queries one behind the other.  ``begins`` and ``ends``
+    then tell for each row which part it is compared with.
+
+    Takes the common blocks by falling size.  A gap is a range of the query and
+    one of the name that may still match; both are whole at first.  In a gap
+    without longer blocks, the block that begins first in the query, and then
+    first in the name, is the next one.  Left of it no other of its size can
+    match, so the search for this size goes on to the right.
     """
-    total = np.zeros(rows.size, dtype=np.int64)
     if query.size == 0 or rows.size == 0:
-        return total
-    task, i, j, size = _common_runs(query, names, rows)
-    span = int(names.lengths[rows].max()) + 1
-    cells = (query.size + 1) * span
-    name, from_j, to_j = np.arange(rows.size), total.copy(), names.lengths[rows]
-    from_i, to_i = total.copy(), np.full(rows.size, query.size)
-    gaps = []
-    while name.size:
-        # Longest run per task, then first in the query, then first in the
-        # name: one packed score per run, maximised per task.
-        best = np.full(name.size, -1)
-        np.maximum.at(best, task, size * cells + (cells - 1 - (i * span + j)))
-        split = best >= 0
-        gaps.append(np.stack([name, from_i, to_i, from_j, to_j])[:, ~split & (from_i < to_i) & (from_j < to_j)])
-        name, from_i, to_i, from_j, to_j, best = (x[split] for x in (name, from_i, to_i, from_j, to_j, best))
-        length, at = best // cells, cells - 1 - best % cells
-        block_i, block_j = at // span, at % span
-        np.add.at(total, name, length)
-        k = (np.cumsum(split) - 1)[task]
-        ahead_i, ahead_j = block_i[k] - i, block_j[k] - j
-        left = np.minimum(size, np.minimum(ahead_i, ahead_j))
-        cut = np.maximum(0, np.maximum(ahead_i, ahead_j) + length[k])
-        go_left = left >= 2
-        keep = np.flatnonzero(go_left | (size - cut >= 2))
-        go_left = go_left[keep]
-        cut = np.where(go_left, 0, cut[keep])
-        task = 2 * k[keep] + ~go_left
-        i, j, size = i[keep] + cut, j[keep] + cut, np.where(go_left, left[keep], size[keep] - cut)
-        both = lambda low, high: np.stack([low, high], axis=1).ravel()
-        name = np.repeat(name, 2)
-        from_i, to_i = both(from_i, block_i + length), both(block_i, to_i)
-        from_j, to_j = both(from_j, block_j + length), both(block_j, to_j)
-    _add_single_characters(total, query, names, rows, np.concatenate(gaps, axis=1))
+        return np.zeros(rows.size, dtype=np.int64)
+    if begins is None:
+        begins, ends = np.zeros(rows.size, dtype=np.int64), np.full(rows.size, query.size)
+    parts, row_part = np.unique(begins, return_inverse=True)
+    part = np.searchsorted(parts, np.arange(query.size), side="right") - 1
+    # The names one behind the other, each with a border behind it that equals no character.
+    sizes = names.lengths[rows] + 1
+    name, place = _ranges(names.starts[rows], sizes)
+    width = len(names.alphabet) + 1
+    letters = np.where(names.flat[place] < 0, width - 1, names.flat[place])
+    last = np.cumsum(sizes) - 1
+    # Where gaps begin and end in the names, and the query's range at these places.
+    opens, closes = np.zeros((2, letters.size), dtype=bool)
+    query_from, query_to = np.zeros((2, letters.size), dtype=np.int64)
+    opens[last - sizes + 1] = closes[last] = True
+    query_from[last - sizes + 1], query_to[last] = begins, ends
+    total = np.zeros(rows.size, dtype=np.int64)
+    runs = _shared_runs(query, part, letters, row_part[name], width)
+    span = query.size + 1
+    for size in range(len(runs), 0, -1):
+        place, shared, at, number = runs[size - 1]
+        places = np.append(np.sort(number * span + at), np.iinfo(np.int64).max)
+        opening, closing = np.flatnonzero(opens), np.flatnonzero(closes)
+        few = place.size < letters.size // 8
+        gap = (np.searchsorted(opening, place, side="right") if few else np.cumsum(opens)[place]) - 1
+        inside = np.flatnonzero(place + size <= closing[gap])
+        place, gap, run = place[inside], gap[inside], shared[inside] * span
+        low, high = query_from[opening[gap]], query_to[closing[gap]] - size
+        while place.size:
+            # Where each run comes next in the query's range.
+            following = places[np.searchsorted(places, run + low)] - run
+            inside = np.flatnonzero(following <= high)
+            if not inside.size:
+                break
+            place, gap, run, high, following = (x[inside] for x in (place, gap, run, high, following))
+            new = np.append(True, gap[1:] != gap[:-1])
+            block = np.minimum.reduceat(following * letters.size + place, np.flatnonzero(new))
+            in_query, in_name = np.divmod(block, letters.size)
+            closes[in_name] = opens[in_name + size] = True
+            query_to[in_name], query_from[in_name + size] = in_query, in_query + size
+            np.add.at(total, name[in_name], size)
+            group = np.cumsum(new) - 1
+            behind = np.flatnonzero(place >= (in_name + size)[group])
+            low = (in_query + size)[group[behind]]
+            place, gap, run, high = place[behind], gap[behind], run[behind], high[behind]
     return total
 
 
@@ -234,12 +204,13 @@ class CandidateBounds:
             found[[self.index[ch] for ch in set(query) if ch in self.index]] = 1
             upto = np.cumsum(found[self.names.flat])
             return upto[self.names.starts + self.lengths] - upto[self.names.starts - 1]
-        v = self.full.copy()
-        with np.errstate(over="ignore"):
-            for ch in query:
-                u = v & self.masks[self.index.get(ch, absent)]
-                v = ((v + u) | (v - u)) & self.full
-        bound = self.lengths - np.bitwise_count(v).astype(np.int64)
+        v, u, carried = self.full.copy(), np.empty_like(self.full), np.empty_like(self.full)
+        for ch in query:
+            np.bitwise_and(v, self.masks[self.index.get(ch, absent)], out=u)
+            np.add(v, u, out=carried)
+            np.subtract(v, u, out=v)
+            np.bitwise_or(v, carried, out=v)
+        bound = self.lengths - np.bitwise_count(v & self.full).astype(np.int64)
         if self.long_rows.size:
             q = np.zeros(self.counts.shape[1], dtype=np.int32)
             for ch in query:

@@ -36,6 +36,9 @@ VOCAB_BLOCK_ROWS = 8_192
 # A query name longer than this (narrative text) costs about as much as so many short ones.
 LONG_NAME = 64
 LONG_NAME_COST = 10
+# Names that a task searches side by side, and characters of candidates that it compares at once.
+SEARCHED_AT_ONCE = 64
+MATCHED_AT_ONCE = 50_000
 # Part of a stored map's key: raise it when the stripping or matching rules change.
 RULES_VERSION = 2
 
@@ -59,10 +62,10 @@ def query_names(names: DataFrame) -> DataFrame:
 class _VocabularyIndex:
     """A vocabulary block prepared for exact top-k search.
 
-    Candidates are scored in batches in order of falling upper bound; once
-    the k-th best ratio exceeds the next bound, no unscored row can enter.
-    The first batch is small and tells what the others must reach, so names
-    whose bound prunes little (long narrative text) take few rounds.
+    Candidates are scored in order of falling upper bound; once the k-th best
+    ratio exceeds the bounds of all others, no unscored row can enter.  The
+    first round is small and tells what the others must reach.  Many names are
+    searched side by side, so that short ones cost little each.
     """
 
     def __init__(self, vocab: pd.DataFrame):
@@ -72,35 +75,63 @@ class _VocabularyIndex:
         self.encoded = EncodedNames(self.vocab["candidate_name"].tolist())
         self.bounds = CandidateBounds(self.encoded)
 
-    def best(self, query: str, k: int, floor: float, first_batch: int = 32, max_batch: int = 2048):
-        """Positions and ratios of the k best rows for one query, best first; rows below ``floor`` may be missing."""
-        bounds = self.bounds.upper_bounds(query)
-        q_codes = self.encoded.encode(query)
-        order = np.argsort(-bounds, kind="stable")
-        best_pos = np.empty(0, dtype=np.int64)
-        best_r = np.empty(0)
-        start, batch = 0, first_batch
-        while start < order.size:
-            rows = order[start:start + batch]
-            rows = rows[bounds[rows] >= (max(floor, best_r[-1]) if best_r.size == k else floor)]
-            if not rows.size:
-                break
-            start, batch = start + batch, max_batch
-            total = self.encoded.lengths[rows] + len(query)
-            m = matched_chars(q_codes, self.encoded, rows)
-            r = np.where(total > 0, 2.0 * m / np.maximum(total, 1), 1.0)
-            best_pos = np.concatenate([best_pos, rows])
-            best_r = np.concatenate([best_r, r])
-            keep = np.lexsort((best_pos, -best_r))[:k]
-            best_pos, best_r = best_pos[keep], best_r[keep]
-        return best_pos, best_r
+    def ratios(self, queries: list[str], query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Exact ratios of pairs, given as places in ``queries`` (ascending) and in the vocabulary."""
+        lengths = np.array([len(text) for text in queries])
+        codes = np.concatenate([self.encoded.encode(text) for text in queries])
+        ends = np.cumsum(lengths)
+        matched = []
+        # So many characters at a time, which bounds the memory.
+        slices = np.cumsum(self.encoded.lengths[rows] + 1) // MATCHED_AT_ONCE
+        for pairs in np.split(np.arange(rows.size), np.flatnonzero(np.diff(slices)) + 1):
+            to = ends[query[pairs]]
+            start = to - lengths[query[pairs]]
+            matched.append(matched_chars(codes[start[0]:to[-1]], self.encoded, rows[pairs], start - start[0], to - start[0]))
+        total = self.encoded.lengths[rows] + lengths[query]
+        return np.where(total > 0, 2.0 * np.concatenate(matched) / np.maximum(total, 1), 1.0)
+
+    def best(self, queries: list[str], k: int, floors: np.ndarray, first_round: int = 32, next_rounds: int = 256):
+        """(query, position, ratio) of the k best rows for each query, best first; rows below its floor may be missing."""
+        bounds = [self.bounds.upper_bounds(text) for text in queries]
+        reach = np.array(floors, dtype=float)
+        query, position = np.empty((2, 0), dtype=np.int64)
+        ratio = np.empty(0)
+        size, open_ = first_round, range(len(queries))
+        while True:
+            picked = {}
+            for q in open_:
+                rows = np.flatnonzero(bounds[q] >= reach[q])
+                if rows.size > size:
+                    rows = rows[np.argpartition(-bounds[q][rows], size)[:size]]
+                if rows.size:
+                    picked[q] = rows
+            if not picked:
+                return query, position, ratio
+            of = np.repeat(list(picked), [rows.size for rows in picked.values()])
+            rows = np.concatenate(list(picked.values()))
+            for q, scored in picked.items():
+                bounds[q][scored] = -np.inf
+            query, position = np.append(query, of), np.append(position, rows)
+            ratio = np.append(ratio, self.ratios(queries, of, rows))
+            order = np.lexsort((position, -ratio, query))
+            query, position, ratio = query[order], position[order], ratio[order]
+            rank = np.arange(query.size) - np.searchsorted(query, query)
+            keep = rank < k
+            full = rank == k - 1
+            reach[query[full]] = np.maximum(reach[query[full]], ratio[full])
+            query, position, ratio = query[keep], position[keep], ratio[keep]
+            size, open_ = next_rounds, list(picked)
 
     def top_k(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-        found = [self.best(query, k, floor) for query, floor in zip(queries["query_name"], queries["floor"])]
-        picked = self.vocab.iloc[np.concatenate([at for at, _ in found])].reset_index(drop=True)
-        picked["query_name"] = np.repeat(queries["query_name"].to_numpy(), [at.size for at, _ in found])
-        picked["ratio"] = np.concatenate([r for _, r in found])
-        return picked[CANDIDATE_COLUMNS]
+        found = []
+        for start in range(0, len(queries), SEARCHED_AT_ONCE):
+            some = queries.iloc[start:start + SEARCHED_AT_ONCE]
+            query, position, ratio = self.best(some["query_name"].tolist(), k, some["floor"].to_numpy())
+            picked = self.vocab.iloc[position].reset_index(drop=True)
+            picked["query_name"] = some["query_name"].to_numpy()[query]
+            picked["ratio"] = ratio
+            found.append(picked[CANDIDATE_COLUMNS])
+        return pd.concat(found, ignore_index=True)
 
 
 def _search(visits: DataFrame, vocab: DataFrame, k: int, query_bucket_rows: int) -> DataFrame:

@@ -5,6 +5,7 @@ import tracemalloc
 from difflib import SequenceMatcher
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -103,6 +104,35 @@ def test_matched_chars_equals_matching_blocks(query, candidates):
     assert list(got) == expected
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(alphabet="abc. ", max_size=20), min_size=1, max_size=6),
+       st.lists(st.text(alphabet="abcd ", max_size=25), min_size=1, max_size=8))
+def test_queries_matched_side_by_side_stay_apart(queries, candidates):
+    encoded = EncodedNames(candidates)
+    ends = np.cumsum([len(q) for q in queries])
+    begins = ends - [len(q) for q in queries]
+    pairs = [(q, c) for q in range(len(queries)) for c in range(len(candidates))]
+    query, row = np.array(pairs).T
+    got = matched_chars(encoded.encode("".join(queries)), encoded, row, begins[query], ends[query])
+    assert list(got) == [sum(b.size for b in SequenceMatcher(None, queries[q], candidates[c], autojunk=False).get_matching_blocks())
+                         for q, c in pairs]
+
+
+def test_many_short_names_are_matched_in_few_calls(monkeypatch):
+    # Made-up names of syllables; a call for each of them would cost more than its comparisons.
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices(["vo", "gal", "ri", "tex", "mo", "lin", "sta"], k=4))
+    vocab = pd.DataFrame({"candidate_name": [word() for _ in range(400)], "rxcui": "1", "source": "RXNORM", "suppress": "N"})
+    calls = []
+    monkeypatch.setattr(names, "matched_chars", lambda *a: calls.append(1) or matched_chars(*a))
+    queries = sorted({word() for _ in range(300)})
+    found = names._VocabularyIndex(vocab).top_k(pd.DataFrame({"query_name": queries, "floor": -1.0}), 5)
+    assert len(found) == 5 * len(queries) and len(calls) < len(queries) / 4
+    for q in queries[::60]:
+        best = sorted((SequenceMatcher(None, q, c, autojunk=False).ratio() for c in vocab["candidate_name"]), reverse=True)
+        assert list(found.loc[found["query_name"] == q, "ratio"]) == best[:5]
+
+
 def test_long_text_needs_little_memory_per_name():
     # Made-up narrative and names; most names share letters with it, few share words.
     rng = random.Random(5)
