@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from adrsignal.operators import clean
 from adrsignal.plans import cleaning, describe, io, signals
 from adrsignal.plans.study import Study
 from adrsignal.streaming.latest_case import current_table, run_latest_case_stream
@@ -41,6 +42,26 @@ def test_signal_report(spark, store, tmp_dir):
     assert spark.read.json(os.path.join(tmp_dir, "prior")).first().drug == "zorvex"
 
 
+def test_hand_off_cleans_each_table_once(spark, tmp_dir, monkeypatch):
+    ids = range(1, 10)
+    store = write_store(
+        spark, os.path.join(tmp_dir, "tables"),
+        ae_demo=[demo(i, i) for i in ids], ae_drug=[drug(i, i, 1, "Zorvelin" if i < 5 else "other") for i in ids],
+        ae_indi=[(i, i, 1, "Pain", "2024Q1") for i in ids], ae_reac=[(i, i, "Rash", "2024Q1") for i in (1, 2, 3, 5, 6)],
+        meddra_hierarchy=[(*HEADINGS, "Rash", "h", "g", "Skin", "s", "Y")])
+    cleaned = []
+    for name in ("clean_drug", "clean_demo", "clean_reac"):
+        real = getattr(clean, name)
+        monkeypatch.setattr(clean, name, lambda df, *a, real=real, name=name: cleaned.append(name) or real(df, *a))
+    rows = {r.table_name: r.rows for r in io.write_signal_csv(spark, store, os.path.join(tmp_dir, "text")).collect()}
+    assert sorted(cleaned) == ["clean_demo", "clean_drug", "clean_reac"]
+    monkeypatch.undo()
+    t = load_tables(spark, store)
+    assert rows == {"case_view": clean.case_view(t.drug, t.demo, t.reac, t.outc, t.rpsr, t.ther).count(),
+                    "pt_signal_report": signals.pt_signal_report(spark, store).count(),
+                    "soc_signal_report": signals.soc_signal_report(spark, store).count()}
+
+
 def test_signal_report_warns_without_frequent_terms(spark, store, tmp_dir):
     with pytest.warns(UserWarning, match="absent"):
         assert signals.pt_signal_report(spark, store, "absent", out_dir=tmp_dir).count() == 0
